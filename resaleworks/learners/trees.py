@@ -1,0 +1,95 @@
+"""Regression trees as flat arrays, for the tasks of the random forest."""
+
+from __future__ import annotations
+
+import itertools
+from typing import NamedTuple
+
+import numpy as np
+
+LEAF = -1
+
+
+class Trees(NamedTuple):
+    """Nodes level by level, the roots first. `value` is a threshold or, in a leaf, a prediction."""
+
+    count: int
+    feature: np.ndarray
+    value: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+
+    def leaves(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf that each vector reaches, as one row per tree."""
+        node = np.repeat(np.arange(self.count), len(vectors))
+        row_start = np.tile(np.arange(len(vectors)) * vectors.shape[1], self.count)
+        moving = np.flatnonzero(self.feature[node] != LEAF)
+        while len(moving):
+            at = node[moving]
+            is_left = vectors.take(row_start[moving] + self.feature[at]) <= self.value[at]
+            node[moving] = at = np.where(is_left, self.left[at], self.right[at])
+            moving = moving[self.feature[at] != LEAF]
+        return node.reshape(self.count, len(vectors))
+
+
+def grow(
+    vectors: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    random: np.random.Generator,
+    min_leaf_rows: float = 1,
+    depth: int | None = None,
+    feature_share: float = 1.0,
+) -> Trees:
+    """Grow one least-squares tree per row of `weights`, all of them a level at a time.
+
+    `order` lists the (tree, row) entries once per feature: grouped by node, and within a node by
+    that feature's value. Splitting keeps this so, which leaves every search a cumulative sum.
+    """
+    tree, row = np.nonzero(weights)
+    weight, label, values = weights[tree, row].astype(float), labels[row], vectors[row].T.copy()
+    order = np.stack([np.lexsort((column, tree)) for column in values])
+    sizes = np.bincount(tree)
+    levels, next_node = [], 0
+    for level in itertools.count():
+        starts = np.cumsum(sizes) - sizes
+        node, entries = np.repeat(np.arange(len(sizes)), sizes), order[0]
+        totals = np.add.reduceat(weight[entries], starts)
+        means = np.add.reduceat((weight * label)[entries], starts) / totals
+        excess = np.zeros(len(weight))
+        excess[entries] = weight[entries] * (label[entries] - means[node])
+        before, total = (np.cumsum(totals) - totals)[node], totals[node]
+
+        gain, feature = np.zeros(len(node)), np.zeros(len(node), np.int8)
+        for candidate in random.permutation(len(values)) if level != depth else ():
+            ordered = values[candidate].take(order[candidate])
+            on_left = np.cumsum(weight.take(order[candidate])) - before
+            balance = on_left * (total - on_left)
+            gains = np.cumsum(excess.take(order[candidate])) ** 2 / np.maximum(balance, 1)
+            gains[:-1] *= ordered[:-1] < ordered[1:]
+            gains *= np.minimum(on_left, total - on_left) >= min_leaf_rows
+            if feature_share < 1:
+                gains *= (random.random(len(sizes)) < feature_share)[node]
+            np.putmask(feature, gains > gain, candidate)
+            np.maximum(gain, gains, out=gain)
+
+        best = np.maximum.reduceat(gain, starts)
+        splits = best > 1e-18
+        cuts = np.maximum.reduceat(np.where(gain == best[node], np.arange(len(node)), 0), starts)[splits]
+        axis = feature[cuts]
+        below, above = values[axis, order[axis, cuts]], values[axis, order[axis, cuts + 1]]
+        middle = below / 2 + above / 2
+        node_feature = np.full(len(sizes), LEAF, np.int8)
+        node_feature[splits], means[splits] = axis, np.where(middle < above, middle, below)
+        next_node += len(sizes)
+        left = (next_node + np.cumsum(splits) - 1).astype(np.int32)
+        levels.append((node_feature, means, left, left + np.int32(len(cuts))))
+        if not len(cuts):
+            return Trees(len(weights), *map(np.concatenate, zip(*levels)))
+
+        side = np.zeros(len(weight), np.int8)
+        side[entries] = splits[node] * (1 + (values[node_feature[node], entries] > means[node]))
+        sides = side.take(order).ravel()
+        order = np.hstack([order.compress(sides == s).reshape(len(values), -1) for s in (1, 2)])
+        left_sizes = cuts + 1 - starts[splits]
+        sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])

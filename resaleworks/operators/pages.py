@@ -55,13 +55,18 @@ def listing_cards(responses: DataFrame, fields: CardFields) -> DataFrame:
 
 def stored_pages(responses: DataFrame, fields: CardFields) -> DataFrame:
     """One row per page, with the `listings` of its first successful attempt if it is `answered`."""
+    return best_attempts(parsed_attempts(responses, fields))
+
+
+def parsed_attempts(responses: DataFrame, fields: CardFields) -> DataFrame:
+    """Every response with its `listings`; one that is not `answered` has none."""
     attempts = responses.select(
         *RESPONSE_KEY,
         *PAGE_CONTEXT,
         is_answered().alias("answered"),
         F.when(is_answered(), F.col("html")).alias("html"),
     )
-    return best_attempts(_parse(attempts, fields))
+    return _parse(attempts, fields)
 
 
 def best_attempts(attempts: DataFrame) -> DataFrame:

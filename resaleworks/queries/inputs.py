@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from resaleworks.operators.cleaning import CleaningRules, of_mode
+from resaleworks.operators.releases import Releases
+from resaleworks.operators.splits import labelled
 from resaleworks.sources.tables import read_table
 from resaleworks.vocabulary import Vocabulary
 
@@ -35,3 +37,13 @@ def vocabulary(spark: SparkSession, folder: str) -> Vocabulary:
 def cleaning_rules(spark: SparkSession, folder: str) -> CleaningRules:
     """The data folder's vocabulary, as of AS_OF."""
     return CleaningRules(vocabulary(spark, folder), AS_OF)
+
+
+def examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The modeling rows, once for each target that they have a usable value of."""
+    return labelled(table(spark, folder, "modeling_rows"))
+
+
+def releases(spark: SparkSession, folder: str) -> Releases:
+    """The model releases of the data folder."""
+    return Releases(table(spark, folder, "model_releases"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
@@ -78,6 +78,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return over_all_cores(scan) if has_few_splits(scan) else scan
 
 
+def costly_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows whose work is far greater than their size, which is all that Spark goes by.
+
+    Naming the number of partitions keeps adaptive execution from merging them into a few tasks.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(configured, spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *keys).groupBy(*keys)
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast materialized, narrow rows if they are few; else leave them to a shuffle join."""
     return F.broadcast(rows) if rows.count() <= limit else rows.hint("merge")

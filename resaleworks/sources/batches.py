@@ -32,9 +32,20 @@ class BatchTable:
         return documents.exists(self.spark, f"{self._path(batch)}/_SUCCESS")
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch, in place of what an interrupted attempt may have left of it."""
-        if not self.has(batch):
-            rows.write.mode("overwrite").parquet(self._path(batch))
+        """Store a batch, in place of what an interrupted attempt may have left of it.
+
+        A complete batch stays as it is. Its rows are still computed, because a stream that
+        replays a batch commits its state only then.
+        """
+        writer = rows.write.mode("overwrite")
+        if self.has(batch):
+            writer.format("noop").save()
+        else:
+            writer.parquet(self._path(batch))
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows of one complete batch."""
+        return self.spark.read.schema(self.schema).parquet(self._path(batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those before a number, with their `batch`."""
