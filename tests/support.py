@@ -5,6 +5,7 @@ import random
 from datetime import UTC, date, datetime
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
@@ -16,10 +17,12 @@ from resaleworks.vocabulary import DEFAULT_VOCABULARY
 RULES = CleaningRules(DEFAULT_VOCABULARY, datetime(2026, 10, 1, 12))
 
 
-def run_sql(folder, sql):
-    """The column names and rows that DuckDB gives over a data folder."""
+def run_sql(folder, sql, **replacements):
+    """The column names and rows that DuckDB gives over a data folder, or over given records."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name, records in replacements.items():
+            connection.register(name, pa.Table.from_pylist(records))
+        for name in TABLES.keys() - replacements.keys():
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
