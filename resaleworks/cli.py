@@ -51,7 +51,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _harvest(spark: SparkSession, given: Arguments) -> None:
     """Turn stored result pages into raw CSV snapshots."""
     pages = read_table(spark, "search_pages", given.pages)
-    harvest(pages, given.out, _vocabulary(spark, given), given.mode, given.queries, given.page_limit)
+    harvest(
+        pages, given.out, _vocabulary(spark, given), given.mode, given.queries, given.page_limit
+    )
 
 
 def _clean(spark: SparkSession, given: Arguments) -> None:
@@ -89,22 +91,32 @@ def _sweep(spark: SparkSession, given: Arguments) -> None:
 def _train(spark: SparkSession, given: Arguments) -> None:
     """Compare, tune and calibrate models, and save them with their reports."""
     sales, vocabulary = read_modeling_table(spark, given.sales), _vocabulary(spark, given)
-    train(sales, given.out, given.reports, vocabulary, given.trained_on, _effort(given), given.sales)
+    train(
+        sales, given.out, given.reports, vocabulary, given.trained_on, _effort(given), given.sales
+    )
 
 
 def _export(spark: SparkSession, given: Arguments) -> None:
     """Write the serving document of saved models."""
-    export(given.models, read_modeling_table(spark, given.sales), given.out, _vocabulary(spark, given))
+    export(
+        given.models, read_modeling_table(spark, given.sales), given.out, _vocabulary(spark, given)
+    )
 
 
 def _score(spark: SparkSession, given: Arguments) -> None:
     """Answer requests by saved models, by a checked export, or by a table of releases."""
-    requests, vocabulary = read_table(spark, "price_requests", given.requests), _vocabulary(spark, given)
+    requests, vocabulary = read_table(
+        spark, "price_requests", given.requests
+    ), _vocabulary(spark, given)
     if not given.releases:
-        models = ModelSet.load(spark, given.models) if given.models else load_export(spark, given.export)
+        models = ModelSet.load(spark, given.models) if given.models else load_export(
+            spark, given.export
+        )
         score.score_by_models(requests, models, given.out, vocabulary)
     elif given.gated or given.pin is not None:
-        score.score_by_current_release(requests, _releases(spark, given), given.out, vocabulary, given.pin)
+        score.score_by_current_release(
+            requests, _releases(spark, given), given.out, vocabulary, given.pin
+        )
     else:
         score.score_by_own_release(requests, _releases(spark, given), given.out, vocabulary)
 
@@ -170,7 +182,9 @@ def _parser() -> argparse.ArgumentParser:
 
     def as_of(job: argparse.ArgumentParser, required: bool = True) -> None:
         explanation = "the moment at which the age of a sale is judged, as in 2026-10-01T12:00"
-        job.add_argument("--as-of", type=datetime.fromisoformat, required=required, help=explanation)
+        job.add_argument(
+            "--as-of", type=datetime.fromisoformat, required=required, help=explanation
+        )
 
     def effort(job: argparse.ArgumentParser) -> None:
         job.add_argument("--quick", action="store_true", help="two learners, two samplings")
@@ -197,7 +211,9 @@ def _parser() -> argparse.ArgumentParser:
     as_of(job)
 
     job = command("merge", _merge, "--history")
-    job.add_argument("--batch", type=int, required=True, help="a number that ascends from run to run")
+    job.add_argument(
+        "--batch", type=int, required=True, help="a number that ascends from run to run"
+    )
     as_of(job)
 
     effort(command("sweep", _sweep, "--sales"))

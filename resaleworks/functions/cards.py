@@ -13,9 +13,9 @@ from resaleworks.vocabulary import PARTS_WORDING
 # How a card words its sale date, origin, seller feedback, stars and number of ratings.
 SOLD_CAPTION = f"(?is)^sold{SPACE}+(.+)"
 ORIGIN_PREFIX = "from "
-FEEDBACK = r"\A([0-9.]+)% positive \(([0-9.,]+)([KM]?)\)\z"
+FEEDBACK = r"([0-9.]+)% positive \(([0-9.,]+)([KM]?)\)"
 STARS = r"([0-9.]+) out of 5"
-RATINGS = r"\A([0-9,]+) product ratings?\z"
+RATINGS = r"([0-9,]+) product ratings?"
 COUNT_UNITS = {"": 1, "K": 1_000, "M": 1_000_000}
 
 
@@ -54,14 +54,13 @@ def label_fields(card: Column, conditions: Sequence[str]) -> dict[str, Column]:
 
 def rating_fields(card: Column) -> dict[str, Column]:
     """The seller with their feedback ('20.1K' expanded), and the product's stars and ratings."""
-    seller = F.get(F.filter(card["span_pairs"], lambda pair: pair[1].rlike(FEEDBACK)), 0)
-    feedback = seller[1]
+    feedback = card["feedback"]
     figure = without_commas(captured(feedback, FEEDBACK, 2)).try_cast("double")
     unit = literal(COUNT_UNITS, "map<string, double>")[F.regexp_extract(feedback, FEEDBACK, 3)]
     stars = captured(card["stars"], STARS)
-    ratings = captured(F.get(F.filter(card["spans"], lambda text: text.rlike(RATINGS)), 0), RATINGS)
+    ratings = captured(card["ratings"], RATINGS)
     return {
-        "seller_name": non_empty(seller[0]),
+        "seller_name": non_empty(card["seller"]),
         "seller_feedback_pct": captured(feedback, FEEDBACK),
         "seller_feedback_count": truncated(figure * unit),
         "product_stars": stars,

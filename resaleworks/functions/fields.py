@@ -28,7 +28,10 @@ _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 _DAY_MONTH_YEAR = (
     rf"\A{SPACE}*([0-9]{{1,2}}){SPACE}+([A-Za-z]{{3}}){SPACE}+((?!0000)[0-9]{{4}}){SPACE}*\z"
 )
-_NUMBER = rf"\A{SPACE}*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){SPACE}*+\z"
+_SIGNIFICAND = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"\A{SPACE}*+({_SIGNIFICAND}(?:[eE][+-]?[0-9]++)?){SPACE}*+\z"
+# With a longer exponent a count is 0 either way, and a decimal would take very long to tell.
+_COUNT = rf"\A{SPACE}*+({_SIGNIFICAND}(?:[eE][+-]?0*[0-9]{{1,3}})?){SPACE}*+\z"
 
 
 def _amount(text: Column) -> Column:
@@ -92,6 +95,6 @@ def truncated(value: Column) -> Column:
 
 
 def count(text: Column) -> Column:
-    """A `number` cut toward zero, and 0 if there is none. Integers keep all their digits."""
-    whole = captured(text, rf"\A{SPACE}*+([+-]?[0-9]++)(?:\.[0-9]*+)?{SPACE}*+\z")
-    return F.coalesce(whole.try_cast("bigint"), truncated(number(text)), F.lit(0))
+    """A `number` cut toward zero, to the last digit; 0 if there is none or it exceeds 64 bits."""
+    exact = captured(text, _COUNT).try_cast("decimal(38, 19)")
+    return F.coalesce(exact.try_cast("bigint"), F.lit(0))

@@ -7,8 +7,10 @@ from resaleworks.functions.text import (
     SPACE,
     WHITE_SPACE,
     WORD_END,
+    WORD_START,
     ascii_lower,
     captured,
+    contains_any,
     contains_pattern,
     contains_word,
 )
@@ -60,12 +62,13 @@ def is_accessory(title: Column) -> Column:
 
 def is_damaged(title: Column) -> Column:
     """Whether the title speaks of damage, even inside a word."""
-    return contains_pattern(title, "|".join(DAMAGE_FRAGMENTS))
+    return contains_any(title, *DAMAGE_FRAGMENTS)
 
 
 def is_lot(title: Column) -> Column:
     """Whether several devices are sold together, so that the price is not one phone's."""
-    return contains_word(title, *LOT_WORDS, f"[0-9]++{_GAP}(?:{'|'.join(LOT_UNITS)})")
+    quantity = f"(?=[0-9]){WORD_START}[0-9]++{_GAP}(?:{'|'.join(LOT_UNITS)}){WORD_END}"
+    return contains_word(title, *LOT_WORDS) | contains_pattern(title, quantity)
 
 
 def model_mentions(title: Column) -> Column:
@@ -91,7 +94,8 @@ def storage_gb(title: Column) -> Column:
 
     def smallest(unit: str, gigabytes: int) -> Column:
         sizes = "|".join(str(size // gigabytes) for size in STORAGE_SIZES if size % gigabytes == 0)
-        found = F.regexp_extract_all(title, F.lit(f"(?i)(?<![0-9])0*+({sizes}){_GAP}{unit}"))
+        pattern = f"(?i)(?=[0-9])(?<![0-9])0*+({sizes}){_GAP}{unit}"
+        found = F.regexp_extract_all(title, F.lit(pattern))
         return F.array_min(found.cast("array<int>")) * float(gigabytes)
 
     return F.least(smallest("GB", 1), smallest("TB", 1024))
@@ -110,5 +114,4 @@ def sealed(title: Column) -> Column:
 def battery_health_pct(title: Column) -> Column:
     """The first battery percentage in the title, if it is a believable 50 to 100."""
     mention = F.regexp_extract(title, _BATTERY_MENTION, 0)
-    believable = F.regexp_extract(mention, "^[^0-9]*(0?[5-9][0-9]|100)(?![0-9])", 1)
-    return believable.try_cast("decimal(3, 0)").cast("double")
+    return captured(mention, "^[^0-9]*(0?[5-9][0-9]|100)(?![0-9])").cast("double")

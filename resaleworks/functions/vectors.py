@@ -2,6 +2,7 @@
 
 A vector holds the standardized numerics, then one position per category. The constants are a
 column, so they may be one literal for all rows or come from a join with each row's own release.
+Fitting, scoring and the parity check all use these same expressions.
 """
 
 from pyspark.sql import Column
@@ -9,69 +10,49 @@ from pyspark.sql import functions as F
 
 from resaleworks.schemas import CATEGORICALS, NUMERICS
 
-# The type of the column `prep`: fitted preprocessing as a serving document states it.
-PREP = """struct<
-    numeric array<string>, categorical array<string>, impute_median array<double>,
-    scale_mean array<double>, scale_std array<double>, categories map<string, array<string>>
->"""
+SCALING = ("impute_median", "scale_mean", "scale_std")
 
-# A linear model with its preprocessing, arranged by feature so that scoring builds no vector.
-NUMERIC_TERM = "struct<impute_median double, scale_mean double, scale_std double, weight double>"
-SCORER = "struct<intercept double, {}, {}>".format(
-    ", ".join(f"{name} {NUMERIC_TERM}" for name in NUMERICS),
-    ", ".join(f"{name} map<string, double>" for name in CATEGORICALS),
+# Fitted preprocessing, arranged for speed: the SCALING constants in the order of NUMERICS, and the
+# position of every category. `listed` has the indexes of the numerics that a dense vector shows.
+ENCODER = "struct<{}, {}, listed array<int>, category_count int>".format(
+    ", ".join(f"{name} array<double>" for name in SCALING),
+    ", ".join(f"{name} map<string, int>" for name in CATEGORICALS),
 )
+REGRESSOR = "struct<intercept double, weights array<double>>"
+
+
+def sparse_vector(encoder: str = "encoder") -> Column:
+    """A struct of each numeric's standardized value and each category's position, -1 if unseen."""
+    fields = []
+    for at, name in enumerate(NUMERICS):
+        median, mean, deviation = (f"get({encoder}.{constant}, {at})" for constant in SCALING)
+        filled = f"if(abs(double({name})) < double('inf'), {name}, {median})"
+        fields.append(f"({filled} - {mean}) / {deviation} AS {name}")
+    fields += [f"coalesce({encoder}.{name}[{name}], -1) AS {name}" for name in CATEGORICALS]
+    return F.expr(f"struct({', '.join(fields)})")
 
 
 def dense_vector() -> Column:
-    """The whole vector, in the order that `prep` lists; an unseen category leaves only zeros."""
-    numeric = _standardized(_value_of("name", NUMERICS), "prep.{}[at]")
+    """The sparse `vector` of `encoder` written out; an unseen category leaves only zeros."""
+    numerics = f"array({', '.join(f'vector.{name}' for name in NUMERICS)})"
+    listed = ", ".join(f"get({numerics}, get(encoder.listed, {at}))" for at in range(len(NUMERICS)))
+    # The ones go in from left to right, those of unseen categories beyond the end.
+    places = ", ".join(
+        f"if(vector.{name} < 0, encoder.category_count, vector.{name} - {len(NUMERICS)}) + 1"
+        for name in CATEGORICALS
+    )
+    one_hot = "array_repeat(0D, encoder.category_count)"
+    for at in range(len(CATEGORICALS)):
+        one_hot = f"array_insert({one_hot}, get(sort_array(array({places})), {at}), 1D)"
     return F.expr(
-        f"""concat(
-            transform(prep.numeric, (name, at) -> {numeric}),
-            flatten(transform(prep.categorical, name -> slice(
-                array_insert(
-                    array_repeat(0D, size(prep.categories[name])),
-                    1 + int(zeroifnull(
-                        array_position(prep.categories[name], {_value_of("name", CATEGORICALS)})
-                    )),
-                    1D
-                ),
-                2, size(prep.categories[name])
-            )))
-        )"""
+        f"""concat(slice(array({listed}), 1, size(encoder.listed)),
+                   slice({one_hot}, 1, encoder.category_count))"""
     )
 
 
-def sparse_vector() -> dict[str, Column]:
-    """Per numeric its standardized value; per categorical the position of its 1, or -1 if unseen."""
-    columns = {
-        name: F.expr(_standardized(name, f"prep.{{}}[{at}]")) for at, name in enumerate(NUMERICS)
-    }
-    before = str(len(NUMERICS) - 1)
-    for name in CATEGORICALS:
-        place = f"nullif(array_position(prep.categories['{name}'], {name}), 0)"
-        columns[name] = F.expr(f"int(coalesce({before} + {place}, -1))")
-        before += f" + size(prep.categories['{name}'])"
-    return columns
-
-
-def linear_score(scorer: str) -> Column:
-    """The intercept plus the weighted sum of the vector, for the SCORER in the named column."""
-    numerics = [
-        f"{scorer}.{name}.weight * ({_standardized(name, f'{scorer}.{name}.{{}}')})"
-        for name in NUMERICS
-    ]
-    categories = [f"coalesce({scorer}.{name}[{name}], 0D)" for name in CATEGORICALS]
-    return F.expr(" + ".join([f"{scorer}.intercept", *numerics, *categories]))
-
-
-def _standardized(value: str, constant: str) -> str:
-    """SQL that fills and scales a value; `constant` formats the name of a constant into SQL."""
-    median, mean, deviation = map(constant.format, ("impute_median", "scale_mean", "scale_std"))
-    return f"(if(abs(double({value})) < double('inf'), {value}, {median}) - {mean}) / {deviation}"
-
-
-def _value_of(name: str, features: tuple[str, ...]) -> str:
-    """SQL for the value of the feature whose name is only known from the data."""
-    return f"CASE {name} {' '.join(f'WHEN {each!r} THEN {each}' for each in features)} END"
+def linear_score(regressor: str = "regressor") -> Column:
+    """The intercept of a REGRESSOR plus its weighted sum of the sparse `vector`."""
+    weight = f"get({regressor}.weights, {{}})"
+    numerics = [f"{weight.format(at)} * vector.{name}" for at, name in enumerate(NUMERICS)]
+    categories = [f"coalesce({weight.format(f'vector.{name}')}, 0D)" for name in CATEGORICALS]
+    return F.expr(" + ".join([f"{regressor}.intercept", *numerics, *categories]))

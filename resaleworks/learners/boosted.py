@@ -35,7 +35,9 @@ class BoostedModel:
         return {}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, prep: Preprocessing, saved: dict) -> BoostedModel:
+    def load(
+        cls, spark: SparkSession, folder: str, prep: Preprocessing, saved: dict
+    ) -> BoostedModel:
         return cls(prep, GBTRegressionModel.load(f"{folder}/trees"))
 
 

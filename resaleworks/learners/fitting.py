@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import statistics
 import time
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -11,13 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from resaleworks.functions.vectors import SCORER, linear_score
 from resaleworks.learners.base import Model, TrainingSets, matching
 from resaleworks.learners.catalog import Candidate
-from resaleworks.learners.ridge import LinearModel
+from resaleworks.learners.ridge import LinearModel, score_together
 from resaleworks.operators.evaluation import error_measures
 from resaleworks.operators.splits import FOLDS, outside_each_fold
-from resaleworks.runtime import concurrently, small_table
+from resaleworks.runtime import concurrently, literal
 from resaleworks.schemas import TARGETS
 
 # What to fit for each target.
@@ -63,7 +63,9 @@ def fit_candidates(sets: TrainingSets, candidates: Candidates) -> list[Fit]:
     def fit(job: tuple[tuple, Candidate]) -> Fit:
         (key, candidate), started = job, time.perf_counter()
         prepared, shared_seconds = inputs[candidate.family]
-        model = candidate.family.fit(prepared[key], sets.preprocessing[key], **candidate.capped_settings)
+        model = candidate.family.fit(
+            prepared[key], sets.preprocessing[key], **candidate.capped_settings
+        )
         seconds = shared_seconds + time.perf_counter() - started
         return Fit(dict(zip(sets.keys, key)), candidate, model, seconds)
 
@@ -77,8 +79,10 @@ def fit_candidates(sets: TrainingSets, candidates: Candidates) -> list[Fit]:
     return [replace(fits[signature(key, each)], candidate=each) for key, each in wanted]
 
 
-def predictions(examples: DataFrame, fits: Sequence[Fit], on: Sequence[str] = ("target",)) -> DataFrame:
-    """Each example's `actual` and `predicted` dollars, by every `fit` (an index) that it matches."""
+def predictions(
+    examples: DataFrame, fits: Sequence[Fit], on: Sequence[str] = ("target",)
+) -> DataFrame:
+    """Each example's `actual` and `predicted` dollars by every `fit`, an index, it matches."""
     return reduce(DataFrame.unionByName, _predictions_in_parts(examples, fits, on))
 
 
@@ -115,33 +119,30 @@ def cross_validate(folded: DataFrame, candidates: Candidates) -> dict[str, list[
     """For each target's candidates, in their order, the mean over the folds of the dollar RMSE."""
     sets = fold_training_sets(folded)
     fits = fit_candidates(sets, candidates)
-    scored = list(zip(fits, errors(folded, fits, sets.keys)))
+    by_fold = defaultdict(lambda: defaultdict(list))
+    for fit, error in zip(fits, errors(folded, fits, sets.keys)):
+        by_fold[fit.target][fit.key["fold"]].append(error.rmse)
     return {
-        target: [
-            statistics.fmean(
-                error.rmse for fit, error in scored if fit.target == target and fit.candidate is each
-            )
-            for each in candidates[target]
-        ]
-        for target in dict.fromkeys(fit.target for fit in fits)
+        target: [statistics.fmean(of_candidate) for of_candidate in zip(*folds.values())]
+        for target, folds in by_fold.items()
     }
 
 
 def _predictions_in_parts(
     examples: DataFrame, fits: Sequence[Fit], on: Sequence[str]
 ) -> list[DataFrame]:
-    """All linear models share one scan, by a join with their weights; others need one each."""
-    scorers, parts = [], []
+    """All linear models share one scan; the others need one each."""
+    linear, parts = {}, []
     for index, fit in enumerate(fits):
         key = {column: fit.key[column] for column in on}
         if isinstance(fit.model, LinearModel):
-            scorers.append({**key, "fit": index, "scorer": fit.model.scorer()})
+            linear[index] = tuple(key.values()), fit.model
         else:
-            parts.append(fit.model.transform(matching(examples, key)).withColumn("fit", F.lit(index)))
-    if scorers or not parts:
-        key_types = ", ".join(" ".join(column) for column in examples.select(*on).dtypes)
-        models = small_table(examples.sparkSession, scorers, f"{key_types}, fit int, scorer {SCORER}")
-        joined = examples.join(F.broadcast(models), list(on))
-        parts.append(joined.withColumn("score", linear_score("scorer")).drop("scorer"))
+            scored = fit.model.transform(matching(examples, key))
+            parts.append(scored.withColumn("fit", F.lit(index)))
+    if linear or not parts:
+        own_fit = literal(list(linear), "array<int>")[F.col("model_no")]
+        scored = score_together(examples, on, list(linear.values()))
+        parts.append(scored.withColumn("fit", own_fit).drop("model_no"))
     dollars = {"actual": F.col("label"), "predicted": F.expm1("score")}
     return [part.withColumns(dollars) for part in parts]

@@ -53,10 +53,12 @@ class ForestModel:
     trees: int
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        placed = materialize(
-            rows.withColumn("vector", self.prep.tree_input()).withColumn("region", _region(self.trunk))
-        ).withColumn("ticket", F.monotonically_increasing_id())
+        numbered = rows.withColumns(
+            {"ticket": F.monotonically_increasing_id(), "vector": self.prep.tree_input()}
+        )
+        placed = materialize(numbered.withColumn("region", _region(self.trunk)))
         # A crowded region is served in several shifts, each with its own copy of the groves.
+        # There is one row of demand per region, so no more than the trunk has leaves.
         demand = placed.groupBy("region").agg(
             F.ceil(F.count("*") / PREDICTION_TASK_ROWS).alias("shifts")
         )
@@ -86,15 +88,19 @@ class ForestModel:
         return {"trunk": trunk, "grove_count": self.grove_count, "trees": self.trees}
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, prep: Preprocessing, saved: dict) -> ForestModel:
-        trunk = Trees(1, *(np.array(saved["trunk"][name], kind) for name, kind in _NODE_TYPES.items()))
+    def load(
+        cls, spark: SparkSession, folder: str, prep: Preprocessing, saved: dict
+    ) -> ForestModel:
+        trunk = Trees(
+            1, *(np.array(saved["trunk"][name], kind) for name, kind in _NODE_TYPES.items())
+        )
         groves = spark.read.schema(_GROVES).parquet(f"{folder}/groves")
         return cls(prep, trunk, groves, saved["grove_count"], saved["trees"])
 
 
 @dataclass(frozen=True)
 class Regions:
-    """A training set's distinct vectors, with the `rows` and mean `label` of each, and its trunk."""
+    """A set's distinct vectors, with the `rows` and mean `label` of each, and its trunk."""
 
     vectors: DataFrame
     trunk: Trees
@@ -139,7 +145,9 @@ def fit(
         region, grove = (part.as_py() for part in key)
         vectors, labels, copies = _sorted_columns(rows)
         random = np.random.default_rng([SEED, region, grove])
-        own_trees, at_once = len(range(grove, trees, grove_count)), math.ceil(BATCH_SIZE / len(rows))
+        own_trees, at_once = len(range(grove, trees, grove_count)), math.ceil(
+            BATCH_SIZE / len(rows)
+        )
         batches = []
         for done in range(0, own_trees, at_once):
             count = min(at_once, own_trees - done)
@@ -151,7 +159,10 @@ def fit(
                 "region": np.full(len(batches), region, np.int32),
                 "grove": np.full(len(batches), grove, np.int32),
                 "count": np.array([batch.count for batch in batches], np.int32),
-                **{name: [getattr(batch, name).tobytes() for batch in batches] for name in _NODE_TYPES},
+                **{
+                    name: [getattr(batch, name).tobytes() for batch in batches]
+                    for name in _NODE_TYPES
+                },
             }
         )
 

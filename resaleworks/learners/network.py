@@ -1,8 +1,8 @@
 """A small fully connected regression network, which Spark ML lacks, trained data-parallel.
 
-An epoch is one Spark job. Every task starts from the same weights and takes mini-batch AdamW steps
-over its own rows; the results are then averaged (local SGD). Tasks keep nothing between epochs, so
-any of them can be lost and run again.
+In each pass, one Spark job, every task starts from the same weights and takes mini-batch AdamW
+steps over its own rows; the results are then averaged (local SGD). A pass is one epoch, or a few
+where shards are small. Tasks keep nothing between passes, so any can be lost and run again.
 """
 
 from __future__ import annotations
@@ -10,17 +10,16 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resaleworks.functions.draws import SEED, shuffled_key, uniform
-from resaleworks.functions.vectors import sparse_vector
 from resaleworks.learners.base import TrainingSets
 from resaleworks.operators.features import Preprocessing
 from resaleworks.runtime import concurrently, materialize
@@ -33,9 +32,9 @@ MIN_PROGRESS = 1e-5
 WEIGHT_DECAY = 1e-4
 # The most task results that one place adds up; more are first added up by further tasks.
 MAX_RESULTS = 64
-
-# A task's result is these counters, then its weights and Adam moments times its training rows.
-_COUNTERS = ("training_rows", "steps", "validation_rows", "validation_error")
+# Weights are averaged once a task has taken this many steps, or run this many epochs.
+STEPS_PER_PASS = 128
+MAX_EPOCHS_PER_PASS = 5
 
 
 @dataclass(frozen=True)
@@ -57,15 +56,19 @@ class NetworkModel:
             inputs = _dense(pa.RecordBatch.from_struct_array(features), width, np.float64)
             return pa.array(_activations(layers, inputs)[-1][:, 0])
 
-        sparse = F.struct(*[column.alias(name) for name, column in sparse_vector().items()])
-        score = F.arrow_udf(output, "double")(sparse) * self.label_scale + self.prep.mean_label
-        return self.prep.attach(rows).withColumn("score", score).drop("prep")
+        standardized = F.arrow_udf(output, "double")("vector")
+        score = standardized * self.label_scale + self.prep.mean_label
+        return self.prep.encode(rows).select(*rows.columns, score.alias("score"))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        return {name: getattr(self, name) for name in ("hidden", "weights", "label_scale", "epochs")}
+        return {
+            name: getattr(self, name) for name in ("hidden", "weights", "label_scale", "epochs")
+        }
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, prep: Preprocessing, saved: dict) -> NetworkModel:
+    def load(
+        cls, spark: SparkSession, folder: str, prep: Preprocessing, saved: dict
+    ) -> NetworkModel:
         return cls(prep, **saved)
 
 
@@ -84,8 +87,8 @@ def prepare(sets: TrainingSets) -> dict[tuple, Shards]:
     def deal(key: tuple) -> Shards:
         prep, rows, tasks = sets.preprocessing[key], sets.only(key), sets.tasks(key)
         scale = rows.agg(F.stddev_pop(F.log1p("label"))).first()[0] or 1.0
-        encoded = prep.attach(rows).select(
-            *[column.alias(name) for name, column in sparse_vector().items()],
+        encoded = prep.encode(rows).select(
+            "vector.*",
             ((F.log1p("label") - prep.mean_label) / scale).cast("float").alias("goal"),
             (uniform(SEED, "validation", "row_id") < VALIDATION_SHARE).alias("validates"),
             shuffled_key(SEED, "shard", "label", "row_id").alias("place"),
@@ -106,26 +109,94 @@ def fit(
     batch_rows: int,
 ) -> NetworkModel:
     """Train for at most `epochs`, and keep the weights of the epoch that validated best."""
+    steps_per_epoch = prep.rows / shards.tasks / batch_rows
+    per_pass = min(epochs, MAX_EPOCHS_PER_PASS, math.ceil(STEPS_PER_PASS / steps_per_epoch))
     shape = (prep.width, *hidden, 1)
-    state, steps = _initial_state(shape), 0
-    best_loss, best_epoch, best_weights = math.inf, 0, state[0]
-    # A pass validates the weights that it is given while it trains the next ones.
-    for epoch in range(epochs + 1):
-        task = partial(_run_epoch, shape, state, steps, epoch, learning_rate, batch_rows)
-        counters, weighted_state = np.split(_summed(shards, task), [len(_COUNTERS)])
-        trained, weighted_steps, validated, error = counters
-        if epoch and (not validated or error / validated < best_loss - MIN_PROGRESS):
-            best_loss, best_epoch, best_weights = error / max(validated, 1), epoch, state[0]
-        if epoch - best_epoch == PATIENCE or not trained:
+    first = _Pass(shape, learning_rate, batch_rows, per_pass, _initial_state(shape))
+    best_loss, best_epoch, best_weights = math.inf, 0, first.state[0]
+    for epoch, (weights, loss) in zip(range(1, epochs + 1), _validated_epochs(shards, first)):
+        if loss is None or loss < best_loss - MIN_PROGRESS:
+            best_loss, best_epoch, best_weights = loss, epoch, weights
+        if epoch - best_epoch == PATIENCE:
             break
-        state = (weighted_state / trained).astype(np.float32).reshape(state.shape)
-        steps = round(weighted_steps / trained)
     return NetworkModel(prep, list(hidden), best_weights.tolist(), shards.label_scale, epoch)
 
 
-def _summed(shards: Shards, task: partial) -> np.ndarray:
-    """Run a task on every shard, and add up the results in a tree of bounded fan-in."""
-    results, count = shards.rows.mapInArrow(task, "result binary"), shards.tasks
+@dataclass(frozen=True)
+class _Pass:
+    """What every task does in one pass: validate the last pass's epochs and train the next ones.
+
+    `state` has the weights after each of those epochs, then Adam's two moments of the gradient.
+    """
+
+    shape: Sequence[int]
+    learning_rate: float
+    batch_rows: int
+    epochs: int
+    state: np.ndarray
+    steps: int = 0
+
+    def run(self, shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Yield numbers that add up over tasks: counts, errors, and the state times its rows."""
+        batches = list(shard)
+        validation = [batch.filter(batch["validates"]) for batch in batches]
+        training = [batch.filter(pc.invert(batch["validates"])) for batch in batches]
+        errors = [self._error(weights, validation) for weights in self.state[:-2]]
+        (state, steps), rows = self._train(training), sum(map(len, training))
+        counts = [rows, steps * rows, sum(map(len, validation))]
+        result = np.concatenate([counts, errors, np.ravel(state).astype(float) * rows])
+        yield pa.record_batch({"result": [result.tobytes()]})
+
+    def _error(self, weights: np.ndarray, batches: list[pa.RecordBatch]) -> float:
+        layers, total = _layers(weights, self.shape), 0.0
+        for batch in batches:
+            outputs = _activations(layers, _dense(batch, self.shape[0], np.float32))[-1][:, 0]
+            total += float(np.square(outputs - batch["goal"].to_numpy()).sum())
+        return total
+
+    def _train(self, batches: list[pa.RecordBatch]) -> tuple[list[np.ndarray], int]:
+        weights, momentum, variance = self.state[-3:].copy()
+        steps, random, after_epochs = self.steps, np.random.default_rng([SEED, self.steps]), []
+        for _ in range(self.epochs):
+            for inputs, goals in self._mini_batches(batches, random):
+                slope = _gradient(weights, self.shape, inputs, goals)
+                steps += 1
+                # The trace keeps a dead unit's moments from decaying into slow denormal numbers.
+                momentum += 0.1 * (slope - momentum + 1e-20)
+                variance += 0.001 * (slope * slope - variance + 1e-30)
+                scale = np.sqrt(variance / (1 - 0.999**steps)) + 1e-8
+                step = momentum / (1 - 0.9**steps) / scale + WEIGHT_DECAY * weights
+                weights -= self.learning_rate * step
+            after_epochs.append(weights.copy())
+        return [*after_epochs, momentum, variance], steps
+
+    def _mini_batches(
+        self, batches: list[pa.RecordBatch], random: np.random.Generator
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in batches:
+            shuffled = batch.take(random.permutation(len(batch)))
+            inputs, goals = _dense(shuffled, self.shape[0], np.float32), shuffled["goal"].to_numpy()
+            for start in range(0, len(batch), self.batch_rows):
+                rows = slice(start, start + self.batch_rows)
+                yield inputs[rows], goals[rows]
+
+
+def _validated_epochs(shards: Shards, work: _Pass) -> Iterator[tuple[np.ndarray, float | None]]:
+    """The averaged weights after each epoch, with their loss unless no row validates."""
+    for number in itertools.count():
+        pending = work.state[:-2]
+        counts, errors, state = np.split(_summed(shards, work), [3, 3 + len(pending)])
+        trained, steps, validated = counts
+        if number:
+            yield from zip(pending, errors / validated if validated else itertools.repeat(None))
+        if trained:
+            averaged = (state / trained).astype(np.float32).reshape(work.epochs + 2, -1)
+            work = replace(work, state=averaged, steps=round(steps / trained))
+
+
+def _summed(shards: Shards, work: _Pass) -> np.ndarray:
+    """Run a pass on every shard, and add up the results in a tree of bounded fan-in."""
+    results, count = shards.rows.mapInArrow(work.run, "result binary"), shards.tasks
     while count > MAX_RESULTS:
         count = math.ceil(count / MAX_RESULTS)
         results = results.repartition(count).mapInArrow(_add_results, "result binary")
@@ -138,41 +209,6 @@ def _add_results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"result": [sum(results).tobytes()]})
 
 
-def _run_epoch(
-    shape: Sequence[int],
-    start: np.ndarray,
-    steps: int,
-    epoch: int,
-    learning_rate: float,
-    batch_rows: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    state, random = start.copy(), np.random.default_rng([SEED, epoch])
-    weights, momentum, variance = state
-    trained = validated = error = 0
-    for batch in batches:
-        inputs, goals = _dense(batch, shape[0], np.float32), batch["goal"].to_numpy()
-        validates = batch["validates"].to_numpy(zero_copy_only=False)
-        outputs = _activations(_layers(start[0], shape), inputs[validates])[-1][:, 0]
-        error += float(np.square(outputs - goals[validates]).sum())
-        validated += len(outputs)
-        order = random.permutation(np.flatnonzero(~validates))
-        trained += len(order)
-        for first in range(0, len(order), batch_rows):
-            chosen = order[first : first + batch_rows]
-            slope = _gradient(weights, shape, inputs[chosen], goals[chosen])
-            steps += 1
-            momentum += 0.1 * (slope - momentum)
-            variance += 0.001 * (slope * slope - variance)
-            step = momentum / (1 - 0.9**steps) / (np.sqrt(variance / (1 - 0.999**steps)) + 1e-8)
-            weights -= learning_rate * (step + WEIGHT_DECAY * weights)
-        # The momentum of a dead unit decays into denormal numbers, which are very slow to use.
-        momentum[np.abs(momentum) < 1e-20] = 0
-    counters = [trained, steps * trained, validated, error]
-    result = np.concatenate([counters, state.ravel().astype(float) * trained])
-    yield pa.record_batch({"result": [result.tobytes()]})
-
-
 def _initial_state(shape: Sequence[int]) -> np.ndarray:
     """Three rows: random weights, and Adam's two running moments of their gradient."""
     random = np.random.default_rng(SEED)

@@ -15,14 +15,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resaleworks.functions.vectors import SCORER, linear_score, sparse_vector
+from resaleworks.functions.vectors import ENCODER, REGRESSOR, linear_score, sparse_vector
 from resaleworks.learners.base import TrainingSets
-from resaleworks.operators.features import Preprocessing, with_own_preprocessing
-from resaleworks.runtime import literal
+from resaleworks.operators.features import Preprocessing, encode_each
+from resaleworks.runtime import computed_once, lookup
 from resaleworks.schemas import CATEGORICALS, NUMERICS
 
 # In the matrix of sums, the vector positions are followed by the constant 1 and the log label.
 _ONE, _LABEL = -2, -1
+_GROUPS = f"""array<struct<
+    encoder {ENCODER}, models array<struct<model_no int, regressor {REGRESSOR}>>
+>>"""
 
 
 @dataclass(frozen=True)
@@ -34,29 +37,41 @@ class LinearModel:
     intercept: float
     weights: Sequence[float]
 
-    def scorer(self) -> dict:
-        """The model as a value of type SCORER."""
-        prep, weights = self.prep, iter(self.weights)
-        fields = ("impute_median", "scale_mean", "scale_std", "weight")
-        terms = zip(prep.impute_median, prep.scale_mean, prep.scale_std, weights)
-        return {
-            "intercept": self.intercept,
-            **{name: dict(zip(fields, term)) for name, term in zip(NUMERICS, terms)},
-            **{name: dict(zip(prep.categories[name], weights)) for name in CATEGORICALS},
-        }
+    def regressor(self) -> dict:
+        """Intercept and weights as a value of type REGRESSOR."""
+        return {"intercept": self.intercept, "weights": self.weights}
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        with_scorer = rows.withColumn("scorer", literal(self.scorer(), SCORER))
-        return with_scorer.withColumn("score", linear_score("scorer")).drop("scorer")
+        return score_together(rows, [], [((), self)]).drop("model_no")
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        return {"intercept": self.intercept, "weights": self.weights}
+        return self.regressor()
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, prep: Preprocessing, saved: dict) -> LinearModel:
+    def load(
+        cls, spark: SparkSession, folder: str, prep: Preprocessing, saved: dict
+    ) -> LinearModel:
         return cls(prep, saved["intercept"], saved["weights"])
 
 
+def score_together(
+    rows: DataFrame, on: Sequence[str], models: Sequence[tuple[tuple, LinearModel]]
+) -> DataFrame:
+    """Each row's `score` by every model, numbered `model_no`, whose key is the row's `on` columns.
+
+    All take one scan, and models that share their preprocessing share the row's vector as well.
+    """
+    groups = {}
+    for number, (key, model) in enumerate(models):
+        new_group = {"encoder": model.prep.encoder(), "models": []}
+        group = groups.setdefault(key, {}).setdefault(id(model.prep), new_group)
+        group["models"].append({"model_no": number, "regressor": model.regressor()})
+    own_groups = lookup({key: list(found.values()) for key, found in groups.items()}, on, _GROUPS)
+    encoded = computed_once(rows.select("*", F.inline(own_groups)), {"vector": sparse_vector()})
+    paired = encoded.select(*rows.columns, "vector", F.inline("models"))
+    return paired.select(*rows.columns, "model_no", linear_score().alias("score"))
+
+
 def prepare(sets: TrainingSets) -> dict[tuple, np.ndarray]:
     """Per training set, the sums over its rows of all products of two vector entries.
 
@@ -66,12 +81,13 @@ def prepare(sets: TrainingSets) -> dict[tuple, np.ndarray]:
     factors = ["one", "log_label", *NUMERICS]
     pairs = itertools.product(factors, repeat=2)
     products = ", ".join(f"sum({' * '.join(sorted(pair))})" for pair in pairs)
-    places = [_ONE, _LABEL, *range(len(NUMERICS))]
-    slots = [*zip(places, itertools.count()), *((name, 0) for name in CATEGORICALS)]
-    each_slot = f"inline(array({', '.join(f'struct({at} AS at, {n} AS factor)' for at, n in slots)}))"
+    # A row's non-zero entries: where each lies, and which factor it is. A category's is the 1.
+    slots = [*enumerate([_ONE, _LABEL, *range(len(NUMERICS))]), *((0, c) for c in CATEGORICALS)]
+    structs = ", ".join(f"struct({place} AS at, {factor} AS factor)" for factor, place in slots)
+    each_slot = f"inline(array({structs}))"
     entries = (
-        with_own_preprocessing(sets.rows, sets.keys, sets.preprocessing)
-        .withColumns({"one": F.lit(1.0), "log_label": F.log1p("label"), **sparse_vector()})
+        encode_each(sets.rows, sets.keys, sets.preprocessing)
+        .selectExpr(*sets.keys, "1D AS one", "log1p(label) AS log_label", "vector.*")
         .groupBy(*sets.keys, *CATEGORICALS)
         .agg(F.expr(f"array({products}) AS sums"))
         .selectExpr("*", f"{each_slot} AS (i, i_factor)")

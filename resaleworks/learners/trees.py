@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from typing import NamedTuple
 
 import numpy as np
@@ -48,48 +47,55 @@ def grow(
     """
     tree, row = np.nonzero(weights)
     weight, label, values = weights[tree, row].astype(float), labels[row], vectors[row].T.copy()
-    order = np.stack([np.lexsort((column, tree)) for column in values])
-    sizes = np.bincount(tree)
-    levels, next_node = [], 0
-    for level in itertools.count():
+    entry_of = np.full(weights.shape, -1)
+    entry_of[tree, row] = np.arange(len(row))
+    by_value = np.stack([entry_of[:, np.argsort(column)] for column in vectors.T])
+    order, sizes = by_value[by_value >= 0].reshape(values.shape), np.bincount(tree)
+    levels, node_count = [], 0
+    while len(sizes):
         starts = np.cumsum(sizes) - sizes
         node, entries = np.repeat(np.arange(len(sizes)), sizes), order[0]
         totals = np.add.reduceat(weight[entries], starts)
-        means = np.add.reduceat((weight * label)[entries], starts) / totals
+        value = np.add.reduceat(weight[entries] * label[entries], starts) / totals
         excess = np.zeros(len(weight))
-        excess[entries] = weight[entries] * (label[entries] - means[node])
-        before, total = (np.cumsum(totals) - totals)[node], totals[node]
+        excess[entries] = weight[entries] * (label[entries] - value[node])
 
-        gain, feature = np.zeros(len(node)), np.zeros(len(node), np.int8)
-        for candidate in random.permutation(len(values)) if level != depth else ():
-            ordered = values[candidate].take(order[candidate])
-            on_left = np.cumsum(weight.take(order[candidate])) - before
-            balance = on_left * (total - on_left)
-            gains = np.cumsum(excess.take(order[candidate])) ** 2 / np.maximum(balance, 1)
-            gains[:-1] *= ordered[:-1] < ordered[1:]
-            gains *= np.minimum(on_left, total - on_left) >= min_leaf_rows
-            if feature_share < 1:
-                gains *= (random.random(len(sizes)) < feature_share)[node]
-            np.putmask(feature, gains > gain, candidate)
-            np.maximum(gain, gains, out=gain)
+        gains = np.zeros(order.shape)
+        if len(levels) != depth:
+            before, total = (np.cumsum(totals) - totals)[node], totals[node]
+            for gain, ordered, column in zip(gains, order, values):
+                on_left = weight.take(ordered).cumsum() - before
+                balance = on_left * (total - on_left)
+                steps = column.take(ordered)
+                allowed = (steps[:-1] < steps[1:]) & (balance[:-1] > 0)
+                if min_leaf_rows > 1:
+                    allowed &= np.minimum(on_left, total - on_left)[:-1] >= min_leaf_rows
+                gain[:-1] = excess.take(ordered[:-1]).cumsum() ** 2 * allowed / (
+                    balance[:-1] + 1e-9
+                )
+        if feature_share < 1:
+            gains *= (random.random((len(values), len(sizes))) < feature_share)[:, node]
 
+        gain = gains.max(axis=0)
         best = np.maximum.reduceat(gain, starts)
         splits = best > 1e-18
-        cuts = np.maximum.reduceat(np.where(gain == best[node], np.arange(len(node)), 0), starts)[splits]
-        axis = feature[cuts]
+        cuts = np.maximum.reduceat(np.arange(len(node)) * (gain == best[node]), starts)[splits]
+        # Of features that part a node equally well, as all do with two rows, a random one wins.
+        axis = (
+            gains[:, cuts] * random.uniform(1, 1 + 1e-9, (len(values), len(cuts)))
+        ).argmax(axis=0)
         below, above = values[axis, order[axis, cuts]], values[axis, order[axis, cuts + 1]]
         middle = below / 2 + above / 2
-        node_feature = np.full(len(sizes), LEAF, np.int8)
-        node_feature[splits], means[splits] = axis, np.where(middle < above, middle, below)
-        next_node += len(sizes)
-        left = (next_node + np.cumsum(splits) - 1).astype(np.int32)
-        levels.append((node_feature, means, left, left + np.int32(len(cuts))))
-        if not len(cuts):
-            return Trees(len(weights), *map(np.concatenate, zip(*levels)))
+        feature = np.full(len(sizes), LEAF, np.int8)
+        feature[splits], value[splits] = axis, np.where(middle < above, middle, below)
+        node_count += len(sizes)
+        left = (node_count + np.cumsum(splits) - 1).astype(np.int32)
+        levels.append((feature, value, left, left + np.int32(len(cuts))))
 
         side = np.zeros(len(weight), np.int8)
-        side[entries] = splits[node] * (1 + (values[node_feature[node], entries] > means[node]))
+        side[entries] = splits[node] * (1 + (values[feature[node], entries] > value[node]))
         sides = side.take(order).ravel()
         order = np.hstack([order.compress(sides == s).reshape(len(values), -1) for s in (1, 2)])
         left_sizes = cuts + 1 - starts[splits]
         sizes = np.concatenate([left_sizes, sizes[splits] - left_sizes])
+    return Trees(len(weights), *map(np.concatenate, zip(*levels)))

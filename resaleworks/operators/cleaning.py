@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from resaleworks.functions import fields, titles
 from resaleworks.functions.text import non_empty
-from resaleworks.runtime import computed_once, literal, spread
+from resaleworks.runtime import computed_once, literal, long_form, spread
 from resaleworks.schemas import LISTING_TEXT_FIELDS
 from resaleworks.vocabulary import Vocabulary
 
@@ -147,7 +147,9 @@ def rejections(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         F.min_by("raw_id", F.struct(*HISTORY_ORDER)).alias("raw_id")
     )
     # Joining on the unique raw_id, not on listing_id, keeps much-copied listings spread out.
-    marked = spread(raw).join(firsts.select("raw_id", F.lit(True).alias("is_first")), "raw_id", "left")
+    marked = spread(raw).join(
+        firsts.select("raw_id", F.lit(True).alias("is_first")), "raw_id", "left"
+    )
     parsed = _parse(marked.withColumn("raw", F.struct(*raw.columns)))
     repeated = F.when(F.col("is_first").isNull(), REPEAT_STEP)
     judged = computed_once(parsed, {"failures": F.array(repeated, *_failures(rules))})
@@ -162,13 +164,10 @@ def unknown_terms(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """The models and conditions of genuine phones that the vocabulary lacks."""
     judged = judge(first_copies(raw, keep=["seller_name"]), rules)
     phones = judged.where(F.col("failed_step").isNull() | (F.col("failed_step") >= MODEL_STEP))
-    unknown = [
-        F.when(~_is_term(field, rules), F.col(field)).alias(field)
-        for field in ("model", "condition")
-    ]
+    unknown = {name: F.when(~_is_term(name, rules), F.col(name)) for name in ("model", "condition")}
+    context = ["seller_name", "snapshot_date"]
     return (
-        phones.select("seller_name", "snapshot_date", *unknown)
-        .unpivot(["seller_name", "snapshot_date"], None, "field_name", "value")
+        long_form(phones.withColumns(unknown), context, list(unknown), "field_name", "value")
         .where(F.col("value") != "")
         .groupBy("field_name", "value")
         .agg(

@@ -6,7 +6,7 @@ model's rows from another's.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resaleworks.functions.numbers import at_least_zero, band_end, is_finite, log_residual
@@ -25,7 +25,7 @@ TIE_DECIMALS = 6
 
 
 def usable(predictions: DataFrame, *columns: str) -> DataFrame:
-    """Logged predictions with finite values, each once, cut down to what identifies and scores them."""
+    """The logged predictions that have finite values, each once, with their key and `columns`."""
     finite = is_finite(F.col("actual")) & is_finite(F.col("predicted"))
     return (
         predictions.where(finite)
@@ -34,15 +34,16 @@ def usable(predictions: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def error_measures(predictions: DataFrame, by: Sequence[str], *aggregates) -> DataFrame:
+def error_measures(predictions: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
     """n, RMSE, MAE and R squared from one aggregation; R squared is null for a constant label."""
     mean_square = "avg((predicted - actual) * (predicted - actual))"
+    unexplained = f"try_divide({mean_square}, var_pop(actual))"
     return predictions.groupBy(*by).agg(
         *aggregates,
         F.expr("count(*) AS n"),
         F.expr(f"sqrt({mean_square}) AS rmse"),
         F.expr("avg(abs(predicted - actual)) AS mae"),
-        F.expr(f"if(min(actual) < max(actual), 1 - try_divide({mean_square}, var_pop(actual)), NULL) AS r2"),
+        F.expr(f"if(min(actual) < max(actual), 1 - {unexplained}, NULL) AS r2"),
     )
 
 
@@ -86,7 +87,8 @@ def final_choice(candidates: DataFrame, tuned_test: DataFrame) -> DataFrame:
 def band_offsets(out_of_fold: DataFrame, by: Sequence[str] = RUN_KEY) -> DataFrame:
     """The exact 10th and 90th percentile of the residuals on the log scale."""
     residuals = materialize(_residuals(out_of_fold, by))
-    return exact_quantiles(residuals, by, "residual", BAND, F.count("*").alias("n"))
+    ends = {name: ("residual", fraction) for name, fraction in BAND.items()}
+    return exact_quantiles(residuals, by, ends, F.count("*").alias("n"))
 
 
 def approximate_band_offsets(
@@ -98,7 +100,9 @@ def approximate_band_offsets(
     return _residuals(out_of_fold, by).groupBy(*by).agg(F.count("*").alias("n"), *offsets)
 
 
-def with_bands(predictions: DataFrame, offsets: DataFrame, by: Sequence[str] = RUN_KEY) -> DataFrame:
+def with_bands(
+    predictions: DataFrame, offsets: DataFrame, by: Sequence[str] = RUN_KEY
+) -> DataFrame:
     """Add the offsets and the unclipped ends of each prediction's band; null without offsets."""
     small = broadcast_if_small(materialize(offsets.select(*by, *BAND)))
     return predictions.join(small, list(by), "left").withColumns(
@@ -133,8 +137,7 @@ def family_errors(
     return exact_quantiles(
         materialize(rows).where(F.col("family").isin(list(places))),
         [*by, "family"],
-        "actual",
-        {"median_actual": 0.5},
+        {"median_actual": ("actual", 0.5)},
         literal(places, "map<string, int>")[F.col("family")].alias("family_ord"),
         F.expr("count(*) AS n"),
         F.expr("round(avg(abs(predicted - actual)), 2) AS mae"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,16 +11,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resaleworks.functions.numbers import settled
-from resaleworks.functions.vectors import PREP
+from resaleworks.functions.vectors import ENCODER, SCALING, sparse_vector
 from resaleworks.operators.quantiles import exact_quantiles
 from resaleworks.operators.splits import double_numerics
-from resaleworks.runtime import collect_bounded, literal
+from resaleworks.runtime import (
+    collect_bounded,
+    computed_once,
+    concurrently,
+    literal,
+    long_form,
+    lookup,
+)
 from resaleworks.schemas import CATEGORICALS, NUMERICS
 
 # Jitter adds noise of this share of a column's standard deviation.
 NOISE_SHARE = 0.05
 # Models are dense in their vector positions, so these can't be allowed to grow with the data.
 MAX_CATEGORIES = 4096
+MAX_TRAINING_SETS = 32
 
 
 @dataclass(frozen=True)
@@ -54,9 +63,19 @@ class Preprocessing:
             "categories": self.categories,
         }
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the constant column `prep`, which the expressions of `functions.vectors` read."""
-        return rows.withColumn("prep", literal(self.document(), PREP))
+    def encoder(self) -> dict:
+        """The constants as a value of type ENCODER."""
+        positions = itertools.count(len(NUMERICS))
+        return {
+            **{constant: getattr(self, constant) for constant in SCALING},
+            **{name: dict(zip(self.categories[name], positions)) for name in CATEGORICALS},
+            "listed": list(range(len(NUMERICS))),
+            "category_count": self.width - len(NUMERICS),
+        }
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add `encoder` and the sparse `vector` to any rows that have the feature columns."""
+        return encode_each(rows, [], {(): self})
 
     def tree_input(self) -> Column:
         """One number per feature: numerics filled, categories replaced by their mean label.
@@ -77,26 +96,24 @@ class Preprocessing:
         return F.array(*numerics, *codes)
 
 
-def numeric_values(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The numerics in long form: the keys, `feature` and `value`."""
-    return double_numerics(examples).unpivot(list(keys), list(NUMERICS), "feature", "value")
-
-
 def numeric_constants(examples: DataFrame, keys: Sequence[str] = ("target",)) -> DataFrame:
     """Per training set and numeric: its exact median, and mean and deviation once gaps are filled.
 
     The filled column's moments follow from those of the values present, so they need no own pass.
     """
-    present = exact_quantiles(
-        numeric_values(examples, keys),
-        [*keys, "feature"],
-        "value",
-        {"median": 0.5},
-        F.count("*").alias("rows"),
-        F.count("value").alias("present"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
-        (F.min("value") < F.max("value")).alias("varies"),
+    statistics = """
+        count({0}) AS present, avg({0}) AS mean, var_pop({0}) AS variance,
+        stddev_samp({0}) AS sample_deviation, min({0}) < max({0}) AS varies
+    """
+    medians = {f"{name}_median": (name, 0.5) for name in NUMERICS}
+    present = (
+        exact_quantiles(
+            double_numerics(examples), keys, medians, F.expr(
+                "count(*) AS rows"
+            ), _per_numeric(statistics)
+        )
+        .selectExpr("*", "posexplode(per_numeric) AS (at, own)")
+        .selectExpr(*keys, "rows", "own.*", f"array({', '.join(medians)})[at] AS median")
     )
     gaps = present.fillna(0.0).withColumn("gap_share", F.expr("(rows - present) / rows"))
     return gaps.selectExpr(
@@ -108,20 +125,15 @@ def numeric_constants(examples: DataFrame, keys: Sequence[str] = ("target",)) ->
         "if(varies, mean + gap_share * (median - mean), median) AS scale_mean",
         """if(varies, sqrt(present / rows * (variance + gap_share * pow(median - mean, 2))), 1)
            AS scale_std""",
-        f"{NOISE_SHARE}D * sqrt(try_divide(variance * present, nullif(present, 0) - 1)) AS noise_scale",
+        f"if(present > 1, {NOISE_SHARE}D * sample_deviation, NULL) AS noise_scale",
     )
 
 
 def approximate_medians(examples: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per target and numeric, a median whose rank is off by 1/accuracy at most, in one pass."""
-    return (
-        numeric_values(examples, ["target"])
-        .groupBy("target", "feature")
-        .agg(
-            F.count("value").alias("n"),
-            F.percentile_approx("value", 0.5, accuracy).alias("approx_median"),
-        )
-    )
+    statistics = f"count({{0}}) AS n, percentile_approx({{0}}, 0.5, {accuracy}) AS approx_median"
+    per_target = double_numerics(examples).groupBy("target").agg(_per_numeric(statistics))
+    return per_target.select("target", F.inline("per_numeric"))
 
 
 def category_inventory(examples: DataFrame) -> DataFrame:
@@ -137,17 +149,21 @@ def category_inventory(examples: DataFrame) -> DataFrame:
 def fit_preprocessing(examples: DataFrame, keys: Sequence[str]) -> dict[tuple, Preprocessing]:
     """Fit all the training sets that `keys` tell apart in the same passes over `examples`."""
     numerics, categories = defaultdict(dict), defaultdict(list)
-    for row in numeric_constants(examples, keys).collect():
-        numerics[row[: len(keys)]][row.feature] = row
-    found = collect_bounded(
-        _category_statistics(examples, keys), MAX_CATEGORIES * len(numerics), "categories"
+    constant_rows, found = concurrently(
+        examples.sparkSession,
+        lambda summary: collect_bounded(summary, MAX_CATEGORIES * MAX_TRAINING_SETS, "categories"),
+        [numeric_constants(examples, keys), _category_statistics(examples, keys)],
     )
+    for row in constant_rows:
+        numerics[row[: len(keys)]][row.feature] = row
     for row in sorted(found, key=lambda row: row.category):
         categories[row[: len(keys)], row.feature].append(row)
 
     def assemble(key: tuple) -> Preprocessing:
         constants = [numerics[key][name] for name in NUMERICS]
         seen = {name: categories[key, name] for name in CATEGORICALS}
+        if sum(map(len, seen.values())) > MAX_CATEGORIES:
+            raise ValueError(f"Training set {key} has more than {MAX_CATEGORIES} categories.")
         label_sum = sum(row.n * row.mean_label for row in seen[CATEGORICALS[0]])
         return Preprocessing(
             rows=constants[0].rows,
@@ -155,27 +171,36 @@ def fit_preprocessing(examples: DataFrame, keys: Sequence[str]) -> dict[tuple, P
             scale_mean=[row.scale_mean for row in constants],
             scale_std=[row.scale_std for row in constants],
             categories={name: [row.category for row in seen[name]] for name in seen},
-            category_labels={name: [settled(row.mean_label) for row in seen[name]] for name in seen},
+            category_labels={
+                name: [settled(row.mean_label) for row in seen[name]] for name in seen
+            },
             mean_label=settled(label_sum / constants[0].rows),
         )
 
     return {key: assemble(key) for key in sorted(numerics)}
 
 
-def with_own_preprocessing(
+def encode_each(
     rows: DataFrame, keys: Sequence[str], fitted: Mapping[tuple, Preprocessing]
 ) -> DataFrame:
-    """Like `Preprocessing.attach`, giving each row the constants of its own training set."""
-    documents = {"/".join(map(str, key)): prep.document() for key, prep in fitted.items()}
-    own_key = F.concat_ws("/", *[F.col(key).cast("string") for key in keys])
-    return rows.withColumn("prep", literal(documents, f"map<string, {PREP}>")[own_key])
+    """Like `Preprocessing.encode`, giving each row the constants of its own training set."""
+    encoder = lookup({key: prep.encoder() for key, prep in fitted.items()}, keys, ENCODER)
+    return computed_once(rows.withColumn("encoder", encoder), {"vector": sparse_vector()})
+
+
+def _per_numeric(statistics: str) -> Column:
+    """Aggregates into an array of one struct per numeric, whose name stands for {0} in the SQL."""
+    structs = ", ".join(
+        f"struct('{name}' AS feature, {statistics.format(name)})" for name in NUMERICS
+    )
+    return F.expr(f"array({structs}) AS per_numeric")
 
 
 def _category_statistics(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    logged = examples.withColumn("log_label", F.log1p("label"))
     return (
-        examples.withColumn("log_label", F.log1p("label"))
-        .unpivot([*keys, "log_label"], list(CATEGORICALS), "feature", "category")
-        .where(F.isnotnull("category"))
+        long_form(logged, [*keys, "log_label"], CATEGORICALS, "feature", "category")
+        .where("category IS NOT NULL")
         .groupBy(*keys, "feature", "category")
         .agg(F.count("*").alias("n"), F.avg("log_label").alias("mean_label"))
     )

@@ -67,8 +67,7 @@ def family_price_trend(sales: DataFrame) -> DataFrame:
     monthly = exact_quantiles(
         materialize(dated),
         ["family", "month"],
-        "price_cad",
-        {"median_price": 0.5},
+        {"median_price": ("price_cad", 0.5)},
         F.count("*").alias("n"),
     )
     by_month = Window.partitionBy("family").orderBy("month")
@@ -85,8 +84,7 @@ def asking_vs_sold(sales: DataFrame, offers: DataFrame) -> DataFrame:
     sides = exact_quantiles(
         materialize(prices.withColumn("storage_gb", F.col("storage_gb").cast("int"))),
         [*SAME_PHONE, "side"],
-        "price_cad",
-        {"median": 0.5},
+        {"median": ("price_cad", 0.5)},
         F.count("*").alias("listings"),
         F.min("price_cad").alias("min"),
         F.max("price_cad").alias("max"),
@@ -117,7 +115,7 @@ def seller_price_effect(raw: DataFrame, rules: CleaningRules) -> DataFrame:
             *SAME_PHONE, "price_cad", "seller_name", "seller_feedback_count"
         )
     )
-    market = materialize(exact_quantiles(sales, SAME_PHONE, "price_cad", {"market_price": 0.5}))
+    market = materialize(exact_quantiles(sales, SAME_PHONE, {"market_price": ("price_cad", 0.5)}))
     is_named = F.col("seller_name") != ""
     ratios = (
         sales.where(is_named)
@@ -127,8 +125,7 @@ def seller_price_effect(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     effects = exact_quantiles(
         ratios,
         ["seller_name"],
-        "ratio",
-        {"median_ratio": 0.5},
+        {"median_ratio": ("ratio", 0.5)},
         F.count("*").alias("clean_sales"),
         F.max("seller_feedback_count").alias("feedback_count"),
     )

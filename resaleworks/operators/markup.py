@@ -1,7 +1,7 @@
 """Finds the result cards in each page of a table of HTML.
 
 Matching start and end tags takes a stack, which no built-in function has, so this one step runs in
-Python. It only gathers element texts; `functions.cards` decides in the JVM what they mean.
+Python. It only picks out element texts; `functions.cards` reads the fields from them in the JVM.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
+from resaleworks.functions.cards import FEEDBACK, RATINGS
 from resaleworks.functions.text import WHITE_SPACE
 
 # The elements that matter: the role each plays, its tag (None for any) and its class.
@@ -41,9 +42,10 @@ LISTING_CARDS = pa.list_(
             "price": pa.string(),
             "caption": pa.string(),
             "stars": pa.string(),
+            "ratings": pa.string(),
+            "seller": pa.string(),
+            "feedback": pa.string(),
             "labels": pa.list_(pa.string()),
-            "spans": pa.list_(pa.string()),
-            "span_pairs": pa.list_(pa.list_(pa.string())),
         }
     )
 )
@@ -58,6 +60,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_FEEDBACK = re.compile(FEEDBACK)
+_RATINGS = re.compile(RATINGS)
 
 Tag = tuple[str, bool, list[str], dict[str, str]]
 
@@ -167,13 +171,17 @@ def _card_texts(number: int, card: dict[str, list[_Element]], pieces: list[str])
     spans = {span: text(span) for span in card["span"]}
     for span, span_text in spans.items():
         children[span.parent].append(span_text)
+    rows = (children[row] for row in card["attribute_row"])
+    sellers = (row for row in rows if len(row) == 2 and _FEEDBACK.fullmatch(row[1]))
+    seller, feedback = next(sellers, (None, None))
     return {
         "card_no": number,
         "listing_id": listing_id,
         "title": title,
         "price": text(card["price"][0], between=""),
         **{role: text(card[role][0]) for role in ("caption", "stars") if card[role]},
+        "ratings": next(filter(_RATINGS.fullmatch, spans.values()), None),
+        "seller": seller,
+        "feedback": feedback,
         "labels": [spans[span] for span in card["label"]],
-        "spans": list(spans.values()),
-        "span_pairs": [children[row] for row in card["attribute_row"] if len(children[row]) == 2],
     }

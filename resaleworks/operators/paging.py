@@ -22,7 +22,7 @@ from resaleworks.operators.pages import (
     is_answered,
     stored_pages,
 )
-from resaleworks.runtime import materialize
+from resaleworks.runtime import broadcast_if_small, materialize
 from resaleworks.schemas import LISTING_FIELDS
 
 PAGE_LIMIT = 25
@@ -54,6 +54,7 @@ def visit_pages(pages: DataFrame, leg_queries: int = LEG_QUERIES) -> DataFrame:
     unaware = pages.withColumn("read_before", F.array().cast("array<string>"))
     if long_crawls.isEmpty():
         return _walk_legs(unaware)
+    long_crawls = broadcast_if_small(materialize(long_crawls))
     short = unaware.join(long_crawls, "crawl_id", "left_anti")
     long = unaware.join(long_crawls, "crawl_id", "left_semi")
     return _walk_legs(short.unionByName(_link_legs(long)))
@@ -125,7 +126,7 @@ def fetch_summary(responses: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFra
     )
     return (
         stored.join(visits, _QUERY_KEY, "left")
-        .join(refusals, "crawl_id", "left")
+        .join(broadcast_if_small(refusals), "crawl_id", "left")
         .select(*stored.columns, "pages_read", "new_listings", end_reason.alias("end_reason"))
         .fillna(0, ["pages_read", "new_listings"])
     )
@@ -189,5 +190,6 @@ def _link_legs(pages: DataFrame) -> DataFrame:
         in_both = previous.select(*PAGE_KEY).union(visited.select(*PAGE_KEY))
         changed = not in_both.groupBy(*PAGE_KEY).count().where("count = 1").isEmpty()
     ends = visited.where("NOT answered").groupBy("crawl_id").agg(F.min("leg").alias("last_leg"))
+    ends = broadcast_if_small(materialize(ends))
     reached = pages.join(ends, "crawl_id", "left").where("last_leg IS NULL OR leg <= last_leg")
     return informed(reached.drop("last_leg"), visited)

@@ -1,10 +1,12 @@
 """Column profiles of the modeling table and of the raw history."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resaleworks.functions.numbers import finite
-from resaleworks.runtime import small_table
+from resaleworks.runtime import long_form, small_table
 from resaleworks.schemas import (
     CATEGORICALS,
     LISTING_TEXT_FIELDS,
@@ -22,7 +24,7 @@ FREQUENT_VALUES_TRACKED = 1500
 def profile_sales(sales: DataFrame) -> DataFrame:
     """An exact profile with one row per modeling column; non-finite numbers count as missing."""
     texts = (
-        sales.unpivot([], list(CATEGORICALS), "column_name", "value")
+        _values(sales, CATEGORICALS)
         .dropna()
         .groupBy("column_name", "value")
         .count()
@@ -33,20 +35,18 @@ def profile_sales(sales: DataFrame) -> DataFrame:
             F.min_by("value", F.struct(-F.col("count"), "value")).alias("top_value"),
         )
     )
-    measures = [finite(F.col(name).cast("double")).alias(name) for name in (*NUMERICS, *TARGETS.values())]
-    statistics = {"mean": F.avg("value"), "min": F.min("value"), "max": F.max("value")}
-    is_date = F.col("column_name") == "sold_date"
+    measures = {name: finite(F.col(name).cast("double")) for name in (*NUMERICS, *TARGETS.values())}
+    measures["sold_date"] = F.unix_date("sold_date")
+    statistics = {"mean": "avg(value)", "min": "min(value)", "max": "max(value)"}
+    as_number = "if(column_name = 'sold_date', NULL, {}) AS {}_value"
+    as_date = "if(column_name = 'sold_date', date_from_unix_date(int(floor({}))), NULL) AS {}_date"
     numbers = (
-        sales.select(*measures, F.unix_date("sold_date").cast("double").alias("sold_date"))
-        .unpivot([], None, "column_name", "value")
+        _values(sales.withColumns(measures), list(measures))
         .groupBy("column_name")
         .agg(
             F.count("value").alias("filled"),
-            *[F.when(~is_date, value).alias(f"{name}_value") for name, value in statistics.items()],
-            *[
-                F.when(is_date, F.date_from_unix_date(F.floor(day).cast("int"))).alias(f"{name}_date")
-                for name, day in statistics.items()
-            ],
+            *[F.expr(as_number.format(value, name)) for name, value in statistics.items()],
+            *[F.expr(as_date.format(value, name)) for name, value in statistics.items()],
         )
     )
     found = texts.unionByName(numbers, allowMissingColumns=True)
@@ -54,34 +54,34 @@ def profile_sales(sales: DataFrame) -> DataFrame:
 
 
 def sketch_raw_listings(raw: DataFrame) -> DataFrame:
-    """A profile of the raw text fields from fixed-size sketches: one scan, no rows shuffled."""
-    found = (
-        raw.unpivot([], list(LISTING_TEXT_FIELDS), "column_name", "value")
+    """A profile of the raw text fields from fixed-size sketches that one scan fills."""
+    sketches = (
+        _values(raw, LISTING_TEXT_FIELDS)
         .where(F.col("value") != "")
         .groupBy("column_name")
         .agg(
             F.count("*").alias("filled"),
             F.hll_sketch_agg("value", DISTINCT_SKETCH_BITS).alias("distinct_sketch"),
             F.expr(f"get(approx_top_k(value, 1, {FREQUENT_VALUES_TRACKED}), 0)").alias("top"),
+            F.min("value").alias("any_value"),
         )
     )
     # Where no value stands out, the sketch names none, and any value is as good as another.
-    any_values = raw.agg(*[F.expr(f"max(nullif({name}, ''))").alias(name) for name in LISTING_TEXT_FIELDS])
-    return (
-        any_values.unpivot([], None, "column_name", "any_value")
-        .join(F.broadcast(found), "column_name", "left")
-        .select(
-            "column_name",
-            "filled",
-            F.hll_sketch_estimate("distinct_sketch").alias("distinct_values"),
-            F.coalesce("top.item", "any_value").alias("top_value"),
-            F.coalesce("top.count", F.isnotnull("any_value").cast("bigint")).alias("top_count"),
-        )
-        .fillna(0)
+    found = sketches.selectExpr(
+        "column_name",
+        "filled",
+        "hll_sketch_estimate(distinct_sketch) AS distinct_values",
+        "coalesce(top.item, any_value) AS top_value",
+        "coalesce(top.count, 1) AS top_count",
     )
+    return _one_row_each(LISTING_TEXT_FIELDS, found).fillna(0)
+
+
+def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return long_form(rows, [], columns, "column_name", "value")
 
 
-def _one_row_each(columns: tuple[str, ...], found: DataFrame) -> DataFrame:
+def _one_row_each(columns: Sequence[str], found: DataFrame) -> DataFrame:
     records = [{"column_name": name} for name in columns]
     names = small_table(found.sparkSession, records, "column_name string")
     return names.join(F.broadcast(found), "column_name", "left")

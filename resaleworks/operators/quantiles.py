@@ -28,23 +28,21 @@ _SPARE_RANKS = 4
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
-    column: str,
-    fractions: Mapping[str, float],
+    wanted: Mapping[str, tuple[str, float]],
     *aggregates: Column,
     values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
-    """Per group, linearly interpolated quantiles under the given names, and other aggregates.
+    """Per group any `aggregates`, then for each name the quantile `wanted` as (column, fraction).
 
-    Keys must not be null; null values are skipped. `rows` is read more than once, so pass a scan
-    or a materialized table.
+    Quantiles are interpolated linearly. Keys must not be null; null values are skipped. `rows` is
+    read more than once, so pass a scan or a materialized table.
     """
-    value = F.col(column)
     quantiles = []
-    for index, (name, fraction) in enumerate(fractions.items()):
+    for index, (name, (column, fraction)) in enumerate(wanted.items()):
         low, high = _bracket(index)
-        clamped = F.when(value < low, low).when(value > high, high).otherwise(value)
-        quantiles.append(F.percentile(clamped, fraction).alias(name))
-    bracketed = _with_brackets(rows, keys, value, list(fractions.values()), values_per_task)
+        clamped = f"if({column} < {low}, {low}, if({column} > {high}, {high}, {column}))"
+        quantiles.append(F.expr(f"percentile({clamped}, {fraction}D) AS {name}"))
+    bracketed = _with_brackets(rows, keys, list(wanted.values()), values_per_task)
     return bracketed.groupBy(*keys).agg(*aggregates, *quantiles)
 
 
@@ -60,47 +58,49 @@ def cut_points(
     Each cut is given as the fraction near which it lies, and a function from the size of the
     group to the number of rows, at least 1, up to and including the cut.
     """
-    value = unique_id.cast("double")
     picked = []
     for index, rows_up_to_cut in enumerate(cuts.values()):
         low, high = _bracket(index)
-        inside = F.sort_array(F.collect_list(F.when(value.between(low, high), unique_id)))
-        place = rows_up_to_cut(F.count("*")) - F.count_if(value < low)
-        picked.append(F.element_at(inside, place.cast("int")))
-    bracketed = _with_brackets(rows, keys, value, list(cuts), values_per_task)
+        inside = f"collect_list(unique_id) FILTER (WHERE rough_id >= {low} AND rough_id <= {high})"
+        place = rows_up_to_cut(F.count("*")) - F.expr(f"count_if(rough_id < {low})")
+        picked.append(F.element_at(F.expr(f"sort_array({inside})"), place.cast("int")))
+    ids = rows.select(
+        *keys, unique_id.alias("unique_id"), unique_id.cast("double").alias("rough_id")
+    )
+    bracketed = _with_brackets(ids, keys, [("rough_id", near) for near in cuts], values_per_task)
     return bracketed.groupBy(*keys).agg(F.array(*picked).alias("cuts"))
 
 
-def _bracket(index: int) -> tuple[Column, Column]:
-    return F.expr(f"brackets[{index}][0]"), F.expr(f"brackets[{index}][1]")
+def _bracket(index: int) -> tuple[str, str]:
+    return f"brackets[{index}][0]", f"brackets[{index}][1]"
 
 
 def _with_brackets(
-    rows: DataFrame, keys: Sequence[str], value: Column, fractions: list[float], limit: int
+    rows: DataFrame, keys: Sequence[str], wanted: Sequence[tuple[str, float]], limit: int
 ) -> DataFrame:
-    """Add `brackets`: per fraction a [low, high] with about `limit` distinct values at most."""
-    unbounded = literal([[-math.inf, math.inf]] * len(fractions), "array<array<double>>")
+    """Add `brackets`: per quantile a [low, high] with about `limit` distinct values at most."""
+    unbounded = literal([[-math.inf, math.inf]] * len(wanted), "array<array<double>>")
+    distinct = ", ".join(f"approx_count_distinct({column}, 0.15)" for column, _ in wanted)
     large_groups = (
         rows.groupBy(*keys)
-        .agg(F.count(value).alias("size"), F.approx_count_distinct(value).alias("distinct_values"))
-        .where(F.col("distinct_values") > limit)
+        .agg(F.expr("count(*) AS size"), F.expr(f"array_max(array({distinct})) AS variety"))
+        .where(f"variety > {limit}")
     )
-    enclosed = large_groups.agg(F.max("size")).first()[0]
-    if enclosed is None:
+    largest = large_groups.orderBy(F.desc("size")).first()
+    if largest is None:
         return rows.withColumn("brackets", unbounded)
-    narrowed = F.array(*[_narrow(value, *wanted) for wanted in enumerate(fractions)])
+    narrowed = F.array(*[_narrow(index, *quantile) for index, quantile in enumerate(wanted)])
     brackets = materialize(large_groups.select(*keys, unbounded.alias("brackets")))
-    while enclosed > limit:
+    for _ in range(math.ceil(math.log(largest.size / limit, _NARROWING))):
         large = rows.join(broadcast_if_small(brackets), list(keys))
         brackets = materialize(large.groupBy(*keys).agg(narrowed.alias("brackets")))
-        enclosed /= _NARROWING
     bracketed = rows.join(broadcast_if_small(brackets), list(keys), "left")
     return bracketed.withColumn("brackets", F.coalesce("brackets", unbounded))
 
 
-def _narrow(value: Column, index: int, fraction: float) -> Column:
+def _narrow(index: int, column: str, fraction: float) -> Column:
     """Aggregates a group into its next bracket, read off a grid of sketched quantiles."""
-    low, high = _bracket(index)
+    value, low, high = map(F.expr, (column, *_bracket(index)))
     inside = F.when((value > low) & (value < high), value)
     grid_fractions = literal([n / _GRID_STEPS for n in range(_GRID_STEPS + 1)], "array<double>")
     grid = F.percentile_approx(inside, grid_fractions, _SKETCH_ACCURACY)

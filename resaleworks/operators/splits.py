@@ -4,7 +4,6 @@ Splits and folds have exact sizes, yet no row is ranked or shuffled: only the id
 are looked up, and each row then compares its own id with them.
 """
 
-import sys
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from resaleworks.functions.draws import SEED, shuffled_key
 from resaleworks.functions.numbers import finite
 from resaleworks.operators.quantiles import cut_points
-from resaleworks.runtime import literal
+from resaleworks.runtime import literal, long_form
 from resaleworks.schemas import FEATURES, NUMERICS, TARGETS
 
 TEST_ONE_IN = 5
@@ -34,12 +33,9 @@ def double_numerics(rows: DataFrame) -> DataFrame:
 
 def labelled(sales: DataFrame) -> DataFrame:
     """One example (target, row_id, features, label) per target that a sale has a valid value of."""
-    labels = [F.col(column).alias(target) for target, column in TARGETS.items()]
-    return (
-        finite_features(sales)
-        .unpivot(["row_id", *FEATURES], labels, "target", "label")
-        .where(F.col("label").between(0.0, sys.float_info.max))
-    )
+    named = finite_features(sales).withColumnsRenamed({v: k for k, v in TARGETS.items()})
+    examples = long_form(named, ["row_id", *FEATURES], list(TARGETS), "target", "label")
+    return examples.where("label >= 0 AND label < double('inf')")
 
 
 def with_split(examples: DataFrame, seed: int = SEED) -> DataFrame:

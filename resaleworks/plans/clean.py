@@ -51,7 +51,7 @@ def clean_harvest(
 
 
 def clean_files(files: DataFrame, folder: str, rules: CleaningRules) -> Cleaned:
-    """Like `clean_history`, from a table of CSV files; also writes `files_read` and `profile.csv`."""
+    """Like `clean_history`, from a table of CSV files; adds `files_read` and `profile.csv`."""
     keys = ["file_id", "record_no", "listing_id"]
     cleaned = _clean(snapshot_records(files), FILE_ORDER, keys, folder, rules)
     files_read = replace_table(files.select("file_id", "file_name"), folder, "files_read")

@@ -57,7 +57,12 @@ class PagesToPrices:
         if earlier and not self.is_finished(earlier[-1]):
             raise RuntimeError(f"Stage {stage} needs stage {earlier[-1]} to be finished first.")
         documents.write_text(self._spark, self._receipt_path(stage), "")
-        work = {"harvest": self._harvest, "clean": self._clean, "train": self._train, "score": self._score}
+        work = {
+            "harvest": self._harvest,
+            "clean": self._clean,
+            "train": self._train,
+            "score": self._score,
+        }
         work[stage]()
         receipt = [*(self._receipt(earlier[-1]) if earlier else []), uuid.uuid4().hex]
         documents.write_text(self._spark, self._receipt_path(stage), "\n".join(receipt))
@@ -73,7 +78,9 @@ class PagesToPrices:
 
     def _receipt(self, stage: str) -> list[str]:
         path = self._receipt_path(stage)
-        return documents.read_text(self._spark, path).split() if documents.exists(self._spark, path) else []
+        return documents.read_text(
+            self._spark, path
+        ).split() if documents.exists(self._spark, path) else []
 
     def _harvest(self) -> None:
         harvest(self.responses, self.folder, self.rules.vocabulary, mode="sold")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from resaleworks.operators import cleaning
 from resaleworks.operators.cleaning import HISTORY_ORDER, CleaningRules
 from resaleworks.runtime import broadcast_if_small, materialize
-from resaleworks.schemas import MODELING, MODELING_COLUMNS
+from resaleworks.schemas import MODELING_COLUMNS, VERDICT_COLUMNS, VERDICTS
 from resaleworks.sources.batches import BatchTable
 
 log = logging.getLogger(__name__)
@@ -23,8 +23,7 @@ class MergedListings:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"listing_id string, snapshot_date date, raw_id bigint, failed_step int, {MODELING}"
-        self._verdicts = BatchTable(spark, f"{folder}/first_copies", schema)
+        self._verdicts = BatchTable(spark, f"{folder}/first_copies", VERDICTS)
 
     def merge(self, raw: DataFrame, batch: int, rules: CleaningRules) -> None:
         """Merge the sold rows of a batch. Numbers must ascend; a finished one is skipped."""
@@ -38,8 +37,7 @@ class MergedListings:
         if finished:
             arrived = self._earlier_than_stored(materialize(arrived))
         verdicts = cleaning.judge(arrived, rules)
-        columns = ["listing_id", *HISTORY_ORDER, "failed_step", *MODELING_COLUMNS]
-        self._verdicts.write(verdicts.select(*columns), batch)
+        self._verdicts.write(verdicts.select(*VERDICT_COLUMNS), batch)
 
     def table(self, before: int | None = None) -> DataFrame:
         """The modeling table now, or as it stood before a batch."""
@@ -71,5 +69,7 @@ def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(F.col("old.raw_id") != F.col("new.raw_id"), "updated")
         .otherwise("unchanged")
     )
-    changes = both.select("listing_id", action.alias("action"), F.coalesce("new", "old").alias("row"))
+    changes = both.select(
+        "listing_id", action.alias("action"), F.coalesce("new", "old").alias("row")
+    )
     return changes.select("listing_id", "action", "row.*")

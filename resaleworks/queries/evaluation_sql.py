@@ -65,7 +65,7 @@ GROUP BY run_id, target
 FAMILY_ERRORS = f"""
 SELECT run_id, target, family, family_ord, count(*) AS n,
     round(avg(abs(predicted - actual)), 2) AS mae, median(actual) AS median_actual
-FROM (SELECT *, [word FOR word IN regexp_split_to_array(model, '{SPACE}') IF word <> ''][1] AS family
+FROM (SELECT *, [w FOR w IN regexp_split_to_array(model, '{SPACE}') IF w <> ''][1] AS family
       FROM ({_TEST}))
 JOIN (SELECT split_part(term, ' ', 1) AS family, min(term_ord) AS family_ord
       FROM vocab_terms WHERE field_name = 'model' GROUP BY ALL) USING (family)

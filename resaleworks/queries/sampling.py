@@ -80,7 +80,7 @@ def category_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable sale as learner input: standardized numerics, one-hot categories, log label."""
     rows, keys = examples(spark, folder), ["target"]
-    prepared = features.with_own_preprocessing(rows, keys, features.fit_preprocessing(rows, keys))
+    prepared = features.encode_each(rows, keys, features.fit_preprocessing(rows, keys))
     return prepared.select(
         "target", "row_id", dense_vector().alias("features"), F.log1p("label").alias("log_label")
     )

@@ -115,13 +115,15 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_serving_contract(spark: SparkSession, folder: str) -> DataFrame:
-    """Export ridge models of all sales as a serving document, check it, and return its positions."""
+    """Export ridge models of all sales as a serving document, check it, and read it back."""
     sales, output = table(spark, folder, "modeling_rows"), scratch_folder(spark, "export")
     train.train_one(sales, Candidate.of("ridge"), AS_OF.date()).save(spark, f"{output}/models")
     export(f"{output}/models", sales, f"{output}/serving", vocabulary(spark, folder))
     exported = Releases(read_release_files(spark, [f"{output}/serving"]))
     parity.require_no_drift(parity.replay(exported), "The new export")
-    per_target = exported.targets.select("target", "band_log_offsets.*", F.size("parity").alias("cases"))
+    per_target = exported.targets.select(
+        "target", "band_log_offsets.*", F.size("parity").alias("cases")
+    )
     return vector_positions(exported.table).drop("release_id").join(per_target, "target")
 
 

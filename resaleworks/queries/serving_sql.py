@@ -83,7 +83,7 @@ RELEASE_CONSTANTS = f"""
 WITH slots AS (
     SELECT release_id, target, entry,
         [[name, NULL] FOR name IN entry ->> '$.prep.numeric[*]'] || flatten([
-            [[name, value] FOR value IN json_extract(entry, '$.prep.categories.' || name) ->> '$[*]']
+            [[name, term] FOR term IN json_extract(entry, '$.prep.categories.' || name) ->> '$[*]']
             FOR name IN entry ->> '$.prep.categorical[*]'
         ]) AS slots
     FROM ({_SERVED})

@@ -34,7 +34,7 @@ def stream_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_late_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """Each listing's earliest copy, maintained while snapshots arrive as late as they really did."""
+    """Each listing's earliest copy, kept while snapshots arrive as late as they really did."""
     output = scratch_folder(spark, "stream")
     tracker = FirstCopyTracker(spark, output)
     raw = table(spark, folder, "raw_listings")

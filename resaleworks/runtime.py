@@ -26,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams remember ids for ever, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -107,6 +110,13 @@ def literal(value: Any, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, default=str)), schema, {"mode": "FAILFAST"})
 
 
+def lookup(values: Mapping[tuple, Any], keys: Sequence[str], schema: str) -> Column:
+    """Of a few nested constants, the one filed under the row's values of the key columns."""
+    by_name = {"/".join(map(str, key)): value for key, value in values.items()}
+    own_name = F.concat_ws("/", *[F.col(key).cast("string") for key in keys])
+    return literal(by_name, f"map<string, {schema}>")[own_name]
+
+
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A few records as a DataFrame that needs no Python worker to be read."""
     rows = literal({"rows": list(records)}, f"rows array<struct<{schema}>>")["rows"]
@@ -114,14 +124,23 @@ def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) ->
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, for costly expressions that later filters refer to.
+    """Like `withColumns`, for costly expressions; a generator of one row fences them off.
 
-    A filter on a plain projection is rewritten in terms of the projected expressions, which
-    would evaluate each pattern several times per row. It can't move below a generator.
+    Without it, a later filter is rewritten in terms of the expressions and evaluates them again,
+    and their generated code joins that of later steps in a method too long for the JIT compiler.
     """
-    values = F.struct(*[column.alias(name) for name, column in columns.items()])
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(values)))
+    pinned = f"inline(array(struct({', '.join(columns)})))"
+    return rows.withColumns(dict(columns)).selectExpr(*others, pinned)
+
+
+def long_form(
+    rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str
+) -> DataFrame:
+    """Like `unpivot`, which generates code per column and so is slow to compile and to run."""
+    stacked = rows.selectExpr(*keep, f"posexplode(array({', '.join(columns)})) AS (at, {value})")
+    names = ", ".join(map(repr, columns))
+    return stacked.selectExpr(*keep, f"array({names})[at] AS {name}", value)
 
 
 def concurrently(

@@ -43,6 +43,10 @@ MODELING = """
     price_cad double, shipping_cad double, sold_date date
 """
 
+# What cleaning made of a listing's first copy; `failed_step` is null if it passed.
+VERDICT_COLUMNS = ("listing_id", "snapshot_date", "raw_id", "failed_step", *MODELING_COLUMNS)
+VERDICTS = f"listing_id string, snapshot_date date, raw_id bigint, failed_step int, {MODELING}"
+
 TABLES = {
     "search_pages": """
         crawl_id bigint, crawl_mode string, snapshot_date date, search_query string,

@@ -44,7 +44,11 @@ class ModelSet:
             model, document = self.models.get(target), None
             if model:
                 regressor = model.save(spark, f"{folder}/{target}")
-                document = {"family": model.family, "prep": asdict(model.prep), "regressor": regressor}
+                document = {
+                    "family": model.family,
+                    "prep": asdict(model.prep),
+                    "regressor": regressor,
+                }
             documents.write_json(spark, f"{folder}/{target}/model.json", document)
 
         concurrently(spark, save_model, TARGETS)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resaleworks.functions.vectors import PREP
+from resaleworks.functions.vectors import REGRESSOR
 from resaleworks.schemas import CATEGORICALS, NUMERICS
 from resaleworks.sources import documents
 
@@ -32,8 +32,11 @@ METADATA = f"""
 SERVING = f"""
     trained_on date,
     targets map<string, struct<
-        prep {PREP},
-        regressor struct<intercept double, weights array<double>>,
+        prep struct<
+            numeric array<string>, categorical array<string>, impute_median array<double>,
+            scale_mean array<double>, scale_std array<double>, categories map<string, array<string>>
+        >,
+        regressor {REGRESSOR},
         band_log_offsets {OFFSETS},
         parity array<struct<input {CASE_INPUT}, expected double>>
     >>
@@ -51,7 +54,9 @@ def read_release_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame
         if documents.exists(spark, f"{folder}/{name}")
     ]
     if not texts:
-        raise FileNotFoundError(f"There is no {SERVING_FILE} or {METADATA_FILE} in {list(folders)}.")
+        raise FileNotFoundError(
+            f"There is no {SERVING_FILE} or {METADATA_FILE} in {list(folders)}."
+        )
     return (
         reduce(DataFrame.union, texts)
         .groupBy("release_id")

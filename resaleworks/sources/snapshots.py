@@ -21,7 +21,7 @@ FILE_ORDER = ("file_name", "file_id", "record_no")
 _QUOTED = r'"(?:[^"]++|"")*+"?'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 _CSV_FORMAT = {
     "header": True,
@@ -105,7 +105,9 @@ def write_snapshots(listings: DataFrame, folder: str) -> None:
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Read all that `write_snapshots` has put in `folder`."""
     schema = f"crawl_id bigint, {LISTING}, crawl_mode string, snapshot_date date"
-    return spark.read.schema(schema).options(**_CSV_FORMAT, multiLine=True).csv(f"{folder}/snapshots")
+    return spark.read.schema(schema).options(**_CSV_FORMAT, multiLine=True).csv(
+        f"{folder}/snapshots"
+    )
 
 
 def _fields(record: Column) -> Column:

@@ -40,7 +40,9 @@ class RequestScorer:
                shipping_range_cad array<double>, trained_on date""",
         )
         self._quarantine = BatchTable(
-            spark, f"{folder}/rejected_requests", f"{TABLES['price_requests']}, errors array<string>"
+            spark,
+            f"{folder}/rejected_requests",
+            f"{TABLES['price_requests']}, errors array<string>",
         )
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from resaleworks.operators import cleaning
 from resaleworks.operators.cleaning import REPEAT_STEP, CleaningRules
 from resaleworks.runtime import broadcast_if_small, materialize
-from resaleworks.schemas import MODELING, MODELING_COLUMNS
+from resaleworks.schemas import MODELING_COLUMNS, VERDICT_COLUMNS, VERDICTS
 from resaleworks.sources.batches import BatchTable
 from resaleworks.streaming.inbox import read_inbox, start_batches
 
@@ -26,11 +26,7 @@ class SnapshotCleaner:
         self._spark = spark
         self._folder = folder
         self._rules = rules
-        self._verdicts = BatchTable(
-            spark,
-            f"{folder}/first_copies",
-            f"listing_id string, snapshot_date date, failed_step int, {MODELING}",
-        )
+        self._verdicts = BatchTable(spark, f"{folder}/first_copies", VERDICTS)
         self._funnel = BatchTable(
             spark,
             f"{folder}/funnel",
@@ -55,10 +51,11 @@ class SnapshotCleaner:
         arrived = materialize(cleaning.first_copies(sold))
         # Narrowing the history to the batch's ids first spares it a shuffle.
         seen = self._verdicts.read(before=batch).select("listing_id")
-        repeats = seen.join(broadcast_if_small(arrived.select("listing_id")), "listing_id", "left_semi")
+        repeats = seen.join(
+            broadcast_if_small(arrived.select("listing_id")), "listing_id", "left_semi"
+        )
         judged = cleaning.judge(arrived.join(repeats, "listing_id", "left_anti"), self._rules)
-        columns = ["listing_id", "snapshot_date", "failed_step", *MODELING_COLUMNS]
-        self._verdicts.write(judged.select(*columns), batch)
+        self._verdicts.write(judged.select(*VERDICT_COLUMNS), batch)
 
         # Every raw row counts at step 0; from step 1 on, only the new listings do.
         raw = sold.selectExpr("snapshot_date", "1 AS copies", f"{REPEAT_STEP} AS failed_step")

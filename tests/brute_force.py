@@ -76,7 +76,9 @@ def _listing(card):
         return None
     found["price"] = "".join(prices[0].itertext())
     for text in map(_text, _styled(card, "span", "su-styled-text")):
-        open_fields = [name for name, fits in _LABEL_TESTS.items() if name not in found and fits(text)]
+        open_fields = [
+            name for name, fits in _LABEL_TESTS.items() if name not in found and fits(text)
+        ]
         found |= dict.fromkeys(open_fields[:1], text)
     found["location"] = found.get("location", "").removeprefix("from ")
     caption = _first_match(r"(?is)sold\s+(.+)", _styled(card, None, "s-card__caption")[:1])
@@ -129,7 +131,7 @@ def replay_crawls(responses, page_limit=25):
 
 def csv_records(content):
     """The 13 listing fields of each record of a snapshot file."""
-    text = io.StringIO((content or "").removeprefix("﻿"), newline="")
+    text = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
     header, *records = [record for record in csv.reader(text) if record] or [[]]
     for record in records:
         values = dict(reversed(list(zip(header, record + [""] * len(header)))))
@@ -144,7 +146,11 @@ def is_present(value):
 def usable(sales, target):
     """The sales that have a valid value of a target, with it as `label`."""
     column = TARGETS[target]
-    return [sale | {"label": sale[column]} for sale in sales if is_present(sale[column]) and sale[column] >= 0]
+    return [
+        sale | {"label": sale[column]}
+        for sale in sales
+        if is_present(sale[column]) and sale[column] >= 0
+    ]
 
 
 def filled_numerics(rows, training_rows):
@@ -178,7 +184,9 @@ def ridge_scores(training_rows, rows, alpha=1.0):
 
 def bin_distances(members, all_rows):
     """The distances between all rows of a bin, infinite from a row to itself."""
-    numbers = np.column_stack([filled_numerics(members, all_rows), [row["label"] for row in members]])
+    numbers = np.column_stack(
+        [filled_numerics(members, all_rows), [row["label"] for row in members]]
+    )
     squares = sum((column[:, None] - column) ** 2 for column in numbers.T)
     for name in CATEGORICALS:
         values = np.array([row[name] for row in members])

@@ -54,12 +54,16 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 def _sorted_tuples(rows):
     rows = records_of(rows) if isinstance(rows, DataFrame) else rows
     tuples = [tuple(row.values() if isinstance(row, dict) else row) for row in rows]
-    return sorted(tuples, key=lambda row: [f"{v:.6g}" if isinstance(v, float) else repr(v) for v in row])
+    return sorted(
+        tuples, key=lambda row: [f"{v:.6g}" if isinstance(v, float) else repr(v) for v in row]
+    )
 
 
 def _is_close(got, wanted, tolerance):
     if isinstance(got, list | tuple) and isinstance(wanted, list | tuple):
-        return len(got) == len(wanted) and all(_is_close(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(
+            _is_close(*pair, tolerance) for pair in zip(got, wanted)
+        )
     if isinstance(got, float) and isinstance(wanted, float | int):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)
     return got == wanted

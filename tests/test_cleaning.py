@@ -43,7 +43,7 @@ ODD_FILES = [
     None,
     "",
     "listing_id,title\n",
-    '﻿\r\n"title",page,note,listing_id,title\r\n\r\n"a ""b"", c",007,x,1,second\r\n',
+    '\ufeff\r\n"title",page,note,listing_id,title\r\n\r\n"a ""b"", c",007,x,1,second\r\n',
     'listing_id,title,page\n1,"two\r\nlines",1234567890\n2\n,,\n3, back\\slash ,-1,surplus\n""\n',
     'listing_id,title,price\n1,6.1" wide,"quoted"tail\n2,"never closed,5\n3,x\n',
 ]
@@ -85,7 +85,9 @@ def test_cleaned_files_are_the_cleaned_records(spark, data):
         for place, record in enumerate(sorted(records, key=lambda record: record[:3]))
     ]
     sql = f"SELECT file_id, record_no, listing_id, {', '.join(MODELING_COLUMNS)} FROM ({clean()})"
-    assert_same_rows(queries.clean_snapshot_files(spark, data), run_sql(data, sql, raw_listings=history)[1])
+    assert_same_rows(
+        queries.clean_snapshot_files(spark, data), run_sql(data, sql, raw_listings=history)[1]
+    )
 
 
 def test_cleaning_a_folder_of_files(spark, tmp_path):
@@ -118,7 +120,11 @@ def test_no_matching_file_is_a_clear_error(spark, tmp_path):
 
 def test_each_step_drops_its_own_kind_of_row(spark, tmp_path):
     spoiled = [raw_listing(10 + n, **change) for n, change in enumerate(SPOILERS)]
-    rows = [raw_listing(2, "good"), raw_listing(1, "good", day=2), raw_listing(3, crawl_mode="active")]
+    rows = [
+        raw_listing(2, "good"),
+        raw_listing(1, "good", day=2),
+        raw_listing(3, crawl_mode="active"),
+    ]
     raw = table_of(spark, "raw_listings", rows + spoiled)
     for _ in range(2):
         cleaned = clean_history(raw, str(tmp_path), RULES)
@@ -178,7 +184,9 @@ def test_merging_late_copies(spark, tmp_path):
 
 
 def test_profile_of_a_column_without_values(spark):
-    sales = [sale | {"product_stars": float("nan"), "sold_date": None} for sale in invented_sales(3)]
+    sales = [
+        sale | {"product_stars": float("nan"), "sold_date": None} for sale in invented_sales(3)
+    ]
     profile = profiles.profile_sales(table_of(spark, "modeling_rows", sales)).collect()
     empty = {row.column_name for row in profile if row[1:] == (0, *[None] * 8)}
     assert empty == {"product_stars", "sold_date"}

@@ -22,7 +22,10 @@ def test_the_jobs_chain_from_pages_to_answers(spark, small_data, tmp_path):
         main(command.split())
     answers = spark.read.parquet(f"{tmp_path}/scored/answers").collect()
     assert answers
-    assert all(row.price_range_cad[0] <= row.predicted_price_cad <= row.price_range_cad[1] for row in answers)
+    assert all(
+        row.price_range_cad[0] <= row.predicted_price_cad <= row.price_range_cad[1]
+        for row in answers
+    )
 
 
 def test_a_missing_input_ends_with_a_message(spark, tmp_path):

@@ -140,8 +140,18 @@ EXPECTED = {
     },
     recent_at_noon: {"2 Oct 2025": True, "1 Oct 2025": False, "1 Jan 2099": True, "soon": True},
     recent_at_midnight: {"1 Oct 2025": True, "30 Sep 2025": False},
-    fields.condition: {"For parts or not working": "Parts Only", " Used": " Used", "": "", None: None},
-    fields.location: {"\xa0japan　": "japan", "Åland ": "Åland", " \n": "Canada", None: "Canada"},
+    fields.condition: {
+        "For parts or not working": "Parts Only",
+        " Used": " Used",
+        "": "",
+        None: None,
+    },
+    fields.location: {
+        "\xa0japan\u3000": "japan",
+        "Åland ": "Åland",
+        " \n": "Canada",
+        None: "Canada",
+    },
     fields.number: {
         " 5. ": 5,
         "-.5": -0.5,

@@ -44,12 +44,16 @@ def assert_meets_the_bar(target, rows, usable):
 def out_of_fold_dollars(sales, alpha=1.0):
     folds = [list(fold) for fold in np.array_split(np.array(sales), 3)]
     others = [sum(folds[:at] + folds[at + 1 :], []) for at in range(3)]
-    return [np.expm1(brute_force.ridge_scores(rest, fold, alpha)) for rest, fold in zip(others, folds)]
+    return [
+        np.expm1(brute_force.ridge_scores(rest, fold, alpha)) for rest, fold in zip(others, folds)
+    ]
 
 
 def test_ridge_is_the_least_squares_solution(spark, data, usable):
     for target, rows in by_target(learning.fit_ridge(spark, data)):
-        training = [sale for sale, split in zip(usable[target], rows.split, strict=True) if split == "train"]
+        training = [
+            sale for sale, split in zip(usable[target], rows.split, strict=True) if split == "train"
+        ]
         expected = np.expm1(brute_force.ridge_scores(training, usable[target]))
         assert np.allclose(rows.predicted, expected, rtol=1e-9, atol=1e-9)
 
@@ -109,7 +113,9 @@ def best_split_prediction(vectors, labels, weights, depth):
             result[side] = best_split_prediction(vectors[side], labels[side], weights[side], levels)
         return result
 
-    return predicted(min(splits, key=lambda left: weights @ (predicted(left, 0) - labels) ** 2), depth - 1)
+    return predicted(
+        min(splits, key=lambda left: weights @ (predicted(left, 0) - labels) ** 2), depth - 1
+    )
 
 
 @pytest.mark.parametrize("depth", [1, 3, 30])
@@ -125,7 +131,11 @@ def test_grown_trees_make_the_best_split_at_every_node(depth):
 
 
 def test_a_forest_of_many_regions_groves_and_shifts(spark, monkeypatch):
-    for name, value in {"MIN_REGION_ROWS": 40, "GROVE_SIZE": 300, "PREDICTION_TASK_ROWS": 25}.items():
+    for name, value in {
+        "MIN_REGION_ROWS": 40,
+        "GROVE_SIZE": 300,
+        "PREDICTION_TASK_ROWS": 25,
+    }.items():
         monkeypatch.setattr(forest, name, value)
     sales = invented_sales(1200)
     holdout = selection.Holdout.of(table_of(spark, "modeling_rows", sales))
@@ -137,7 +147,9 @@ def test_a_forest_of_many_regions_groves_and_shifts(spark, monkeypatch):
 
 def test_adding_up_task_results_in_stages_trains_the_same_network(spark, monkeypatch):
     monkeypatch.setattr(TrainingSets, "tasks", lambda self, key: 5)
-    prices = labelled(table_of(spark, "modeling_rows", invented_sales(200))).where("target = 'price'")
+    prices = labelled(
+        table_of(spark, "modeling_rows", invented_sales(200))
+    ).where("target = 'price'")
     sets, candidates = TrainingSets.of(prices), {"price": [Candidate.of("neural_net", 2)]}
     (at_once,) = fitting.fit_candidates(sets, candidates)
     monkeypatch.setattr(network, "MAX_RESULTS", 2)
@@ -154,19 +166,29 @@ def test_a_loaded_model_predicts_what_the_fitted_one_did(spark, tmp_path, learne
     ModelSet({"price": fit.model}, {}).save(spark, str(tmp_path))
     odd = [
         sales[0] | {"row_id": -1, "location": "Atlantis", "product_stars": None},
-        sales[0] | {"row_id": -2, "location": None, "product_stars": fit.model.prep.impute_median[3]},
+        sales[0] | {
+            "row_id": -2,
+            "location": None,
+            "product_stars": fit.model.prep.impute_median[3],
+        },
     ]
     rows = table_of(spark, "modeling_rows", sales[20:] + odd)
-    scores = ModelSet.load(spark, str(tmp_path)).score(rows, "price").select("row_id", "score").collect()
+    scores = ModelSet.load(
+        spark, str(tmp_path)
+    ).score(rows, "price").select("row_id", "score").collect()
     assert_same_rows(fit.model.transform(rows).select("row_id", "score"), scores, tolerance=1e-14)
     assert dict(scores)[-1] == pytest.approx(dict(scores)[-2], rel=1e-14)
 
 
 def test_fitted_preprocessing_gives_zeros_for_an_unseen_category(spark):
     sales = invented_sales(40)
-    prep = TrainingSets.of(labelled(table_of(spark, "modeling_rows", sales))).preprocessing["price",]
+    prep = TrainingSets.of(
+        labelled(table_of(spark, "modeling_rows", sales))
+    ).preprocessing["price",]
     new_rows = table_of(spark, "modeling_rows", [sales[0], sales[0] | {"location": "Atlantis"}])
-    seen, unseen = (np.array(row[0]) for row in prep.attach(new_rows).select(dense_vector()).collect())
+    seen, unseen = (
+        np.array(row[0]) for row in prep.encode(new_rows).select(dense_vector()).collect()
+    )
     assert len(seen) == len(unseen) == prep.width
     assert (seen[7:].sum(), unseen[7:].sum(), np.abs(seen - unseen).sum()) == (4, 3, 1)
 
@@ -187,7 +209,9 @@ def test_a_target_with_fewer_rows_than_folds_is_left_out(spark):
     sales[1]["shipping_cad"] = None
     folded = with_folds(labelled(table_of(spark, "modeling_rows", sales)))
     candidates = fitting.for_all_targets(Candidate.of("ridge"))
-    assert [row.target for row in fitting.out_of_fold(folded, candidates).collect()] == ["price"] * 3
+    assert [
+        row.target for row in fitting.out_of_fold(folded, candidates).collect()
+    ] == ["price"] * 3
     assert list(selection.search(folded, candidates)) == ["price"]
 
 

@@ -30,7 +30,8 @@ def test_quantiles_are_exact_for_groups_of_any_size_and_shape(spark, values_per_
     }
     values = pd.concat(pd.DataFrame({"name": name, "value": each}) for name, each in groups.items())
     rows = spark.createDataFrame(values).union(spark.sql("SELECT 'hot', NULL FROM range(9000)"))
-    found = exact_quantiles(rows, ["name"], "value", FRACTIONS, values_per_task=values_per_task)
+    wanted = {name: ("value", fraction) for name, fraction in FRACTIONS.items()}
+    found = exact_quantiles(rows, ["name"], wanted, values_per_task=values_per_task)
     found = {name: quantiles for name, *quantiles in found.collect()}
     for name, each in groups.items():
         assert found[name] == pytest.approx(np.quantile(each, list(FRACTIONS.values())), rel=1e-13)

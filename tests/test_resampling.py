@@ -32,7 +32,9 @@ class Binned:
                 self.extra[target, bin_.number] = bin_.extra_rows
                 for row in (row for row, source in zip(rows, sources) if source in bin_.sources):
                     self.members[target, bin_.number].append(row)
-                    gaps = {name: None for name in NUMERICS if not brute_force.is_present(row[name])}
+                    gaps = {
+                        name: None for name in NUMERICS if not brute_force.is_present(row[name])
+                    }
                     self.by_id[target, row["row_id"]] = row | gaps | {"bin": bin_.number}
 
     def source(self, row, column="row_id"):
@@ -40,7 +42,9 @@ class Binned:
 
     def added_by_bin(self, resampled):
         """Check that each example is there once, and return the added rows of each bin."""
-        assert sorted((r["target"], r["row_id"]) for r in resampled if not r["added"]) == sorted(self.by_id)
+        assert sorted(
+            (r["target"], r["row_id"]) for r in resampled if not r["added"]
+        ) == sorted(self.by_id)
         assert all(row["bin"] == self.source(row)["bin"] for row in resampled)
         added = {key: [] for key in self.extra}
         for row in filter(lambda row: row["added"], resampled):
@@ -77,17 +81,25 @@ def test_split_is_exact_and_blind_to_model_and_id_order(spark, data, binned):
     split = records_of(sampling.split_train_test(spark, data))
     assert sorted((row["target"], row["row_id"]) for row in split) == sorted(binned.by_id)
     for target in TARGETS:
-        rows = sorted((row for row in split if row["target"] == target), key=lambda row: row["row_id"])
+        rows = sorted(
+            (row for row in split if row["target"] == target), key=lambda row: row["row_id"]
+        )
         is_test = np.array([row["split"] == "test" for row in rows])
         models = np.array([binned.source(row)["model"] for row in rows])
         assert is_test.sum() == math.ceil(len(rows) / 5)
-        for part in np.array_split(is_test, 10) + [is_test[models == model] for model in set(models)]:
+        for part in np.array_split(is_test, 10) + [
+            is_test[models == model] for model in set(models)
+        ]:
             assert abs(part.mean() - 0.2) <= 2 / math.sqrt(len(part))
 
 
-@pytest.mark.parametrize(("count", "tested", "folds"), [(0, 0, []), (1, 1, [0]), (5, 1, [0, 0, 1, 1, 2])])
+@pytest.mark.parametrize(
+    ("count", "tested", "folds"), [(0, 0, []), (1, 1, [0]), (5, 1, [0, 0, 1, 1, 2])]
+)
 def test_split_and_folds_of_very_few_rows(spark, count, tested, folds):
-    prices = labelled(table_of(spark, "modeling_rows", invented_sales(count))).where("target = 'price'")
+    prices = labelled(
+        table_of(spark, "modeling_rows", invented_sales(count))
+    ).where("target = 'price'")
     rows = with_folds(with_split(prices)).orderBy("row_id").collect()
     assert sum(row.split == "test" for row in rows) == tested
     assert [row.fold for row in rows] == folds
@@ -112,15 +124,21 @@ def test_small_bins_merge_into_the_nearest(counts, expected):
 def test_balance_plan_matches_the_binned_rows(spark, data, binned):
     plan = sampling.balance_plan(spark, data).collect()
     assert sum(row.source_rows for row in plan) == len(binned.by_id)
-    assert {(row.target, row.bin): (row.bin_rows, row.wanted_rows - row.bin_rows) for row in plan} == {
+    assert {
+        (row.target, row.bin): (row.bin_rows, row.wanted_rows - row.bin_rows) for row in plan
+    } == {
         key: (len(rows), binned.extra[key]) for key, rows in binned.members.items()
     }
 
 
-@pytest.mark.parametrize(("query", "slack"), [(sampling.oversample_random, 0), (sampling.approx_oversample, 5)])
+@pytest.mark.parametrize(
+    ("query", "slack"), [(sampling.oversample_random, 0), (sampling.approx_oversample, 5)]
+)
 def test_copies_fill_the_bins_from_many_sources(spark, data, binned, query, slack):
     rows = records_of(query(spark, data))
-    assert all(row[name] == binned.source(row)[name] for row in rows for name in (*FEATURES, "label"))
+    assert all(
+        row[name] == binned.source(row)[name] for row in rows for name in (*FEATURES, "label")
+    )
     for key, added in binned.added_by_bin(rows).items():
         assert abs(len(added) - binned.extra[key]) <= slack * math.sqrt(binned.extra[key])
         assert len(added) < 100 or len({row["row_id"] for row in added}) >= len(added) / 3
@@ -133,14 +151,24 @@ def test_jitter_has_the_stated_noise_on_added_rows_only(spark, data, binned):
         source = binned.source(row)
         unchanged = CATEGORICALS if row["added"] else (*FEATURES, "label")
         assert all(row[name] == source[name] for name in unchanged)
-        assert all(row[name] is None if source[name] is None else row[name] >= 0 for name in MEASURES)
+        assert all(
+            row[name] is None if source[name] is None else row[name] >= 0 for name in MEASURES
+        )
     for target in TARGETS:
-        added = [(row, binned.source(row)) for row in rows if row["added"] and row["target"] == target]
+        added = [
+            (row, binned.source(row)) for row in rows if row["added"] and row["target"] == target
+        ]
         for name in MEASURES:
             values = filter(brute_force.is_present, (row[name] for row in binned.usable[target]))
             scale = 0.05 * np.std(list(values), ddof=1)
-            noise = [(row[name] - old[name]) / scale for row, old in added if (old[name] or 0) >= 4 * scale]
-            assert (np.mean(noise), np.std(noise)) == pytest.approx((0, 1), abs=5 / math.sqrt(len(noise)))
+            noise = [
+                (row[name] - old[name]) / scale
+                for row, old in added
+                if (old[name] or 0) >= 4 * scale
+            ]
+            assert (np.mean(noise), np.std(noise)) == pytest.approx(
+                (0, 1), abs=5 / math.sqrt(len(noise))
+            )
 
 
 def test_neighbours_are_the_nearest(spark, data, binned):
@@ -151,7 +179,9 @@ def test_quick_neighbours_are_nearly_the_nearest(spark, data, binned):
     assert min(binned.hit_rates(sampling.approx_same_bin_neighbours(spark, data))) >= 0.9
 
 
-@pytest.mark.parametrize(("thoroughness", "hit_rate"), [(1.0, 1), (sampling.QUICK_SEARCH_THOROUGHNESS, 0.9)])
+@pytest.mark.parametrize(
+    ("thoroughness", "hit_rate"), [(1.0, 1), (sampling.QUICK_SEARCH_THOROUGHNESS, 0.9)]
+)
 def test_neighbours_across_many_cells_and_among_crowds_of_copies(spark, thoroughness, hit_rate):
     no_gaps = {"product_stars": 4.0, "battery_health_pct": 90.0}
     sales = [sale | no_gaps for sale in invented_sales(2500)]
@@ -191,7 +221,9 @@ def test_synthetic_rows_lie_between_a_source_and_one_of_its_neighbours(spark, da
 
 def test_results_do_not_depend_on_row_order_or_partitions(spark):
     def resampled(sales, partitions):
-        split = with_split(labelled(table_of(spark, "modeling_rows", sales).repartition(partitions)))
+        split = with_split(
+            labelled(table_of(spark, "modeling_rows", sales).repartition(partitions))
+        )
         return Resampler(split.where("split = 'train'"), bucket_rows=16).stacked(SAMPLINGS)
 
     sales = invented_sales(400)

@@ -40,7 +40,12 @@ def body(more=""):
 
 def request_table(spark, bodies, release_ids=None):
     records = [
-        {"request_id": n, "received_at": datetime(2026, 5, 1, tzinfo=UTC), "release_id": release, "body": text}
+        {
+            "request_id": n,
+            "received_at": datetime(2026, 5, 1, tzinfo=UTC),
+            "release_id": release,
+            "body": text,
+        }
         for n, (text, release) in enumerate(zip(bodies, release_ids or [None] * len(bodies)))
     ]
     return table_of(spark, "price_requests", records)
@@ -85,8 +90,14 @@ ERRORS = {
     body('"storage_gb": [128]'): ["storage_gb"],
     body('"location": {}, "sealed": 1'): ["location", "sealed"],
     body('"seller_feedback_pct": 100, "product_stars": 0, "battery_health_pct": 50.0'): [],
-    body('"product_stars": 5.01, "battery_health_pct": 49.9'): ["battery_health_pct", "product_stars"],
-    body('"seller_feedback_pct": 1e400, "product_stars": true'): ["product_stars", "seller_feedback_pct"],
+    body('"product_stars": 5.01, "battery_health_pct": 49.9'): [
+        "battery_health_pct",
+        "product_stars",
+    ],
+    body('"seller_feedback_pct": 1e400, "product_stars": true'): [
+        "product_stars",
+        "seller_feedback_pct",
+    ],
     body('"seller_feedback_count": 9223372036854775807, "product_ratings_count": 1.2e1'): [],
     body('"seller_feedback_count": 9223372036854775808'): ["seller_feedback_count"],
     body('"seller_feedback_count": 9.223372036854775808e18'): ["seller_feedback_count"],
@@ -124,7 +135,9 @@ def test_answers_by_own_release(spark, tmp_path):
     )
     bodies = [body(), body(), body('"sealed": true'), body(), body(), "{"]
     requests = request_table(spark, bodies, [1, 2, 1, 3, None, 1])
-    answers = score.score_by_own_release(requests.union(requests), releases, str(tmp_path), DEFAULT_VOCABULARY)
+    answers = score.score_by_own_release(
+        requests.union(requests), releases, str(tmp_path), DEFAULT_VOCABULARY
+    )
     assert sorted(answers.collect()) == [
         (0, "scored", 100, [0, 201], None, None, date(2026, 1, 1)),
         (1, "scored", 0, None, None, None, date(2026, 1, 2)),
@@ -149,8 +162,12 @@ def test_the_gate_passes_over_newer_releases_that_drift_or_lack_a_document(spark
     gated = score.score_by_current_release(*arguments)
     assert gated.answers.select("release_id", "predicted_price_cad").collect() == [(6, 100.4)]
     passed_over = json.loads((tmp_path / "gate.json").read_text())["passed_over"]
-    assert [(row["release_id"], row["verdict"]) for row in passed_over] == [(1, "missing"), (2, "refused")]
-    with pytest.raises(parity.ParityError, match=r"target price, case 1 got (99\.9|100\.0).* expected 99"):
+    assert [
+        (row["release_id"], row["verdict"]) for row in passed_over
+    ] == [(1, "missing"), (2, "refused")]
+    with pytest.raises(
+        parity.ParityError, match=r"target price, case 1 got (99\.9|100\.0).* expected 99"
+    ):
         score.score_by_current_release(*arguments, pinned_release=2)
 
 
@@ -161,9 +178,15 @@ def test_without_a_usable_release_nothing_is_scored(spark, tmp_path):
     with pytest.raises(ValueError, match="No release has a model"):
         score.score_by_own_release(*arguments)
     sales = table_of(spark, "modeling_rows", invented_sales(1))
-    appraisal = scoring.appraise(sales.withColumnRenamed("row_id", "listing_id"), releases, None).first()
-    assert (appraisal.release_id, appraisal.predicted_price, appraisal.verdict) == (None, None, None)
-    assert scoring.backtest(sales, releases).isEmpty() and parity.record_newest(sales, releases).isEmpty()
+    appraisal = scoring.appraise(
+        sales.withColumnRenamed("row_id", "listing_id"), releases, None
+    ).first()
+    assert (
+        appraisal.release_id, appraisal.predicted_price, appraisal.verdict
+    ) == (None, None, None)
+    assert scoring.backtest(
+        sales, releases
+    ).isEmpty() and parity.record_newest(sales, releases).isEmpty()
 
 
 def test_recorded_cases_are_sales_scored_by_the_newest_release(spark, data):
@@ -173,12 +196,18 @@ def test_recorded_cases_are_sales_scored_by_the_newest_release(spark, data):
     cases = records_of(serving.parity_sample(spark, data))
     assert len(cases) == 25 * len(entries)
     redrawn = parity.draw_cases(inputs.table(spark, data, "modeling_rows").repartition(5)).collect()
-    assert {(case["case_no"], case["row_id"]) for case in cases} == {(r.case_no, r.row_id) for r in redrawn}
+    assert {(case["case_no"], case["row_id"]) for case in cases} == {
+        (r.case_no, r.row_id) for r in redrawn
+    }
     for case in cases:
         prep, model = entries[case["target"]]["prep"], entries[case["target"]]["regressor"]
         numbers = np.array([case[name] for name in prep["numeric"]], float)
         filled = np.where(np.isnan(numbers), prep["impute_median"], numbers)
-        one_hot = [case[name] == value for name in prep["categorical"] for value in prep["categories"][name]]
+        one_hot = [
+            case[name] == value
+            for name in prep["categorical"]
+            for value in prep["categories"][name]
+        ]
         vector = np.append((filled - prep["scale_mean"]) / prep["scale_std"], one_hot)
         dollars = max(math.expm1(model["intercept"] + vector @ model["weights"]), 0)
         assert (case["release_id"], case["expected"]) == (newest["release_id"], round(dollars, 4))
@@ -190,24 +219,34 @@ def test_exported_weights_reproduce_the_ridge_models(spark, data):
     vectors = sorted(run_sql(data, sampling_sql.FEATURE_VECTORS)[1])
     sales = sorted(stored_rows(data, "modeling_rows"), key=lambda sale: sale["row_id"])
     for target in TARGETS:
-        rows, usable = positions[positions.target == target].sort_values("position"), brute_force.usable(sales, target)
+        rows, usable = positions[
+            positions.target == target
+        ].sort_values("position"), brute_force.usable(sales, target)
         matrix = np.array([vector[2] for vector in vectors if vector[0] == target])
-        assert np.allclose(matrix @ rows.weight + rows.intercept.iloc[0], brute_force.ridge_scores(usable, usable))
+        assert np.allclose(
+            matrix @ rows.weight + rows.intercept.iloc[0], brute_force.ridge_scores(usable, usable)
+        )
         offsets = residuals.residual[residuals.target == target].quantile([0.1, 0.9]).round(4)
         assert np.allclose(rows[["p10", "p90", "cases"]], [*offsets, 25])
 
 
 def test_saved_boosted_models_answer_every_valid_request(spark, data):
-    answers = serving.score_with_saved_model(spark, data).toArrow().to_pandas().sort_values("request_id")
+    answers = serving.score_with_saved_model(spark, data).toArrow().to_pandas().sort_values(
+        "request_id"
+    )
     requests = valid_requests(data)
     assert list(answers.request_id) == [request["request_id"] for request in requests]
     assert answers.notna().all(axis=None) and (answers.predicted_shipping_cad >= 0).all()
-    ridge = brute_force.ridge_scores(brute_force.usable(stored_rows(data, "modeling_rows"), "price"), requests)
+    ridge = brute_force.ridge_scores(
+        brute_force.usable(stored_rows(data, "modeling_rows"), "price"), requests
+    )
     assert np.corrcoef(ridge, np.log1p(answers.predicted_price_cad))[0, 1] >= 0.8
 
 
 def test_an_exported_release_answers_like_its_models(spark, tmp_path):
-    sales = table_of(spark, "modeling_rows", [s | {"shipping_cad": None} for s in invented_sales(60)])
+    sales = table_of(
+        spark, "modeling_rows", [s | {"shipping_cad": None} for s in invented_sales(60)]
+    )
     models = train_one(sales, Candidate.of("ridge"), date(2026, 10, 1), with_bands=False)
     with pytest.raises(FileNotFoundError, match="no saved model"):
         ModelSet.load(spark, f"{tmp_path}/models")
@@ -246,8 +285,12 @@ def test_pages_to_prices_is_ridge_on_the_cleaned_pages(spark, data):
 
 
 def test_all_stages_resume_after_a_stop(spark, small_data, tmp_path):
-    pages, requests = (inputs.table(spark, small_data, name) for name in ("search_pages", "price_requests"))
-    failing = PagesToPrices(pages, requests.where("boolean(raise_error('made-up stop'))"), str(tmp_path), RULES)
+    pages, requests = (
+        inputs.table(spark, small_data, name) for name in ("search_pages", "price_requests")
+    )
+    failing = PagesToPrices(
+        pages, requests.where("boolean(raise_error('made-up stop'))"), str(tmp_path), RULES
+    )
     with pytest.raises(RuntimeError, match="needs stage clean"):
         failing.run_stage("train")
     with pytest.raises(Exception, match="made-up stop"):

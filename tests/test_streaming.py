@@ -50,7 +50,9 @@ def test_snapshot_cleaner(spark, small_data, tmp_path, deliver):
     deliveries = [raw.where(f"snapshot_date {period}") for period in periods]
     cleaner = deliver(SnapshotCleaner(spark, str(tmp_path), RULES), deliveries)
     assert_same_rows(cleaner.table(), run_sql(small_data, cleaning_sql.CLEAN_LISTINGS)[1])
-    assert_same_rows(cleaner.funnel().drop("batch"), run_sql(small_data, cleaning_sql.FUNNEL_BY_DATE)[1])
+    assert_same_rows(
+        cleaner.funnel().drop("batch"), run_sql(small_data, cleaning_sql.FUNNEL_BY_DATE)[1]
+    )
     assert {row.batch for row in cleaner.funnel().collect()} == {0, 1, 2}
 
 
@@ -63,7 +65,9 @@ def test_first_copy_tracker(spark, small_data, tmp_path, deliver):
 
 def test_request_scorer(spark, small_data, tmp_path, deliver, overlapping_requests):
     releases = inputs.releases(spark, small_data)
-    scorer = deliver(RequestScorer(spark, str(tmp_path), releases, DEFAULT_VOCABULARY), overlapping_requests)
+    scorer = deliver(
+        RequestScorer(spark, str(tmp_path), releases, DEFAULT_VOCABULARY), overlapping_requests
+    )
     assert_same_rows(scorer.answers(), run_sql(small_data, serving_sql.ANSWERS_BY_OWN_RELEASE)[1])
     _, errors = run_sql(small_data, serving_sql.REQUEST_ERRORS)
     expected = [(request, names) for request, accepted, names in errors if not accepted]
@@ -71,5 +75,7 @@ def test_request_scorer(spark, small_data, tmp_path, deliver, overlapping_reques
 
 
 def test_outcome_counter(spark, small_data, tmp_path, deliver, overlapping_requests):
-    counter = deliver(OutcomeCounter(spark, str(tmp_path), DEFAULT_VOCABULARY), overlapping_requests)
+    counter = deliver(
+        OutcomeCounter(spark, str(tmp_path), DEFAULT_VOCABULARY), overlapping_requests
+    )
     assert_same_rows(counter.counts(), run_sql(small_data, serving_sql.REQUEST_OUTCOMES)[1])

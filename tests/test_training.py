@@ -35,7 +35,9 @@ def test_sweep_compares_every_learner_under_every_sampling(spark, data):
     for target, rows in per_target(learning.model_sweep(spark, data)):
         rows = rows.sort_values("fit_no")
         assert list(rows.fit_no) == list(range(1, 29))
-        assert list(zip(rows.sampling, rows.learner)) == [(s, n) for s in SAMPLINGS for n in LEARNERS]
+        assert list(zip(rows.sampling, rows.learner)) == [
+            (s, n) for s in SAMPLINGS for n in LEARNERS
+        ]
         plain, oversampled = sorted(set(rows.train_rows))
         assert list(rows.train_rows) == [plain] * 7 + [oversampled] * 21
         assert (rows.n_test == np.ceil((plain + rows.n_test) / 5)).all()
@@ -48,7 +50,9 @@ def test_tuning_keeps_the_better_version(spark, data):
         assert list(rows.draw_no) == [1, 2, 3, 4, 5]
         assert not rows.duplicated(["learning_rate", "rounds", "max_leaves"]).any()
         assert list(rows.index[rows.is_best]) == [rows.cv_rmse.idxmin()]
-        assert (rows.kept == np.where(rows.tuned_rmse <= rows.default_rmse, "tuned", "default")).all()
+        assert (
+            rows.kept == np.where(rows.tuned_rmse <= rows.default_rmse, "tuned", "default")
+        ).all()
 
 
 def test_calibrated_bands_cover_four_fifths_of_held_out_sales(spark, data):
@@ -71,7 +75,9 @@ def test_quick_training_finds_good_calibrated_models(spark, data):
 
 
 def test_training_writes_outputs_that_agree_and_replace_older_ones(spark, tmp_path):
-    sales = table_of(spark, "modeling_rows", [s | {"shipping_cad": None} for s in invented_sales(200)])
+    sales = table_of(
+        spark, "modeling_rows", [s | {"shipping_cad": None} for s in invented_sales(200)]
+    )
     models, reports = tmp_path / "models", tmp_path / "reports"
     (models / "shipping").mkdir(parents=True)
     (models / "shipping/model.json").write_text('{"family": "of an earlier run"}')
@@ -94,7 +100,9 @@ def test_training_writes_outputs_that_agree_and_replace_older_ones(spark, tmp_pa
 
 def test_reports_state_the_logged_results(spark, data):
     reports = dict(evaluation.comparison_report(spark, data).collect())
-    for run, _, learner, sampling, _, _, rmse, mae, _ in run_sql(data, evaluation_sql.CANDIDATE_ERRORS)[1]:
+    for run, _, learner, sampling, _, _, rmse, mae, _ in run_sql(
+        data, evaluation_sql.CANDIDATE_ERRORS
+    )[1]:
         assert f"| {learner} | {sampling} | {rmse:.3f} | {mae:.3f} |" in reports[run]
     for run, _, family, _, n, mae, _ in run_sql(data, evaluation_sql.FAMILY_ERRORS)[1]:
         assert f"| {family} | {n} | {mae:.2f} |" in reports[run]
