@@ -90,9 +90,15 @@ def _sweep(spark: SparkSession, given: Arguments) -> None:
 
 def _train(spark: SparkSession, given: Arguments) -> None:
     """Compare, tune and calibrate models, and save them with their reports."""
-    sales, vocabulary = read_modeling_table(spark, given.sales), _vocabulary(spark, given)
     train(
-        sales, given.out, given.reports, vocabulary, given.trained_on, _effort(given), given.sales
+        read_modeling_table(spark, given.sales),
+        given.out,
+        given.reports,
+        _vocabulary(spark, given),
+        given.trained_on,
+        _effort(given),
+        data_file=given.sales,
+        separate_validation=given.separate_validation,
     )
 
 
@@ -220,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("train", _train, "--sales", "--reports")
     job.add_argument("--trained-on", type=date.fromisoformat, required=True, metavar="DATE")
+    job.add_argument("--separate-validation", action="store_true", help="test rows choose nothing")
     effort(job)
 
     command("export", _export, "--models", "--sales")

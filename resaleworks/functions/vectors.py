@@ -21,13 +21,17 @@ ENCODER = "struct<{}, {}, listed array<int>, category_count int>".format(
 REGRESSOR = "struct<intercept double, weights array<double>>"
 
 
+def filled(name: str, median: str) -> str:
+    """SQL for a numeric as a double, with the median in place of a null or non-finite value."""
+    return f"if(abs(double({name})) < double('inf'), {name}, {median})"
+
+
 def sparse_vector(encoder: str = "encoder") -> Column:
     """A struct of each numeric's standardized value and each category's position, -1 if unseen."""
     fields = []
     for at, name in enumerate(NUMERICS):
         median, mean, deviation = (f"get({encoder}.{constant}, {at})" for constant in SCALING)
-        filled = f"if(abs(double({name})) < double('inf'), {name}, {median})"
-        fields.append(f"({filled} - {mean}) / {deviation} AS {name}")
+        fields.append(f"({filled(name, median)} - {mean}) / {deviation} AS {name}")
     fields += [f"coalesce({encoder}.{name}[{name}], -1) AS {name}" for name in CATEGORICALS]
     return F.expr(f"struct({', '.join(fields)})")
 

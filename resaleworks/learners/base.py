@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from resaleworks.operators.features import Preprocessing, fit_preprocessing
 
-# Learners that pass over their rows many times use tasks of about this many rows or, once all
-# cores are busy, more.
-MIN_TASK_ROWS = 12_000
+# The most rows of a training set that one task works through in a pass.
 MAX_TASK_ROWS = 1_000_000
 
 
@@ -52,11 +50,11 @@ class TrainingSets:
         """The rows of one set."""
         return matching(self.rows, dict(zip(self.keys, key)))
 
-    def tasks(self, key: tuple) -> int:
-        """How many tasks should share each pass over a set."""
+    def tasks(self, key: tuple, worth_a_task: int) -> int:
+        """How many tasks should share each pass over a set, given how many rows make one pay."""
         rows = self.preprocessing[key].rows
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(2, min(cores, math.ceil(rows / MIN_TASK_ROWS)), math.ceil(rows / MAX_TASK_ROWS))
+        return max(2, min(cores, math.ceil(rows / worth_a_task)), math.ceil(rows / MAX_TASK_ROWS))
 
 
 def matching(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:

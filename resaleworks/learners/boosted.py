@@ -16,7 +16,9 @@ from resaleworks.operators.features import Preprocessing
 from resaleworks.runtime import concurrently, materialize
 from resaleworks.schemas import FEATURES
 
-HISTOGRAM_BINS = 128
+HISTOGRAM_BINS = 64
+# Every tree level is a job, and a task on fewer rows spends most of its time shipping histograms.
+MIN_TASK_ROWS = 150_000
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ def prepare(sets: TrainingSets) -> dict[tuple, DataFrame]:
     def vectors(key: tuple) -> DataFrame:
         rows = _with_vector(sets.only(key), sets.preprocessing[key])
         labelled = rows.select("vector", F.log1p("label").alias("label"))
-        return materialize(labelled.repartition(sets.tasks(key)))
+        return materialize(labelled.repartition(sets.tasks(key, MIN_TASK_ROWS)))
 
     keys = list(sets.preprocessing)
     return dict(zip(keys, concurrently(sets.rows.sparkSession, vectors, keys)))

@@ -30,6 +30,7 @@ VALIDATION_SHARE = 0.1
 PATIENCE = 25
 MIN_PROGRESS = 1e-5
 WEIGHT_DECAY = 1e-4
+MIN_TASK_ROWS = 12_000
 # The most task results that one place adds up; more are first added up by further tasks.
 MAX_RESULTS = 64
 # Weights are averaged once a task has taken this many steps, or run this many epochs.
@@ -85,7 +86,8 @@ def prepare(sets: TrainingSets) -> dict[tuple, Shards]:
     """Shuffle each set once. Resampled rows validate or train together with their source."""
 
     def deal(key: tuple) -> Shards:
-        prep, rows, tasks = sets.preprocessing[key], sets.only(key), sets.tasks(key)
+        prep, rows = sets.preprocessing[key], sets.only(key)
+        tasks = sets.tasks(key, MIN_TASK_ROWS)
         scale = rows.agg(F.stddev_pop(F.log1p("label"))).first()[0] or 1.0
         encoded = prep.encode(rows).select(
             "vector.*",

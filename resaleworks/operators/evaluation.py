@@ -113,6 +113,11 @@ def with_bands(
     )
 
 
+def coverage() -> Column:
+    """Aggregates the rows of `with_bands` into the share whose band, ends included, holds."""
+    return F.expr("avg(int(actual >= band_low AND actual <= band_high)) AS coverage")
+
+
 def band_coverage(banded: DataFrame, by: Sequence[str] = RUN_KEY) -> DataFrame:
     """How many actual values lie below, inside and above the bands of `with_bands`."""
     return banded.groupBy(*by).agg(
@@ -120,7 +125,7 @@ def band_coverage(banded: DataFrame, by: Sequence[str] = RUN_KEY) -> DataFrame:
         F.expr("sum(int(actual < band_low)) AS below"),
         F.expr("sum(int(actual >= band_low AND actual <= band_high)) AS inside"),
         F.expr("sum(int(actual > band_high)) AS above"),
-        F.expr("avg(int(actual >= band_low AND actual <= band_high)) AS coverage"),
+        coverage(),
         F.expr("avg(band_high - band_low) AS mean_width"),
     )
 

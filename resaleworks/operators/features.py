@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resaleworks.functions.numbers import settled
-from resaleworks.functions.vectors import ENCODER, SCALING, sparse_vector
+from resaleworks.functions.vectors import ENCODER, SCALING, filled, sparse_vector
 from resaleworks.operators.quantiles import exact_quantiles
 from resaleworks.operators.splits import double_numerics
 from resaleworks.runtime import (
@@ -84,7 +84,7 @@ class Preprocessing:
         A category that training never saw gets the overall mean.
         """
         numerics = [
-            F.expr(f"coalesce(nanvl(double({name}), NULL), double('{median!r}'))")
+            F.expr(filled(name, f"{median!r}D"))
             for name, median in zip(NUMERICS, self.impute_median)
         ]
         codes = [
@@ -106,12 +106,9 @@ def numeric_constants(examples: DataFrame, keys: Sequence[str] = ("target",)) ->
         stddev_samp({0}) AS sample_deviation, min({0}) < max({0}) AS varies
     """
     medians = {f"{name}_median": (name, 0.5) for name in NUMERICS}
+    others = F.expr("count(*) AS rows"), _per_numeric(statistics)
     present = (
-        exact_quantiles(
-            double_numerics(examples), keys, medians, F.expr(
-                "count(*) AS rows"
-            ), _per_numeric(statistics)
-        )
+        exact_quantiles(double_numerics(examples), keys, medians, *others)
         .selectExpr("*", "posexplode(per_numeric) AS (at, own)")
         .selectExpr(*keys, "rows", "own.*", f"array({', '.join(medians)})[at] AS median")
     )

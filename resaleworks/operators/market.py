@@ -1,8 +1,9 @@
 """What the collected listings say about the market, and about how well they were collected."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from resaleworks.functions.fields import SHIPPING_CAP, shipping_quote
 from resaleworks.functions.text import ascii_lower
 from resaleworks.functions.titles import model_family
 from resaleworks.operators import cleaning
@@ -90,7 +91,7 @@ def asking_vs_sold(sales: DataFrame, offers: DataFrame) -> DataFrame:
         F.max("price_cad").alias("max"),
     )
 
-    def of_side(side: str, statistic: str):
+    def of_side(side: str, statistic: str) -> Column:
         return F.max(F.when(F.col("side") == side, F.col(statistic))).alias(f"{side}_{statistic}")
 
     return (
@@ -115,15 +116,9 @@ def seller_price_effect(raw: DataFrame, rules: CleaningRules) -> DataFrame:
             *SAME_PHONE, "price_cad", "seller_name", "seller_feedback_count"
         )
     )
-    market = materialize(exact_quantiles(sales, SAME_PHONE, {"market_price": ("price_cad", 0.5)}))
     is_named = F.col("seller_name") != ""
-    ratios = (
-        sales.where(is_named)
-        .join(broadcast_if_small(market), SAME_PHONE)
-        .withColumn("ratio", F.col("price_cad") / F.col("market_price"))
-    )
     effects = exact_quantiles(
-        ratios,
+        _with_market_ratio(sales).where(is_named),
         ["seller_name"],
         {"median_ratio": ("ratio", 0.5)},
         F.count("*").alias("clean_sales"),
@@ -131,3 +126,39 @@ def seller_price_effect(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     )
     output = raw.where(is_named).groupBy("seller_name").agg(F.count("*").alias("raw_rows"))
     return output.join(effects, "seller_name", "left").fillna(0, ["clean_sales"])
+
+
+def seller_history_effect(sales: DataFrame) -> DataFrame:
+    """What sellers get for the same phone, by the order of magnitude of their feedback count."""
+    known = materialize(sales.select(*SAME_PHONE, "price_cad", "seller_feedback_count"))
+    digits = F.least(F.length(F.col("seller_feedback_count").cast("string")), F.lit(6))
+    tier = F.when(F.col("seller_feedback_count") > 0, F.pow(10.0, digits - 1)).otherwise(0)
+    return exact_quantiles(
+        _with_market_ratio(known).withColumn("feedback_from", tier.cast("bigint")),
+        ["feedback_from"],
+        {"median_ratio": ("ratio", 0.5)},
+        F.count("*").alias("sales"),
+    )
+
+
+def shipping_by_origin(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Per country the uncapped shipping quotes of clean sales, to check the freight cap against."""
+    quoted = raw.withColumn("quote_text", F.col("shipping"))
+    quote = shipping_quote(F.col("quote_text")).alias("quote")
+    quotes = cleaning.clean(quoted, rules, keep=["quote_text"]).select("location", quote)
+    return exact_quantiles(
+        materialize(quotes),
+        ["location"],
+        {"median_quote": ("quote", 0.5), "p999_quote": ("quote", 0.999)},
+        F.count("*").alias("sales"),
+        F.count("quote").alias("quoted"),
+        F.count_if(F.col("quote") == 0).alias("free"),
+        F.count_if(F.col("quote") > SHIPPING_CAP).alias("above_cap"),
+    )
+
+
+def _with_market_ratio(sales: DataFrame) -> DataFrame:
+    """Add the `ratio` of each materialized sale's price to the median of the same phone."""
+    market = materialize(exact_quantiles(sales, SAME_PHONE, {"market_price": ("price_cad", 0.5)}))
+    priced = sales.join(broadcast_if_small(market), SAME_PHONE)
+    return priced.withColumn("ratio", F.col("price_cad") / F.col("market_price"))

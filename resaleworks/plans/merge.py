@@ -19,11 +19,12 @@ class MergedListings:
 
     Rejected copies are stored too, since they keep later copies of their listing out. A batch adds
     a verdict only for listings that are new or of which it has an earlier copy; that one row is
-    the insert, the update or, if the copy is rejected, the delete.
+    the insert, the update or, if the copy is rejected, the delete. It names the copy that it
+    `replaces`, so reading the table only has to leave those few out.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._verdicts = BatchTable(spark, f"{folder}/first_copies", VERDICTS)
+        self._verdicts = BatchTable(spark, f"{folder}/first_copies", f"{VERDICTS}, replaces bigint")
 
     def merge(self, raw: DataFrame, batch: int, rules: CleaningRules) -> None:
         """Merge the sold rows of a batch. Numbers must ascend; a finished one is skipped."""
@@ -35,13 +36,17 @@ class MergedListings:
             raise ValueError(f"Batch {batch} can't follow batch {finished[-1]}.")
         arrived = cleaning.first_copies(cleaning.of_mode(raw))
         if finished:
-            arrived = self._earlier_than_stored(materialize(arrived))
-        verdicts = cleaning.judge(arrived, rules)
-        self._verdicts.write(verdicts.select(*VERDICT_COLUMNS), batch)
+            news = self._earlier_than_stored(materialize(arrived))
+        else:
+            news = arrived.withColumn("replaces", F.lit(None).cast("bigint"))
+        verdicts = cleaning.judge(news, rules)
+        self._verdicts.write(verdicts.select(*VERDICT_COLUMNS, "replaces"), batch)
 
     def table(self, before: int | None = None) -> DataFrame:
         """The modeling table now, or as it stood before a batch."""
-        current = self._verdicts.latest(["listing_id"], before)
+        verdicts = self._verdicts.read(before)
+        replaced = verdicts.where("replaces IS NOT NULL").selectExpr("replaces AS raw_id")
+        current = verdicts.join(broadcast_if_small(replaced), "raw_id", "left_anti")
         return cleaning.passed(current).select("listing_id", "raw_id", *MODELING_COLUMNS)
 
     def _earlier_than_stored(self, arrived: DataFrame) -> DataFrame:
@@ -54,7 +59,8 @@ class MergedListings:
             .agg(F.min(place).alias("stored_place"))
         )
         is_earlier = F.isnull("stored_place") | (place < F.col("stored_place"))
-        return arrived.join(stored, "listing_id", "left").where(is_earlier)
+        news = arrived.join(stored, "listing_id", "left").where(is_earlier)
+        return news.withColumn("replaces", F.col("stored_place.raw_id"))
 
 
 def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -28,3 +28,14 @@ def asking_vs_sold_prices(spark: SparkSession, folder: str) -> DataFrame:
 def seller_price_effect(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each seller's output is usable, and how their prices compare with the market."""
     return market.seller_price_effect(sold_history(spark, folder), cleaning_rules(spark, folder))
+
+
+def seller_history_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How much less sellers without a history get: why an omitted count must not be read as 0."""
+    sales = clean(sold_history(spark, folder), cleaning_rules(spark, folder))
+    return market.seller_history_effect(sales)
+
+
+def shipping_by_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """What shipping costs from each country, and how many quotes the freight cap discards."""
+    return market.shipping_by_origin(sold_history(spark, folder), cleaning_rules(spark, folder))

@@ -44,12 +44,29 @@ SELECT model, storage_gb::INT AS storage_gb, condition, carrier_status,
 FROM sold FULL JOIN asking USING (model, storage_gb, condition, carrier_status)
 """
 
+_MARKET_RATIOS = f"""
+SELECT seller_name, seller_feedback_count, price_cad / median(price_cad)
+    OVER (PARTITION BY model, storage_gb, condition, carrier_status) AS ratio
+FROM ({clean()})
+"""
+
+SELLER_HISTORY_EFFECT = f"""
+SELECT list_max([tier FOR tier IN [0, 1, 10, 100, 1000, 10000, 100000]
+                 IF tier <= greatest(seller_feedback_count, 0)])::BIGINT AS feedback_from,
+    count(*) AS sales, median(ratio) AS median_ratio
+FROM ({_MARKET_RATIOS}) GROUP BY ALL
+"""
+
+SHIPPING_BY_ORIGIN = f"""
+SELECT location, count(*) AS sales, count(shipping_quote) AS quoted,
+    count(*) FILTER (shipping_quote = 0) AS free,
+    count(*) FILTER (shipping_quote > 500) AS above_cap,
+    median(shipping_quote) AS median_quote, quantile_cont(shipping_quote, 0.999) AS p999_quote
+FROM ({clean()}) GROUP BY ALL
+"""
+
 SELLER_PRICE_EFFECT = f"""
-WITH ratios AS (
-    SELECT seller_name, seller_feedback_count, price_cad / median(price_cad)
-        OVER (PARTITION BY model, storage_gb, condition, carrier_status) AS ratio
-    FROM ({clean()})
-), sellers AS (
+WITH ratios AS ({_MARKET_RATIOS}), sellers AS (
     SELECT seller_name, count(*) AS raw_rows FROM raw_listings
     WHERE crawl_mode = 'sold' AND seller_name <> '' GROUP BY ALL
 )

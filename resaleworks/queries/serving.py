@@ -11,7 +11,7 @@ from resaleworks.operators.releases import Releases, vector_positions
 from resaleworks.operators.requests import accepted_requests
 from resaleworks.plans import score, train
 from resaleworks.plans.end_to_end import PagesToPrices
-from resaleworks.plans.export import export
+from resaleworks.plans.export import export, load_export
 from resaleworks.plans.selection import Holdout, fit_with_bands
 from resaleworks.queries.inputs import (
     AS_OF,
@@ -127,6 +127,16 @@ def export_serving_contract(spark: SparkSession, folder: str) -> DataFrame:
     return vector_positions(exported.table).drop("release_id").join(per_target, "target")
 
 
+def score_with_checked_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export non-linear models, replay their parity cases, and only then answer valid requests."""
+    sales, output = table(spark, folder, "modeling_rows"), scratch_folder(spark, "export")
+    terms = vocabulary(spark, folder)
+    train.train_one(sales, Candidate.of("neural_net"), AS_OF.date()).save(spark, f"{output}/models")
+    export(f"{output}/models", sales, f"{output}/serving", terms)
+    models = load_export(spark, f"{output}/serving")
+    return score.score_by_models(table(spark, folder, "price_requests"), models, output, terms)
+
+
 def appraise_active_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each live listing asks below, within or above the current release's 80% range."""
     offers = clean(active_history(spark, folder), cleaning_rules(spark, folder))

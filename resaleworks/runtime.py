@@ -93,7 +93,10 @@ def costly_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast materialized, narrow rows if they are few; else leave them to a shuffle join."""
+    """Broadcast narrow rows if they are few; else ask for a shuffle join, whose skew AQE splits.
+
+    The rows are counted first, so pass a scan or a materialized table.
+    """
     return F.broadcast(rows) if rows.count() <= limit else rows.hint("merge")
 
 

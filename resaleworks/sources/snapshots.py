@@ -17,6 +17,8 @@ from resaleworks.schemas import LISTING, LISTING_FIELDS, LISTING_TEXT_FIELDS
 
 # Which copy of a listing in a set of files is its first; file names hold the date.
 FILE_ORDER = ("file_name", "file_id", "record_no")
+# The records of a larger file are shared among several tasks.
+LARGE_FILE_BYTES = 8 * 2**20
 
 _QUOTED = r'"(?:[^"]++|"")*+"?'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
@@ -63,28 +65,23 @@ def read_snapshot_files(
 
 def snapshot_records(files: DataFrame) -> DataFrame:
     """One row per CSV record with the 13 listing fields, matched by each file's own header."""
-    text = F.regexp_replace("content", rf"\A{_BYTE_ORDER_MARK}", "")
-    split = computed_once(files, {"records": F.regexp_extract_all(text, F.lit(_RECORD), 0)})
-    header = F.transform(_fields(F.get("records", 0)), _unquoted)
-    places = F.expr(f"array({', '.join(f'array_position(header, {n!r})' for n in LISTING_FIELDS)})")
-    records = (
-        split.withColumn("header", header)
-        .withColumn("places", places.cast("array<int>"))
-        .select("file_id", "file_name", "places", F.posexplode("records").alias("number", "record"))
-        .where("number > 0")
-    )
-    # Dealing out records rather than files also evens out files of very different sizes.
-    records = over_all_cores(records) if has_few_splits(files) else records
-    values = {
-        name: non_empty(_unquoted(F.expr(f"get(fields, places[{index}] - 1)")))
-        for index, name in enumerate(LISTING_FIELDS)
+    if has_few_splits(files):
+        records = over_all_cores(_split_records(files))
+    else:
+        # Quotes make a file's record ends a matter for one task, but not its fields.
+        is_large = F.octet_length("content") > LARGE_FILE_BYTES
+        of_large_files = _split_records(files.where(is_large)).hint("rebalance")
+        records = _split_records(files.where(~is_large)).union(of_large_files)
+    texts = {
+        name: _unquoted(F.expr(f"get(fields, get(places, {at}) - 1)"))
+        for at, name in enumerate(LISTING_FIELDS)
     }
-    return records.withColumn("fields", _fields(F.col("record"))).select(
+    return computed_once(records.withColumn("fields", _fields(F.col("record"))), texts).select(
         "file_id",
         "file_name",
         F.col("number").cast("bigint").alias("record_no"),
-        *[values[name].alias(name) for name in LISTING_TEXT_FIELDS],
-        captured(values["page"], r"\A([0-9]{1,9})\z").cast("int").alias("page"),
+        *[non_empty(F.col(name)).alias(name) for name in LISTING_TEXT_FIELDS],
+        captured(F.col("page"), r"\A([0-9]{1,9})\z").cast("int").alias("page"),
     )
 
 
@@ -110,6 +107,19 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _split_records(files: DataFrame) -> DataFrame:
+    """Each `record` after the header, with the `places` of the listing fields in its file."""
+    text = F.regexp_replace("content", rf"\A{_BYTE_ORDER_MARK}", "")
+    split = computed_once(files, {"records": F.regexp_extract_all(text, F.lit(_RECORD), 0)})
+    places = ", ".join(f"int(array_position(header, '{name}'))" for name in LISTING_FIELDS)
+    return (
+        split.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
+        .withColumn("places", F.expr(f"array({places})"))
+        .select("file_id", "file_name", "places", F.posexplode("records").alias("number", "record"))
+        .where("number > 0")
+    )
+
+
 def _fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
 

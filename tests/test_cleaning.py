@@ -71,10 +71,12 @@ def test_stored_files_load_as_the_csv_module_reads_them(spark, data):
     assert_same_rows(queries.load_snapshot_files(spark, data), expected)
 
 
-def test_odd_files_load_as_the_csv_module_reads_them(spark):
+@pytest.mark.parametrize("splits", [1, 64])
+def test_odd_files_load_as_the_csv_module_reads_them(spark, monkeypatch, splits):
+    monkeypatch.setattr("resaleworks.sources.snapshots.LARGE_FILE_BYTES", 80)
     long_fields = "listing_id,title\n" + "1," + '"' + 'a""\n' * 20_000 + '"' + "," * 20_000
     files, records = file_table(spark, [*ODD_FILES, long_fields])
-    assert_same_rows(snapshot_records(files), expected_records(records))
+    assert_same_rows(snapshot_records(files.repartition(splits)), expected_records(records))
 
 
 def test_cleaned_files_are_the_cleaned_records(spark, data):

@@ -13,7 +13,7 @@ def test_the_jobs_chain_from_pages_to_answers(spark, small_data, tmp_path):
         f"harvest --pages {small_data}/search_pages.parquet --out {tmp_path}/raw --mode sold",
         f"clean --harvest {tmp_path}/raw --out {tmp_path}/clean --as-of 2026-10-01T12:00",
         f"train {sales} --out {tmp_path}/models --reports {tmp_path}/reports"
-        " --trained-on 2026-10-01 --quick --learners ridge",
+        " --trained-on 2026-10-01 --quick --learners ridge --separate-validation",
         f"export {sales} --models {tmp_path}/models --out {tmp_path}/serving",
         f"score --requests {small_data}/price_requests.parquet --export {tmp_path}/serving"
         f" --out {tmp_path}/scored --vocabulary {small_data}/vocab_terms.parquet",

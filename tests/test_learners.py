@@ -146,7 +146,7 @@ def test_a_forest_of_many_regions_groves_and_shifts(spark, monkeypatch):
 
 
 def test_adding_up_task_results_in_stages_trains_the_same_network(spark, monkeypatch):
-    monkeypatch.setattr(TrainingSets, "tasks", lambda self, key: 5)
+    monkeypatch.setattr(TrainingSets, "tasks", lambda *_: 5)
     prices = labelled(
         table_of(spark, "modeling_rows", invented_sales(200))
     ).where("target = 'price'")

@@ -38,6 +38,8 @@ CASES = [
     (market.family_price_trend, market_sql.FAMILY_PRICE_TREND),
     (market.asking_vs_sold_prices, market_sql.ASKING_VS_SOLD),
     (market.seller_price_effect, market_sql.SELLER_PRICE_EFFECT),
+    (market.seller_history_effect, market_sql.SELLER_HISTORY_EFFECT),
+    (market.shipping_by_origin, market_sql.SHIPPING_BY_ORIGIN),
     (sampling.assign_cv_folds, sampling_sql.CV_FOLDS),
     (sampling.target_bins, sampling_sql.TARGET_BINS),
     (sampling.numeric_constants, sampling_sql.NUMERIC_CONSTANTS),

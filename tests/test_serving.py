@@ -101,6 +101,8 @@ ERRORS = {
     body('"seller_feedback_count": 9223372036854775807, "product_ratings_count": 1.2e1'): [],
     body('"seller_feedback_count": 9223372036854775808'): ["seller_feedback_count"],
     body('"seller_feedback_count": 9.223372036854775808e18'): ["seller_feedback_count"],
+    body('"seller_feedback_count": 1.2345678901234567e18'): [],
+    body('"seller_feedback_count": 9007199254740993.5'): ["seller_feedback_count"],
     body('"seller_feedback_count": 1e-30'): ["seller_feedback_count"],
     body('"product_ratings_count": -1'): ["product_ratings_count"],
     body('"product_ratings_count": 2.5'): ["product_ratings_count"],
@@ -230,10 +232,11 @@ def test_exported_weights_reproduce_the_ridge_models(spark, data):
         assert np.allclose(rows[["p10", "p90", "cases"]], [*offsets, 25])
 
 
-def test_saved_boosted_models_answer_every_valid_request(spark, data):
-    answers = serving.score_with_saved_model(spark, data).toArrow().to_pandas().sort_values(
-        "request_id"
-    )
+@pytest.mark.parametrize(
+    "query", [serving.score_with_saved_model, serving.score_with_checked_export]
+)
+def test_saved_models_answer_every_valid_request(spark, data, query):
+    answers = query(spark, data).toArrow().to_pandas().sort_values("request_id")
     requests = valid_requests(data)
     assert list(answers.request_id) == [request["request_id"] for request in requests]
     assert answers.notna().all(axis=None) and (answers.predicted_shipping_cad >= 0).all()
