@@ -18,6 +18,7 @@ Result = TypeVar("Result")
 
 BROADCAST_ROWS = 1_000_000
 CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,10 +27,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training runs hundreds of short queries; these cut what each costs before its first task.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets longer methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams remember ids for ever, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -81,15 +84,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return over_all_cores(scan) if has_few_splits(scan) else scan
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The width of a shuffle that can't adapt at run time: as configured, else one per core."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 def costly_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group rows whose work is far greater than their size, which is all that Spark goes by.
 
     Naming the number of partitions keeps adaptive execution from merging them into a few tasks.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(configured, spark.sparkContext.defaultParallelism)
-    return rows.repartition(partitions, *keys).groupBy(*keys)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

@@ -1,11 +1,13 @@
 """Reading a folder of arriving Parquet files as a stream, and backfilling one from a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from resaleworks.runtime import SHUFFLE_PARTITIONS, fixed_partitions
 from resaleworks.schemas import TABLES
 
 BACKFILL_BATCHES = 3
@@ -32,7 +34,20 @@ def start_batches(
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.start(checkpointLocation=f"{folder}/progress")
+    with _state_partitions(stream.sparkSession):
+        return timed.start(checkpointLocation=f"{folder}/progress")
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps for good the number of state partitions that it finds when it first starts."""
+    configured = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    spark.conf.set(SHUFFLE_PARTITIONS, fixed_partitions(spark))
+    try:
+        yield
+    finally:
+        if configured is None:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
 def backfill(
