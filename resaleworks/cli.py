@@ -111,9 +111,8 @@ def _export(spark: SparkSession, given: Arguments) -> None:
 
 def _score(spark: SparkSession, given: Arguments) -> None:
     """Answer requests by saved models, by a checked export, or by a table of releases."""
-    requests, vocabulary = read_table(
-        spark, "price_requests", given.requests
-    ), _vocabulary(spark, given)
+    requests = read_table(spark, "price_requests", given.requests)
+    vocabulary = _vocabulary(spark, given)
     if not given.releases:
         models = ModelSet.load(spark, given.models) if given.models else load_export(
             spark, given.export
@@ -187,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         return job
 
     def as_of(job: argparse.ArgumentParser, required: bool = True) -> None:
-        explanation = "the moment at which the age of a sale is judged, as in 2026-10-01T12:00"
+        explanation = "the moment at which the age of a sale is assessed, as in 2026-10-01T12:00"
         job.add_argument(
             "--as-of", type=datetime.fromisoformat, required=required, help=explanation
         )

@@ -25,7 +25,7 @@ class Learner:
     search_space: Mapping[str, Sequence]
 
 
-# In the order in which a sweep numbers them.
+# Each learner's family, default settings and search space, in the order of a sweep.
 LEARNERS = {
     "ridge": Learner(
         ridge,

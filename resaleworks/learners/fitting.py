@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from types import ModuleType
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def fit_candidates(sets: TrainingSets, candidates: Candidates) -> list[Fit]:
     target_at = sets.keys.index("target")
     wanted = [(key, each) for key in sets.preprocessing for each in candidates[key[target_at]]]
 
-    def prepare(family) -> tuple[dict, float]:
+    def prepare(family: ModuleType) -> tuple[dict, float]:
         started = time.perf_counter()
         used = {key: sets.preprocessing[key] for key, each in wanted if each.family is family}
         rows = sets.rows.where(F.col("target").isin([key[target_at] for key in used]))

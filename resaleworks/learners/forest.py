@@ -28,17 +28,20 @@ from resaleworks.schemas import FEATURES
 from resaleworks.sources.tables import replace_table
 
 MIN_REGION_ROWS = 1500
-# The trunk is placed with a sample of bounded size, which also bounds the number of regions.
-MAX_TRUNK_SAMPLE = 500_000
-MAX_TRUNK_SHARE = 0.25
+# The trunk is placed with a sample of this share of the rows, kept within these sizes. That also
+# bounds the number of regions.
+TRUNK_SHARE = 0.04
+MIN_TRUNK_SAMPLE, MAX_TRUNK_SAMPLE = 1000, 500_000
 MIN_SAMPLED_PER_REGION = 8
+# With fewer regions than this, their trees are shared among more groves.
+MIN_GROVES = 8
 # Sizes in rows times trees: what one task grows, and what it works on at once.
 GROVE_SIZE = 4_000_000
 BATCH_SIZE = 50_000
 PREDICTION_TASK_ROWS = 50_000
 
 _NODE_TYPES = {"feature": np.int8, "value": np.float64, "left": np.int32, "right": np.int32}
-_GROVES = f"region int, grove int, count int, {', '.join(f'`{n}` binary' for n in _NODE_TYPES)}"
+_GROVES = f"region int, grove int, count long, {', '.join(f'`{n}` binary' for n in _NODE_TYPES)}"
 
 
 @dataclass(frozen=True)
@@ -115,9 +118,10 @@ def prepare(sets: TrainingSets) -> dict[tuple, Regions]:
         vectors = materialize(
             sets.only(key)
             .groupBy(prep.tree_input().alias("vector"))
-            .agg(F.count("*").alias("rows"), F.avg(F.log1p("label")).alias("label"))
+            .agg(F.count("*").alias("rows"), F.round(F.avg(F.log1p("label")), 10).alias("label"))
         )
-        share = min(MAX_TRUNK_SHARE, MAX_TRUNK_SAMPLE / prep.rows)
+        sampled = min(max(prep.rows * TRUNK_SHARE, MIN_TRUNK_SAMPLE), MAX_TRUNK_SAMPLE)
+        share = min(sampled / prep.rows, 1)
         sampled_per_region = max(MIN_SAMPLED_PER_REGION, MIN_REGION_ROWS * share)
         sample = vectors.where(uniform(SEED, "trunk", "vector") < share).toArrow()
         return Regions(vectors, _grow_trunk(sample, sampled_per_region), sampled_per_region / share)
@@ -135,36 +139,25 @@ def fit(
     feature_share: float = 1.0,
 ) -> ForestModel:
     """Finish `trees` trees in every region; `depth` counts from the end of the trunk."""
-    cores = regions.vectors.sparkSession.sparkContext.defaultParallelism
     region_count = int((regions.trunk.feature == LEAF).sum())
     work = trees * regions.rows_per_region
-    for_idle_cores = min(cores / region_count, work / BATCH_SIZE)
-    grove_count = min(trees, math.ceil(max(for_idle_cores, work / GROVE_SIZE)))
+    for_parallelism = min(MIN_GROVES / region_count, work / BATCH_SIZE)
+    grove_count = min(trees, math.ceil(max(for_parallelism, work / GROVE_SIZE)))
 
     def grow_grove(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        region, grove = (part.as_py() for part in key)
+        region, grove = (np.int32(part.as_py()) for part in key)
         vectors, labels, copies = _sorted_columns(rows)
         random = np.random.default_rng([SEED, region, grove])
-        own_trees, at_once = len(range(grove, trees, grove_count)), math.ceil(
-            BATCH_SIZE / len(rows)
-        )
+        own_trees = len(range(grove, trees, grove_count))
+        at_once = math.ceil(BATCH_SIZE / len(rows))
         batches = []
         for done in range(0, own_trees, at_once):
             count = min(at_once, own_trees - done)
             bootstraps = random.multinomial(copies.sum(), copies / copies.sum(), size=count)
             grown = grow(vectors, labels, bootstraps, random, min_leaf_rows, depth, feature_share)
-            batches.append(grown)
-        return pa.table(
-            {
-                "region": np.full(len(batches), region, np.int32),
-                "grove": np.full(len(batches), grove, np.int32),
-                "count": np.array([batch.count for batch in batches], np.int32),
-                **{
-                    name: [getattr(batch, name).tobytes() for batch in batches]
-                    for name in _NODE_TYPES
-                },
-            }
-        )
+            nodes = {name: getattr(grown, name).tobytes() for name in _NODE_TYPES}
+            batches.append({"region": region, "grove": grove, "count": grown.count, **nodes})
+        return pa.Table.from_pylist(batches)
 
     placed = regions.vectors.withColumn("region", _region(regions.trunk)).selectExpr(
         "*", f"explode(sequence(0, {grove_count - 1})) AS grove"

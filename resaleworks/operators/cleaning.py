@@ -1,6 +1,6 @@
 """Cleaning: from raw listings to typed sales, with the reason for every row that is dropped.
 
-All twelve steps are judged in a single pass. The only shuffle is the one that finds each listing's
+All twelve steps are tested in a single pass. The only shuffle is the one that finds each listing's
 first copy; it is an aggregation, so a listing with very many copies shrinks to one row per task
 before it moves.
 """
@@ -8,6 +8,7 @@ before it moves.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,33 +110,33 @@ def title_specs() -> dict[str, Column]:
     }
 
 
-def judge(listings: DataFrame, rules: CleaningRules) -> DataFrame:
+def assess(listings: DataFrame, rules: CleaningRules) -> DataFrame:
     """Give first copies their modeling columns and `failed_step`, which is null if they pass."""
     parsed = _parse(listings)
     first_failure = F.coalesce(*_failures(rules))
     return computed_once(parsed, {"failed_step": first_failure}).drop("title", "price", "shipping")
 
 
-def passed(judged: DataFrame) -> DataFrame:
-    """The judged listings that belong in the modeling table."""
-    return judged.where(F.col("failed_step").isNull())
+def passed(assessed: DataFrame) -> DataFrame:
+    """The assessed listings that belong in the modeling table."""
+    return assessed.where(F.col("failed_step").isNull())
 
 
 def clean(raw: DataFrame, rules: CleaningRules, keep: Sequence[str] = ()) -> DataFrame:
     """The clean listings of a raw history. Later copies never stand in for a rejected first one."""
-    return passed(judge(first_copies(raw, keep=keep), rules))
+    return passed(assess(first_copies(raw, keep=keep), rules))
 
 
 def rows_left() -> Column:
-    """Aggregates judged listings into an array of the rows left after each step."""
+    """Aggregates assessed listings into an array of the rows left after each step."""
     steps = len(STEP_LABELS)
     counts = [f"count_if(coalesce(failed_step, {steps}) > {step})" for step in range(1, steps)]
     return F.expr(f"array(coalesce(sum(copies), 0), {', '.join(counts)})").alias("left_by_step")
 
 
-def funnel(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The rows left and dropped at every step, for all judged listings or per group."""
-    counts = judged.groupBy(*by).agg(rows_left())
+def funnel(assessed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows left and dropped at every step, for all assessed listings or per group."""
+    counts = assessed.groupBy(*by).agg(rows_left())
     steps = counts.select("*", F.posexplode("left_by_step").alias("step", "rows_left"))
     dropped = F.expr("left_by_step[greatest(step - 1, 0)] - rows_left")
     return steps.select(*by, "step", _step_label(), "rows_left", dropped.alias("rows_dropped"))
@@ -152,9 +153,9 @@ def rejections(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     )
     parsed = _parse(marked.withColumn("raw", F.struct(*raw.columns)))
     repeated = F.when(F.col("is_first").isNull(), REPEAT_STEP)
-    judged = computed_once(parsed, {"failures": F.array(repeated, *_failures(rules))})
+    assessed = computed_once(parsed, {"failures": F.array(repeated, *_failures(rules))})
     return (
-        judged.withColumn("step", F.array_min("failures"))
+        assessed.withColumn("step", F.array_min("failures"))
         .where(F.col("step").isNotNull())
         .select("raw.*", "step", _step_label(), F.array_compact("failures").alias("failed_steps"))
     )
@@ -162,8 +163,8 @@ def rejections(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def unknown_terms(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """The models and conditions of genuine phones that the vocabulary lacks."""
-    judged = judge(first_copies(raw, keep=["seller_name"]), rules)
-    phones = judged.where(F.col("failed_step").isNull() | (F.col("failed_step") >= MODEL_STEP))
+    assessed = assess(first_copies(raw, keep=["seller_name"]), rules)
+    phones = assessed.where(F.col("failed_step").isNull() | (F.col("failed_step") >= MODEL_STEP))
     unknown = {name: F.when(~_is_term(name, rules), F.col(name)) for name in ("model", "condition")}
     context = ["seller_name", "snapshot_date"]
     return (
@@ -181,8 +182,18 @@ def unknown_terms(raw: DataFrame, rules: CleaningRules) -> DataFrame:
 
 def _parse(listings: DataFrame) -> DataFrame:
     """Columns that no step tests stay plain projections: only survivors pay for them, if read."""
+    columns = _modeling_columns()
+    tested = ("model", "condition", "sold_date", "storage_gb", "price_cad", "seller_feedback_pct")
+    return computed_once(listings, {name: columns[name] for name in tested}).withColumns(
+        {name: column for name, column in columns.items() if name not in tested}
+    )
+
+
+@cache
+def _modeling_columns() -> dict[str, Column]:
+    """Building these takes most of a second, which a stream shouldn't spend on every batch."""
     title = F.col("title")
-    columns = {
+    return {
         **normalized_fields(),
         **title_specs(),
         "model": titles.single_model(titles.model_mentions(title)),
@@ -191,12 +202,9 @@ def _parse(listings: DataFrame) -> DataFrame:
         "shipping_cad": fields.without_freight(fields.shipping_quote(F.col("shipping"))),
         "sold_date": fields.sale_date(F.col("sold_date")),
     }
-    tested = ("model", "condition", "sold_date", "storage_gb", "price_cad", "seller_feedback_pct")
-    return computed_once(listings, {name: columns[name] for name in tested}).withColumns(
-        {name: column for name, column in columns.items() if name not in tested}
-    )
 
 
+@cache
 def _failures(rules: CleaningRules) -> list[Column]:
     """For each step that looks at one row alone, its number if the row fails it, else null."""
     title = F.col("title")

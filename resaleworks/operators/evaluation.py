@@ -1,4 +1,4 @@
-"""Judging predictions: error measures, rankings, prediction bands and chart data.
+"""Evaluating predictions: error measures, rankings, prediction bands and chart data.
 
 Predictions are rows with `actual` and `predicted` in dollars; `by` names the columns that tell one
 model's rows from another's.

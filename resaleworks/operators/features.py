@@ -87,13 +87,13 @@ class Preprocessing:
             F.expr(filled(name, f"{median!r}D"))
             for name, median in zip(NUMERICS, self.impute_median)
         ]
-        codes = [
-            literal([self.mean_label, *self.category_labels[name]], "array<double>")[
-                F.zeroifnull(F.array_position(literal(values, "array<string>"), F.col(name)))
-            ]
-            for name, values in self.categories.items()
-        ]
-        return F.array(*numerics, *codes)
+
+        def code(name: str) -> Column:
+            place = F.array_position(literal(self.categories[name], "array<string>"), F.col(name))
+            means = literal([self.mean_label, *self.category_labels[name]], "array<double>")
+            return means[F.zeroifnull(place)]
+
+        return F.array(*numerics, *map(code, CATEGORICALS))
 
 
 def numeric_constants(examples: DataFrame, keys: Sequence[str] = ("target",)) -> DataFrame:

@@ -22,7 +22,7 @@ def search_yield(harvested: DataFrame, rules: CleaningRules) -> DataFrame:
     sought_family = F.substring_index("search_query", " ", -1)
     leaked = ascii_lower(found_family) != ascii_lower(sought_family)
     return (
-        cleaning.judge(harvested, rules)
+        cleaning.assess(harvested, rules)
         .groupBy("search_query")
         .agg(
             F.count("*").alias("harvested"),
@@ -41,7 +41,7 @@ def history_growth(raw: DataFrame, rules: CleaningRules) -> DataFrame:
         F.count_distinct("listing_id").alias("listings"),
     )
     new = (
-        cleaning.judge(cleaning.first_copies(raw), rules)
+        cleaning.assess(cleaning.first_copies(raw), rules)
         .groupBy("snapshot_date")
         .agg(
             F.count("*").alias("new_listings"),

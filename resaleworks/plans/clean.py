@@ -68,8 +68,8 @@ def _clean(
 ) -> Cleaned:
     """The funnel is counted by the tasks that write the table, so the history is read once."""
     counts = Observation()
-    judged = cleaning.judge(cleaning.first_copies(raw, order), rules)
-    sales = cleaning.passed(judged.observe(counts, cleaning.rows_left()))
+    assessed = cleaning.assess(cleaning.first_copies(raw, order), rules)
+    sales = cleaning.passed(assessed.observe(counts, cleaning.rows_left()))
     table = replace_table(sales.select(*keys, *MODELING_COLUMNS), folder, MODELING_TABLE)
     left = counts.get["left_by_step"]
     funnel = [

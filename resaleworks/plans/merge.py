@@ -39,7 +39,7 @@ class MergedListings:
             news = self._earlier_than_stored(materialize(arrived))
         else:
             news = arrived.withColumn("replaces", F.lit(None).cast("bigint"))
-        verdicts = cleaning.judge(news, rules)
+        verdicts = cleaning.assess(news, rules)
         self._verdicts.write(verdicts.select(*VERDICT_COLUMNS, "replaces"), batch)
 
     def table(self, before: int | None = None) -> DataFrame:

@@ -40,7 +40,7 @@ def dedup_first_listing(spark: SparkSession, folder: str) -> DataFrame:
 def clean_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many sold rows each cleaning step drops and leaves."""
     firsts = cleaning.first_copies(sold_history(spark, folder))
-    return cleaning.funnel(cleaning.judge(firsts, cleaning_rules(spark, folder)))
+    return cleaning.funnel(cleaning.assess(firsts, cleaning_rules(spark, folder)))
 
 
 def rejected_listings(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ _MODELING = ", ".join(MODELING_COLUMNS)
 _STEPS = f"(VALUES {', '.join(map(str, enumerate(STEP_LABELS)))}) AS steps(step, label)"
 
 
-def judged(condition: str = "crawl_mode = 'sold'") -> str:
+def assessed(condition: str = "crawl_mode = 'sold'") -> str:
     """The raw rows that meet a condition, parsed, with the list of the steps that each fails."""
     return f"""
     SELECT *, list_filter([
@@ -30,8 +30,8 @@ def judged(condition: str = "crawl_mode = 'sold'") -> str:
 
 
 def clean(condition: str = "crawl_mode = 'sold'") -> str:
-    """The `judged` rows that fail no step."""
-    return f"SELECT * FROM ({judged(condition)}) WHERE len(failed_steps) = 0"
+    """The `assessed` rows that fail no step."""
+    return f"SELECT * FROM ({assessed(condition)}) WHERE len(failed_steps) = 0"
 
 
 CLEAN_LISTINGS = f"SELECT listing_id, {_MODELING} FROM ({clean()})"
@@ -50,7 +50,7 @@ SELECT snapshot_date, step::INT AS step, label,
     count(*) FILTER (coalesce(first_failed, 13) > step) AS rows_left,
     count(*) FILTER (first_failed = step) AS rows_dropped
 FROM (SELECT snapshot_date, failed_steps[1] AS first_failed, unnest(range(13)) AS step
-      FROM ({judged()}))
+      FROM ({assessed()}))
 JOIN {_STEPS} USING (step)
 GROUP BY ALL
 """
@@ -64,7 +64,7 @@ GROUP BY ALL
 
 REJECTED_LISTINGS = f"""
 SELECT raw_id, listing_id, title, step, label, failed_steps
-FROM ({judged()}) JOIN {_STEPS} ON step = failed_steps[1]
+FROM ({assessed()}) JOIN {_STEPS} ON step = failed_steps[1]
 """
 
 UNKNOWN_TERMS = f"""
@@ -72,7 +72,7 @@ SELECT field_name, value, count(*) AS listings, count(DISTINCT nullif(seller_nam
     min(snapshot_date) AS first_date, max(snapshot_date) AS last_date
 FROM (SELECT seller_name, snapshot_date, unnest(['model', 'condition']) AS field_name,
           unnest([model, condition]) AS value
-      FROM ({judged()}) WHERE coalesce(failed_steps[1], 13) > 5)
+      FROM ({assessed()}) WHERE coalesce(failed_steps[1], 13) > 5)
 ANTI JOIN (SELECT field_name, term AS value FROM vocab_terms) USING (field_name, value)
 WHERE value <> ''
 GROUP BY ALL

@@ -10,7 +10,7 @@ from resaleworks.operators.splits import labelled
 from resaleworks.sources.tables import read_table
 from resaleworks.vocabulary import Vocabulary
 
-# The moment at which the queries judge the age of a sale.
+# The moment at which the queries assess the age of a sale.
 AS_OF = datetime(2026, 10, 1, 12, 0)
 
 

@@ -8,7 +8,7 @@ from resaleworks.queries.inputs import active_history, cleaning_rules, sold_hist
 
 
 def history_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """What each crawl date added to the history, to judge how often crawling pays."""
+    """What each crawl date added to the history, to see how often crawling pays."""
     return market.history_growth(sold_history(spark, folder), cleaning_rules(spark, folder))
 
 

@@ -1,6 +1,6 @@
 """The results of `market`, stated in DuckDB's SQL."""
 
-from resaleworks.queries.cleaning_sql import clean, judged
+from resaleworks.queries.cleaning_sql import clean, assessed
 
 HISTORY_GROWTH = f"""
 SELECT *, (sum(new_listings) OVER (ORDER BY snapshot_date))::BIGINT AS total_listings,
@@ -10,7 +10,7 @@ FROM (
         count(DISTINCT listing_id) AS listings,
         count(*) FILTER (NOT list_contains(failed_steps, 1)) AS new_listings,
         count(*) FILTER (len(failed_steps) = 0) AS new_clean
-    FROM ({judged()}) GROUP BY ALL
+    FROM ({assessed()}) GROUP BY ALL
 )
 """
 

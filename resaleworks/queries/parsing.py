@@ -12,9 +12,9 @@ def parse_title_model(spark: SparkSession, folder: str) -> DataFrame:
     """How many models each title names and, if just one, which and of what family."""
     mentions = titles.model_mentions(F.col("title"))
     named = table(spark, folder, "raw_listings").select(
-        "raw_id", F.size(mentions).alias(
-            "names_found"
-        ), titles.single_model(mentions).alias("model")
+        "raw_id",
+        F.size(mentions).alias("names_found"),
+        titles.single_model(mentions).alias("model"),
     )
     return named.withColumn("family", titles.model_family(F.col("model")))
 

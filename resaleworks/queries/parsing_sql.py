@@ -51,7 +51,8 @@ def parsed(source: str) -> str:
                 FOR mention IN [
                     [regexp_extract(rest, '^[a-z0-9]+'), regexp_extract(rest,
                         '^[a-z0-9]+(?:{SPACE}|-)+(pro{SPACE}*max|pro|plus|max|mini)', 1)]
-                    FOR rest IN regexp_split_to_array(lower_title, '(iphone|/){SPACE}*')[2:]
+                    FOR rest IN regexp_split_to_array(
+                        replace(lower_title, 'iphone', 'iphone/'), '/{SPACE}*')[2:]
                 ] IF regexp_full_match(mention[1], 'air|xs|xr|x|8|1[1-7]e?')
             ]) AS models,
             [

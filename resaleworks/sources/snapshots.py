@@ -73,15 +73,15 @@ def snapshot_records(files: DataFrame) -> DataFrame:
         of_large_files = _split_records(files.where(is_large)).hint("rebalance")
         records = _split_records(files.where(~is_large)).union(of_large_files)
     texts = {
-        name: _unquoted(F.expr(f"get(fields, get(places, {at}) - 1)"))
+        name: F.expr(f"nullif(get(fields, get(places, {at}) - 1), '')")
         for at, name in enumerate(LISTING_FIELDS)
     }
-    return computed_once(records.withColumn("fields", _fields(F.col("record"))), texts).select(
+    return computed_once(records, {"fields": _fields(F.col("record"))}).select(
         "file_id",
         "file_name",
         F.col("number").cast("bigint").alias("record_no"),
-        *[non_empty(F.col(name)).alias(name) for name in LISTING_TEXT_FIELDS],
-        captured(F.col("page"), r"\A([0-9]{1,9})\z").cast("int").alias("page"),
+        *[texts[name].alias(name) for name in LISTING_TEXT_FIELDS],
+        captured(texts["page"], r"\A([0-9]{1,9})\z").cast("int").alias("page"),
     )
 
 
@@ -113,7 +113,7 @@ def _split_records(files: DataFrame) -> DataFrame:
     split = computed_once(files, {"records": F.regexp_extract_all(text, F.lit(_RECORD), 0)})
     places = ", ".join(f"int(array_position(header, '{name}'))" for name in LISTING_FIELDS)
     return (
-        split.withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
+        split.withColumn("header", _fields(F.get("records", 0)))
         .withColumn("places", F.expr(f"array({places})"))
         .select("file_id", "file_name", "places", F.posexplode("records").alias("number", "record"))
         .where("number > 0")
@@ -121,9 +121,13 @@ def _split_records(files: DataFrame) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.transform(as_written, _unquoted)
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.regexp_replace(field, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """A field's text; what a sloppy writer put after the closing quote is kept as it is."""
+    inner = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)', 1)
+    tail = F.regexp_replace(field, rf"\A{_QUOTED}", "")
+    text = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)
+    return F.when(field.startswith('"'), text).otherwise(field)

@@ -1,6 +1,6 @@
-"""Parquet tables and small CSV reports."""
+"""Parquet tables, and the modeling table in either of its formats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resaleworks.schemas import MODELING, MODELING_COLUMNS, TABLES
@@ -41,7 +41,7 @@ def read_modeling_table(spark: SparkSession, path: str) -> DataFrame:
     return sales.select(row_id.alias("row_id"), *MODELING_COLUMNS)
 
 
-def _from_text(name: str, kind: str):
+def _from_text(name: str, kind: str) -> Column:
     """Whole numbers may be written as '12.0' by tools that know no integers with gaps."""
     text = F.col(name)
     return text.cast("decimal(38, 6)").cast(kind) if kind in ("int", "bigint") else text.cast(kind)

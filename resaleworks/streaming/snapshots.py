@@ -54,8 +54,8 @@ class SnapshotCleaner:
         repeats = seen.join(
             broadcast_if_small(arrived.select("listing_id")), "listing_id", "left_semi"
         )
-        judged = cleaning.judge(arrived.join(repeats, "listing_id", "left_anti"), self._rules)
-        self._verdicts.write(judged.select(*VERDICT_COLUMNS), batch)
+        assessed = cleaning.assess(arrived.join(repeats, "listing_id", "left_anti"), self._rules)
+        self._verdicts.write(assessed.select(*VERDICT_COLUMNS), batch)
 
         # Every raw row counts at step 0; from step 1 on, only the new listings do.
         raw = sold.selectExpr("snapshot_date", "1 AS copies", f"{REPEAT_STEP} AS failed_step")

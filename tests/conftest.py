@@ -9,7 +9,8 @@ from resaleworks.runtime import build_session
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, so that any dependence on the session's time zone shows.
@@ -23,7 +24,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data():
-    """A data folder with enough sales for the models' quality to be judged."""
+    """A data folder with enough sales for the models' quality to be assessed."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

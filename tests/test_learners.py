@@ -209,9 +209,8 @@ def test_a_target_with_fewer_rows_than_folds_is_left_out(spark):
     sales[1]["shipping_cad"] = None
     folded = with_folds(labelled(table_of(spark, "modeling_rows", sales)))
     candidates = fitting.for_all_targets(Candidate.of("ridge"))
-    assert [
-        row.target for row in fitting.out_of_fold(folded, candidates).collect()
-    ] == ["price"] * 3
+    predicted = fitting.out_of_fold(folded, candidates).collect()
+    assert [row.target for row in predicted] == ["price"] * 3
     assert list(selection.search(folded, candidates)) == ["price"]
 
 

@@ -42,9 +42,8 @@ class Binned:
 
     def added_by_bin(self, resampled):
         """Check that each example is there once, and return the added rows of each bin."""
-        assert sorted(
-            (r["target"], r["row_id"]) for r in resampled if not r["added"]
-        ) == sorted(self.by_id)
+        originals = [(row["target"], row["row_id"]) for row in resampled if not row["added"]]
+        assert sorted(originals) == sorted(self.by_id)
         assert all(row["bin"] == self.source(row)["bin"] for row in resampled)
         added = {key: [] for key in self.extra}
         for row in filter(lambda row: row["added"], resampled):
@@ -124,11 +123,8 @@ def test_small_bins_merge_into_the_nearest(counts, expected):
 def test_balance_plan_matches_the_binned_rows(spark, data, binned):
     plan = sampling.balance_plan(spark, data).collect()
     assert sum(row.source_rows for row in plan) == len(binned.by_id)
-    assert {
-        (row.target, row.bin): (row.bin_rows, row.wanted_rows - row.bin_rows) for row in plan
-    } == {
-        key: (len(rows), binned.extra[key]) for key, rows in binned.members.items()
-    }
+    sizes = {(row.target, row.bin): (row.bin_rows, row.wanted_rows - row.bin_rows) for row in plan}
+    assert sizes == {key: (len(rows), binned.extra[key]) for key, rows in binned.members.items()}
 
 
 @pytest.mark.parametrize(

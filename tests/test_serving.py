@@ -164,9 +164,8 @@ def test_the_gate_passes_over_newer_releases_that_drift_or_lack_a_document(spark
     gated = score.score_by_current_release(*arguments)
     assert gated.answers.select("release_id", "predicted_price_cad").collect() == [(6, 100.4)]
     passed_over = json.loads((tmp_path / "gate.json").read_text())["passed_over"]
-    assert [
-        (row["release_id"], row["verdict"]) for row in passed_over
-    ] == [(1, "missing"), (2, "refused")]
+    verdicts = [(row["release_id"], row["verdict"]) for row in passed_over]
+    assert verdicts == [(1, "missing"), (2, "refused")]
     with pytest.raises(
         parity.ParityError, match=r"target price, case 1 got (99\.9|100\.0).* expected 99"
     ):
@@ -183,12 +182,9 @@ def test_without_a_usable_release_nothing_is_scored(spark, tmp_path):
     appraisal = scoring.appraise(
         sales.withColumnRenamed("row_id", "listing_id"), releases, None
     ).first()
-    assert (
-        appraisal.release_id, appraisal.predicted_price, appraisal.verdict
-    ) == (None, None, None)
-    assert scoring.backtest(
-        sales, releases
-    ).isEmpty() and parity.record_newest(sales, releases).isEmpty()
+    assert appraisal.release_id is appraisal.predicted_price is appraisal.verdict is None
+    assert scoring.backtest(sales, releases).isEmpty()
+    assert parity.record_newest(sales, releases).isEmpty()
 
 
 def test_recorded_cases_are_sales_scored_by_the_newest_release(spark, data):
@@ -221,9 +217,8 @@ def test_exported_weights_reproduce_the_ridge_models(spark, data):
     vectors = sorted(run_sql(data, sampling_sql.FEATURE_VECTORS)[1])
     sales = sorted(stored_rows(data, "modeling_rows"), key=lambda sale: sale["row_id"])
     for target in TARGETS:
-        rows, usable = positions[
-            positions.target == target
-        ].sort_values("position"), brute_force.usable(sales, target)
+        rows = positions[positions.target == target].sort_values("position")
+        usable = brute_force.usable(sales, target)
         matrix = np.array([vector[2] for vector in vectors if vector[0] == target])
         assert np.allclose(
             matrix @ rows.weight + rows.intercept.iloc[0], brute_force.ridge_scores(usable, usable)
