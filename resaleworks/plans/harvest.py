@@ -55,6 +55,7 @@ def harvest(
     visited = materialize(visited_pages(responses, vocabulary, mode, queries, page_limit))
     listings = paging.new_listings(visited).select(*paging.SNAPSHOT_COLUMNS)
     write_snapshots(listings, folder)
+    log.info("Wrote the snapshots to %s/snapshots.", folder)
     refused = replace_table(paging.refused_crawls(visited), folder, "refused_crawls")
     for crawl in refused.take(REFUSALS_LOGGED):
         log.info(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from resaleworks.operators.cleaning import CleaningRules, of_mode
 from resaleworks.operators.releases import Releases
 from resaleworks.operators.splits import labelled
+from resaleworks.runtime import for_many_passes
 from resaleworks.sources.tables import read_table
 from resaleworks.vocabulary import Vocabulary
 
@@ -44,6 +45,11 @@ def examples(spark: SparkSession, folder: str) -> DataFrame:
     return labelled(table(spark, folder, "modeling_rows"))
 
 
+def reread_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The `examples`, for a query that makes many costly passes over them."""
+    return labelled(for_many_passes(table(spark, folder, "modeling_rows")))
+
+
 def releases(spark: SparkSession, folder: str) -> Releases:
     """The model releases of the data folder."""
     return Releases(table(spark, folder, "model_releases"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from resaleworks.functions.vectors import dense_vector
 from resaleworks.operators import binning, features, splits
 from resaleworks.operators.resampling import Resampler
-from resaleworks.queries.inputs import examples
+from resaleworks.queries.inputs import examples, reread_examples
 
 # The share of a row's search radius within which the quick neighbour search visits other cells.
 QUICK_SEARCH_THOROUGHNESS = 0.6
@@ -49,17 +49,17 @@ def oversample_jitter(spark: SparkSession, folder: str) -> DataFrame:
 
 def oversample_interpolated(spark: SparkSession, folder: str) -> DataFrame:
     """The sales plus synthetic ones that lie between rare sales and their nearest neighbours."""
-    return Resampler(examples(spark, folder)).interpolated()
+    return Resampler(reread_examples(spark, folder)).interpolated()
 
 
 def same_bin_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For each sale in a rare range, exactly the five most similar sales of that range."""
-    return Resampler(examples(spark, folder)).neighbours()
+    return Resampler(reread_examples(spark, folder)).neighbours()
 
 
 def approx_same_bin_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly the five most similar sales, for which fewer rows have to move."""
-    return Resampler(examples(spark, folder)).neighbours(QUICK_SEARCH_THOROUGHNESS)
+    return Resampler(reread_examples(spark, folder)).neighbours(QUICK_SEARCH_THOROUGHNESS)
 
 
 def numeric_constants(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ Result = TypeVar("Result")
 
 BROADCAST_ROWS = 1_000_000
 CONCURRENT_JOBS = 8
+ROWS_WORTH_SPREADING = 25_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
@@ -26,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listings and requests shuffle as few bytes but are costly to parse afterwards.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs hundreds of short queries; these cut what each costs before its first task.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -84,6 +87,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return over_all_cores(scan) if has_few_splits(scan) else scan
 
 
+def for_many_passes(scan: DataFrame) -> DataFrame:
+    """`spread` a scan once for a job that reads it again and again, if its size makes that pay."""
+    is_lopsided = has_few_splits(scan) and scan.count() > ROWS_WORTH_SPREADING
+    return materialize(over_all_cores(scan)) if is_lopsided else scan
+
+
 def fixed_partitions(spark: SparkSession) -> int:
     """The width of a shuffle that can't adapt at run time: as configured, else one per core."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resaleworks.functions.text import captured, non_empty
+from resaleworks.functions.text import captured
 from resaleworks.runtime import computed_once, has_few_splits, over_all_cores
 from resaleworks.schemas import LISTING, LISTING_FIELDS, LISTING_TEXT_FIELDS
 
