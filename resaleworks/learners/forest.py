@@ -11,6 +11,7 @@ each tree on its own bootstrap sample. To predict, rows are shuffled to their re
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -41,6 +42,7 @@ BATCH_SIZE = 50_000
 PREDICTION_TASK_ROWS = 50_000
 
 _NODE_TYPES = {"feature": np.int8, "value": np.float64, "left": np.int32, "right": np.int32}
+_PLAIN_FIELDS = ("grove_count", "trees", "score_range")
 _GROVES = f"region int, grove int, count long, {', '.join(f'`{n}` binary' for n in _NODE_TYPES)}"
 
 
@@ -54,6 +56,7 @@ class ForestModel:
     groves: DataFrame
     grove_count: int
     trees: int
+    score_range: Sequence[float]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         numbered = rows.withColumns(
@@ -76,19 +79,21 @@ class ForestModel:
             "*", "explode(sequence(0L, shifts - 1)) AS shift"
         )
         keys = ["region", "grove", "shift"]
+        lowest, highest = map(F.lit, self.score_range)
+        score = F.least(F.greatest(F.sum("votes") / self.trees, lowest), highest)
         scores = (
             costly_groups(tickets, keys)
             .cogroup(costly_groups(groves, keys))
             .applyInArrow(_vote, "ticket bigint, votes double")
             .groupBy("ticket")
-            .agg((F.sum("votes") / self.trees).alias("score"))
+            .agg(score.alias("score"))
         )
         return placed.join(scores, "ticket").select(*rows.columns, "score")
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         replace_table(self.groves, folder, "groves")
         trunk = {name: getattr(self.trunk, name).tolist() for name in _NODE_TYPES}
-        return {"trunk": trunk, "grove_count": self.grove_count, "trees": self.trees}
+        return {"trunk": trunk, **{name: getattr(self, name) for name in _PLAIN_FIELDS}}
 
     @classmethod
     def load(
@@ -98,7 +103,7 @@ class ForestModel:
             1, *(np.array(saved["trunk"][name], kind) for name, kind in _NODE_TYPES.items())
         )
         groves = spark.read.schema(_GROVES).parquet(f"{folder}/groves")
-        return cls(prep, trunk, groves, saved["grove_count"], saved["trees"])
+        return cls(prep, trunk, groves, *(saved[name] for name in _PLAIN_FIELDS))
 
 
 @dataclass(frozen=True)
@@ -108,6 +113,7 @@ class Regions:
     vectors: DataFrame
     trunk: Trees
     rows_per_region: float
+    score_range: Sequence[float]
 
 
 def prepare(sets: TrainingSets) -> dict[tuple, Regions]:
@@ -124,7 +130,8 @@ def prepare(sets: TrainingSets) -> dict[tuple, Regions]:
         share = min(sampled / prep.rows, 1)
         sampled_per_region = max(MIN_SAMPLED_PER_REGION, MIN_REGION_ROWS * share)
         sample = vectors.where(uniform(SEED, "trunk", "vector") < share).toArrow()
-        return Regions(vectors, _grow_trunk(sample, sampled_per_region), sampled_per_region / share)
+        trunk = _grow_trunk(sample, sampled_per_region)
+        return Regions(vectors, trunk, sampled_per_region / share, _score_range(sets.only(key)))
 
     keys = list(sets.preprocessing)
     return dict(zip(keys, concurrently(sets.rows.sparkSession, divide, keys)))
@@ -163,7 +170,15 @@ def fit(
         "*", f"explode(sequence(0, {grove_count - 1})) AS grove"
     )
     groves = costly_groups(placed, ["region", "grove"]).applyInArrow(grow_grove, _GROVES)
-    return ForestModel(prep, regions.trunk, materialize(groves), grove_count, trees)
+    return ForestModel(
+        prep, regions.trunk, materialize(groves), grove_count, trees, regions.score_range
+    )
+
+
+def _score_range(examples: DataFrame) -> list[float]:
+    """Just inside the log labels' range, which rounding would let a unanimous forest overstep."""
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    return [math.log1p(lowest) * (1 + 1e-15), math.log1p(highest) * (1 - 1e-15)]
 
 
 def _grow_trunk(sample: pa.Table, sampled_per_region: float) -> Trees:

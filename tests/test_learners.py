@@ -145,6 +145,17 @@ def test_a_forest_of_many_regions_groves_and_shifts(spark, monkeypatch):
         assert_meets_the_bar(target, rows, {target: brute_force.usable(sales, target)})
 
 
+def test_a_unanimous_forest_stays_within_the_training_labels(spark):
+    prices = {"Locked": 20.0, "Unlocked": 4000.0}
+    sales = [sale | {"price_cad": prices[sale["carrier_status"]]} for sale in invented_sales(80)]
+    examples = labelled(table_of(spark, "modeling_rows", sales)).where("target = 'price'")
+    candidates = {"price": [Candidate.of("random_forest", 30)]}
+    fits = fitting.fit_candidates(TrainingSets.of(examples), candidates)
+    for row in fitting.predictions(examples, fits).collect():
+        assert row.predicted == pytest.approx(row.actual, rel=1e-9)
+        assert 20 <= row.predicted <= 4000
+
+
 def test_adding_up_task_results_in_stages_trains_the_same_network(spark, monkeypatch):
     monkeypatch.setattr(TrainingSets, "tasks", lambda *_: 5)
     prices = labelled(
