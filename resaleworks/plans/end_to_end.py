@@ -78,9 +78,9 @@ class PagesToPrices:
 
     def _receipt(self, stage: str) -> list[str]:
         path = self._receipt_path(stage)
-        return documents.read_text(
-            self._spark, path
-        ).split() if documents.exists(self._spark, path) else []
+        if not documents.exists(self._spark, path):
+            return []
+        return documents.read_text(self._spark, path).split()
 
     def _harvest(self) -> None:
         harvest(self.responses, self.folder, self.rules.vocabulary, mode="sold")

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
@@ -21,19 +22,22 @@ CONCURRENT_JOBS = 8
 ROWS_WORTH_SPREADING = 25_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-SESSION_DEFAULTS = {
+# Settings that are fixed once Spark has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Listings and requests shuffle as few bytes but are costly to parse afterwards.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs hundreds of short queries; these cut what each costs before its first task.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster has its own. No result depends on them.
+SESSION_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listings and requests shuffle as few bytes but are costly to parse afterwards.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM only interprets longer methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams remember ids for ever, so their state belongs on disk rather than on the heap.
@@ -46,19 +50,27 @@ SESSION_DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings these jobs run best with; `settings` take precedence."""
-    config = SESSION_DEFAULTS | dict(settings or {})
-    return SparkSession.builder.appName("resaleworks").config(map=config).getOrCreate()
+    config = STARTUP_SETTINGS | dict(settings or {})
+    spark = SparkSession.builder.appName("resaleworks").config(map=config).getOrCreate()
+    for name, value in SESSION_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as the cluster names it in spark.checkpoint.dir."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if in_use is None or urlparse(configured).path not in in_use:
+            context.setCheckpointDir(configured)
+        return configured
+    if in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="resaleworks-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="resaleworks-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

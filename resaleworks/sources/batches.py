@@ -55,9 +55,9 @@ class BatchTable:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
 
-    def latest(self, keys: Sequence[str], before: int | None = None) -> DataFrame:
+    def latest(self, keys: Sequence[str]) -> DataFrame:
         """The table as a sequence of upserts: per key, the row of the last batch that has it."""
-        rows = self.read(before)
+        rows = self.read()
         values = [name for name in rows.columns if name not in (*keys, "batch")]
         newest = F.max_by(F.struct(*values), "batch").alias("newest")
         return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")

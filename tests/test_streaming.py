@@ -63,6 +63,22 @@ def test_first_copy_tracker(spark, small_data, tmp_path, deliver):
     assert_same_rows(tracker.table(), run_sql(small_data, cleaning_sql.FIRST_COPIES)[1])
 
 
+def test_a_job_that_keeps_running_takes_up_later_deliveries(spark, small_data, tmp_path):
+    raw, inbox = inputs.table(spark, small_data, "raw_listings"), f"{tmp_path}/inbox"
+    tracker = FirstCopyTracker(spark, str(tmp_path))
+    raw.where("raw_id % 2 = 1").write.parquet(inbox)
+    running = tracker.start(inbox, every="200 milliseconds")
+    try:
+        running.processAllAvailable()
+        raw.where("raw_id % 2 = 0").write.mode("append").parquet(inbox)
+        # The first wait can end with a trigger that had listed the inbox before the delivery.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_same_rows(tracker.table(), run_sql(small_data, cleaning_sql.FIRST_COPIES)[1])
+
+
 def test_request_scorer(spark, small_data, tmp_path, deliver, overlapping_requests):
     releases = inputs.releases(spark, small_data)
     scorer = deliver(
