@@ -10,11 +10,9 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resaleworks.functions.draws import SEED, shuffled_key
 from resaleworks.operators.features import Preprocessing, fit_preprocessing
 
-# The most rows of a training set that one task works through in a pass.
-MAX_TASK_ROWS = 1_000_000
-
 
 class Model(Protocol):
     """A fitted regressor together with its preprocessing."""
@@ -50,11 +48,15 @@ class TrainingSets:
         """The rows of one set."""
         return matching(self.rows, dict(zip(self.keys, key)))
 
-    def tasks(self, key: tuple, worth_a_task: int) -> int:
-        """How many tasks should share each pass over a set, given how many rows make one pay."""
-        rows = self.preprocessing[key].rows
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(2, min(cores, math.ceil(rows / worth_a_task)), math.ceil(rows / MAX_TASK_ROWS))
+
+def deal(rows: DataFrame, count: int, task_rows: int) -> DataFrame:
+    """Share `count` examples among tasks of about `task_rows`, in a random but fixed order.
+
+    Neither the layout of the input nor the size of the cluster has a say, so neither changes a fit.
+    """
+    placed = rows.withColumn("place", shuffled_key(SEED, "shard", "label", "row_id"))
+    shared = placed.repartition(math.ceil(count / task_rows), "place")
+    return shared.sortWithinPartitions("place").drop("place")
 
 
 def matching(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:

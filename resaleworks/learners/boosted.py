@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resaleworks.functions.draws import SEED
-from resaleworks.learners.base import TrainingSets
+from resaleworks.learners.base import TrainingSets, deal
 from resaleworks.operators.features import Preprocessing
 from resaleworks.runtime import concurrently, materialize
 from resaleworks.schemas import FEATURES
 
 HISTOGRAM_BINS = 64
 # Every tree level is a job, and a task on fewer rows spends most of its time shipping histograms.
-MIN_TASK_ROWS = 150_000
+TASK_ROWS = 150_000
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class BoostedModel:
     trees: GBTRegressionModel
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return self.trees.transform(_with_vector(rows, self.prep)).drop("vector")
+        return self.trees.transform(with_vector(rows, self.prep)).drop("vector")
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         self.trees.write().overwrite().save(f"{folder}/trees")
@@ -47,9 +47,9 @@ def prepare(sets: TrainingSets) -> dict[tuple, DataFrame]:
     """Each set's vectors and log labels, stored once for all the fits on it."""
 
     def vectors(key: tuple) -> DataFrame:
-        rows = _with_vector(sets.only(key), sets.preprocessing[key])
-        labelled = rows.select("vector", F.log1p("label").alias("label"))
-        return materialize(labelled.repartition(sets.tasks(key, MIN_TASK_ROWS)))
+        prep = sets.preprocessing[key]
+        rows = deal(with_vector(sets.only(key), prep), prep.rows, TASK_ROWS)
+        return materialize(rows.select("vector", F.log1p("label").alias("label")))
 
     keys = list(sets.preprocessing)
     return dict(zip(keys, concurrently(sets.rows.sparkSession, vectors, keys)))
@@ -82,6 +82,7 @@ def fit(
     return BoostedModel(prep, estimator.fit(vectors))
 
 
-def _with_vector(rows: DataFrame, prep: Preprocessing) -> DataFrame:
+def with_vector(rows: DataFrame, prep: Preprocessing) -> DataFrame:
+    """Add the `vector` that Spark ML's trees read."""
     size = {"ml_attr": {"num_attrs": len(FEATURES)}}
     return rows.select("*", array_to_vector(prep.tree_input()).alias("vector", metadata=size))

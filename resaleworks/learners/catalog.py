@@ -39,7 +39,7 @@ LEARNERS = {
     ),
     "random_forest": Learner(
         forest,
-        {"trees": 300},
+        {"trees": 300, "group_trees": 25},
         {
             "trees": [200, 400, 800],
             "depth": [None, 10, 20, 30],
@@ -78,7 +78,14 @@ LEARNERS = {
     ),
     "neural_net": Learner(
         network,
-        {"epochs": 300, "hidden": (128, 64), "learning_rate": 0.001, "batch_rows": 256},
+        {
+            "epochs": 300,
+            "hidden": (128, 64),
+            "learning_rate": 0.001,
+            "batch_rows": 256,
+            "shard_rows": 12_500,
+            "epochs_per_pass": 4,
+        },
         {
             "hidden": [(64,), (128, 64), (256, 128, 64)],
             "learning_rate": [0.0003, 0.001, 0.003],

@@ -1,218 +1,112 @@
-"""A fully grown random forest whose trees are a distributed table.
-
-With leaves of single rows a forest is far larger than its training data, so it can't be gathered
-on one machine as Spark ML's is. Here all trees share their top levels, the *trunk*, on which
-bootstrap samples of many rows would agree anyway. The trunk cuts the rows into *regions* of similar
-size. One shuffle sends each region to the tasks that finish the trees for it, a *grove* per task,
-each tree on its own bootstrap sample. To predict, rows are shuffled to their region's groves.
-(Finishing small subtrees inside tasks is the idea of PLANET, Panda et al., 2009.)
+"""A random forest of deep trees, by Spark ML's `RandomForestRegressor`.
+
+Spark ML gathers a model on one machine, and a tree with leaves of one row has more nodes than its
+training set has rows. So the forest is fitted in groups of trees with seeds of their own, each
+saved to the shared folder and released. Every tree draws its own bootstrap from all rows.
 """
 
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resaleworks.functions.draws import SEED, uniform
+from resaleworks.functions.draws import SEED
+from resaleworks.learners import boosted
 from resaleworks.learners.base import TrainingSets
-from resaleworks.learners.trees import LEAF, Trees, grow
 from resaleworks.operators.features import Preprocessing
-from resaleworks.runtime import concurrently, costly_groups, materialize
-from resaleworks.schemas import FEATURES
-from resaleworks.sources.tables import replace_table
-
-MIN_REGION_ROWS = 1500
-# The trunk is placed with a sample of this share of the rows, kept within these sizes. That also
-# bounds the number of regions.
-TRUNK_SHARE = 0.04
-MIN_TRUNK_SAMPLE, MAX_TRUNK_SAMPLE = 1000, 500_000
-MIN_SAMPLED_PER_REGION = 8
-# With fewer regions than this, their trees are shared among more groves.
-MIN_GROVES = 8
-# Sizes in rows times trees: what one task grows, and what it works on at once.
-GROVE_SIZE = 4_000_000
-BATCH_SIZE = 50_000
-PREDICTION_TASK_ROWS = 50_000
-
-_NODE_TYPES = {"feature": np.int8, "value": np.float64, "left": np.int32, "right": np.int32}
-_PLAIN_FIELDS = ("grove_count", "trees", "score_range")
-_GROVES = f"region int, grove int, count long, {', '.join(f'`{n}` binary' for n in _NODE_TYPES)}"
+from resaleworks.runtime import concurrently, materialize, scratch_folder
+
+# The deepest trees that Spark ML grows.
+MAX_DEPTH = 30
+# Enough for every phone model to have a bin of its own.
+HISTOGRAM_BINS = 40
+GROUPS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """The trunk, and for each of its regions `trees` subtrees in `grove_count` groves."""
+    """The folders of the saved groups, their number of `trees`, and the range of the labels."""
 
     family: ClassVar[str] = "forest"
     prep: Preprocessing
-    trunk: Trees
-    groves: DataFrame
-    grove_count: int
+    groups: Sequence[str]
     trees: int
     score_range: Sequence[float]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        numbered = rows.withColumns(
-            {"ticket": F.monotonically_increasing_id(), "vector": self.prep.tree_input()}
-        )
-        placed = materialize(numbered.withColumn("region", _region(self.trunk)))
-        # A crowded region is served in several shifts, each with its own copy of the groves.
-        # There is one row of demand per region, so no more than the trunk has leaves.
-        demand = placed.groupBy("region").agg(
-            F.ceil(F.count("*") / PREDICTION_TASK_ROWS).alias("shifts")
-        )
-        tickets = placed.join(F.broadcast(demand), "region").selectExpr(
-            "region",
-            f"explode(sequence(0, {self.grove_count - 1})) AS grove",
-            "pmod(xxhash64(ticket), shifts) AS shift",
-            "ticket",
-            "vector",
-        )
-        groves = self.groves.join(F.broadcast(demand), "region").selectExpr(
-            "*", "explode(sequence(0L, shifts - 1)) AS shift"
-        )
-        keys = ["region", "grove", "shift"]
-        lowest, highest = map(F.lit, self.score_range)
-        score = F.least(F.greatest(F.sum("votes") / self.trees, lowest), highest)
-        scores = (
-            costly_groups(tickets, keys)
-            .cogroup(costly_groups(groves, keys))
-            .applyInArrow(_vote, "ticket bigint, votes double")
-            .groupBy("ticket")
-            .agg(score.alias("score"))
-        )
-        return placed.join(scores, "ticket").select(*rows.columns, "score")
+        """A map over the rows for every few groups; nothing is shuffled."""
+        scored = boosted.with_vector(rows, self.prep).withColumn("score", F.lit(0.0))
+        for number, paths in enumerate(batched(self.groups, GROUPS_AT_ONCE)):
+            scored = materialize(scored) if number else scored
+            for group in concurrently(rows.sparkSession, RandomForestRegressionModel.load, paths):
+                total = F.col("score") + F.col("group_mean") * (group.getNumTrees / self.trees)
+                scored = group.transform(scored).withColumn("score", total).drop("group_mean")
+        low, high = map(F.lit, self.score_range)
+        return scored.withColumn("score", F.least(F.greatest("score", low), high)).drop("vector")
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        replace_table(self.groves, folder, "groves")
-        trunk = {name: getattr(self.trunk, name).tolist() for name in _NODE_TYPES}
-        return {"trunk": trunk, **{name: getattr(self, name) for name in _PLAIN_FIELDS}}
+        def copy(number: int) -> None:
+            RandomForestRegressionModel.load(self.groups[number]).save(f"{folder}/group-{number}")
+
+        for numbers in batched(range(len(self.groups)), GROUPS_AT_ONCE):
+            concurrently(spark, copy, numbers)
+        return {"groups": len(self.groups), "trees": self.trees, "score_range": self.score_range}
 
     @classmethod
     def load(
         cls, spark: SparkSession, folder: str, prep: Preprocessing, saved: dict
     ) -> ForestModel:
-        trunk = Trees(
-            1, *(np.array(saved["trunk"][name], kind) for name, kind in _NODE_TYPES.items())
-        )
-        groves = spark.read.schema(_GROVES).parquet(f"{folder}/groves")
-        return cls(prep, trunk, groves, *(saved[name] for name in _PLAIN_FIELDS))
+        groups = [f"{folder}/group-{number}" for number in range(saved["groups"])]
+        return cls(prep, groups, saved["trees"], saved["score_range"])
 
 
-@dataclass(frozen=True)
-class Regions:
-    """A set's distinct vectors, with the `rows` and mean `label` of each, and its trunk."""
-
-    vectors: DataFrame
-    trunk: Trees
-    rows_per_region: float
-    score_range: Sequence[float]
-
-
-def prepare(sets: TrainingSets) -> dict[tuple, Regions]:
-    """Cut each set into regions. No tree can part equal vectors, so they are merged first."""
-
-    def divide(key: tuple) -> Regions:
-        prep = sets.preprocessing[key]
-        vectors = materialize(
-            sets.only(key)
-            .groupBy(prep.tree_input().alias("vector"))
-            .agg(F.count("*").alias("rows"), F.round(F.avg(F.log1p("label")), 10).alias("label"))
-        )
-        sampled = min(max(prep.rows * TRUNK_SHARE, MIN_TRUNK_SAMPLE), MAX_TRUNK_SAMPLE)
-        share = min(sampled / prep.rows, 1)
-        sampled_per_region = max(MIN_SAMPLED_PER_REGION, MIN_REGION_ROWS * share)
-        sample = vectors.where(uniform(SEED, "trunk", "vector") < share).toArrow()
-        trunk = _grow_trunk(sample, sampled_per_region)
-        return Regions(vectors, trunk, sampled_per_region / share, _score_range(sets.only(key)))
-
-    keys = list(sets.preprocessing)
-    return dict(zip(keys, concurrently(sets.rows.sparkSession, divide, keys)))
+def prepare(sets: TrainingSets) -> dict[tuple, DataFrame]:
+    """The same vectors as boosted trees learn from."""
+    return boosted.prepare(sets)
 
 
 def fit(
-    regions: Regions,
+    vectors: DataFrame,
     prep: Preprocessing,
     trees: int,
+    group_trees: int,
     depth: int | None = None,
     min_leaf_rows: int = 1,
     feature_share: float = 1.0,
 ) -> ForestModel:
-    """Finish `trees` trees in every region; `depth` counts from the end of the trunk."""
-    region_count = int((regions.trunk.feature == LEAF).sum())
-    work = trees * regions.rows_per_region
-    for_parallelism = min(MIN_GROVES / region_count, work / BATCH_SIZE)
-    grove_count = min(trees, math.ceil(max(for_parallelism, work / GROVE_SIZE)))
-
-    def grow_grove(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        region, grove = (np.int32(part.as_py()) for part in key)
-        vectors, labels, copies = _sorted_columns(rows)
-        random = np.random.default_rng([SEED, region, grove])
-        own_trees = len(range(grove, trees, grove_count))
-        at_once = math.ceil(BATCH_SIZE / len(rows))
-        batches = []
-        for done in range(0, own_trees, at_once):
-            count = min(at_once, own_trees - done)
-            bootstraps = random.multinomial(copies.sum(), copies / copies.sum(), size=count)
-            grown = grow(vectors, labels, bootstraps, random, min_leaf_rows, depth, feature_share)
-            nodes = {name: getattr(grown, name).tobytes() for name in _NODE_TYPES}
-            batches.append({"region": region, "grove": grove, "count": grown.count, **nodes})
-        return pa.Table.from_pylist(batches)
-
-    placed = regions.vectors.withColumn("region", _region(regions.trunk)).selectExpr(
-        "*", f"explode(sequence(0, {grove_count - 1})) AS grove"
-    )
-    groves = costly_groups(placed, ["region", "grove"]).applyInArrow(grow_grove, _GROVES)
-    return ForestModel(
-        prep, regions.trunk, materialize(groves), grove_count, trees, regions.score_range
-    )
-
-
-def _score_range(examples: DataFrame) -> list[float]:
-    """Just inside the log labels' range, which rounding would let a unanimous forest overstep."""
-    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
-    return [math.log1p(lowest) * (1 + 1e-15), math.log1p(highest) * (1 - 1e-15)]
-
-
-def _grow_trunk(sample: pa.Table, sampled_per_region: float) -> Trees:
-    if not len(sample):
-        return Trees(1, *(np.array([LEAF], kind) for kind in _NODE_TYPES.values()))
-    vectors, labels, _ = _sorted_columns(sample)
-    random = np.random.default_rng(SEED)
-    # A trace of noise keeps the trunk dividing where all labels are equal, as with free shipping.
-    labels = labels + random.normal(0, 1e-3, len(labels))
-    return grow(vectors, labels, np.ones((1, len(labels))), random, sampled_per_region)
-
-
-def _region(trunk: Trees) -> Column:
-    def region(vectors: pa.Array) -> pa.Array:
-        return pa.array(trunk.leaves(_matrix(vectors))[0], pa.int32())
-
-    return F.arrow_udf(region, "int")("vector")
-
-
-def _vote(tickets: pa.Table, grove: pa.Table) -> pa.Table:
-    vectors, votes = _matrix(tickets["vector"].combine_chunks()), np.zeros(len(tickets))
-    for batch in grove.to_pylist():
-        nodes = (np.frombuffer(batch[name], kind) for name, kind in _NODE_TYPES.items())
-        trees = Trees(batch["count"], *nodes)
-        votes += trees.value[trees.leaves(vectors)].sum(axis=0)
-    return pa.table({"ticket": tickets["ticket"], "votes": votes})
-
-
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(-1, len(FEATURES))
-
-
-def _sorted_columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Vectors, labels and row counts in an order that doesn't depend on how they arrived."""
-    vectors = _matrix(rows["vector"].combine_chunks())
-    order = np.lexsort(vectors.T)
-    return vectors[order], rows["label"].to_numpy()[order], rows["rows"].to_numpy()[order]
+    """Fit `trees` trees, `group_trees` at a time. A depth of None is the greatest there is."""
+    spark, seeds = vectors.sparkSession, random.Random(SEED)
+    folder = scratch_folder(spark, "forest")
+
+    def fit_group(group: tuple[int, int]) -> str:
+        size, seed = group
+        estimator = RandomForestRegressor(
+            featuresCol="vector",
+            predictionCol="group_mean",
+            numTrees=size,
+            maxDepth=depth or MAX_DEPTH,
+            minInstancesPerNode=min_leaf_rows,
+            featureSubsetStrategy="all" if feature_share == 1 else str(feature_share),
+            maxBins=HISTOGRAM_BINS,
+            cacheNodeIds=True,
+            seed=seed,
+        )
+        estimator.fit(vectors).save(f"{folder}/{seed}")
+        return f"{folder}/{seed}"
+
+    plan = [(len(group), seeds.getrandbits(62)) for group in batched(range(trees), group_trees)]
+    groups = []
+    for some in batched(plan, GROUPS_AT_ONCE):
+        groups += concurrently(spark, fit_group, some)
+    # A few steps inwards, so that rounding on the way back to dollars can't leave the range.
+    low, high = vectors.agg(F.min("label"), F.max("label")).first()
+    margin = min(4 * math.ulp(high), (high - low) / 2)
+    return ForestModel(prep, groups, trees, [low + margin, high - margin])

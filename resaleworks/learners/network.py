@@ -1,8 +1,8 @@
 """A small fully connected regression network, which Spark ML lacks, trained data-parallel.
 
 In each pass, one Spark job, every task starts from the same weights and takes mini-batch AdamW
-steps over its own rows; the results are then averaged (local SGD). A pass is one epoch, or a few
-where shards are small. Tasks keep nothing between passes, so any can be lost and run again.
+steps over its own rows; the results are then averaged (local SGD). Tasks keep nothing between
+passes, so any can be lost and run again.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resaleworks.functions.draws import SEED, shuffled_key, uniform
-from resaleworks.learners.base import TrainingSets
+from resaleworks.functions.draws import SEED, uniform
+from resaleworks.functions.numbers import settled
+from resaleworks.learners.base import TrainingSets, deal
 from resaleworks.operators.features import Preprocessing
 from resaleworks.runtime import concurrently, materialize
 from resaleworks.schemas import CATEGORICALS, NUMERICS
@@ -30,12 +31,10 @@ VALIDATION_SHARE = 0.1
 PATIENCE = 25
 MIN_PROGRESS = 1e-5
 WEIGHT_DECAY = 1e-4
-MIN_TASK_ROWS = 12_000
 # The most task results that one place adds up; more are first added up by further tasks.
 MAX_RESULTS = 64
-# Weights are averaged once a task has taken this many steps, or run this many epochs.
-STEPS_PER_PASS = 128
-MAX_EPOCHS_PER_PASS = 5
+# Sparse vectors are written out for so many rows at a time.
+DENSE_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -50,12 +49,10 @@ class NetworkModel:
     epochs: int
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        width = self.prep.width
-        layers = _layers(np.array(self.weights), (width, *self.hidden, 1))
+        layers = _layers(np.array(self.weights), (self.prep.width, *self.hidden, 1))
 
         def output(features: pa.Array) -> pa.Array:
-            inputs = _dense(pa.RecordBatch.from_struct_array(features), width, np.float64)
-            return pa.array(_activations(layers, inputs)[-1][:, 0])
+            return pa.array(_outputs(layers, pa.RecordBatch.from_struct_array(features)))
 
         standardized = F.arrow_udf(output, "double")("vector")
         score = standardized * self.label_scale + self.prep.mean_label
@@ -73,55 +70,70 @@ class NetworkModel:
         return cls(prep, **saved)
 
 
+@dataclass(frozen=True)
+class Examples:
+    """A training set's sparse vectors, with its standardized labels as `goal`."""
+
+    rows: DataFrame
+    label_scale: float
+
+
 @dataclass(frozen=True)
 class Shards:
-    """A training set's sparse vectors and standardized labels, dealt out at random to `tasks`."""
+    """Examples that are dealt out at random to `tasks`."""
 
     rows: DataFrame
     tasks: int
-    label_scale: float
 
 
-def prepare(sets: TrainingSets) -> dict[tuple, Shards]:
-    """Shuffle each set once. Resampled rows validate or train together with their source."""
+def prepare(sets: TrainingSets) -> dict[tuple, Examples]:
+    """Encode each set. Resampled rows validate or train together with their source."""
 
-    def deal(key: tuple) -> Shards:
+    def encode(key: tuple) -> Examples:
         prep, rows = sets.preprocessing[key], sets.only(key)
-        tasks = sets.tasks(key, MIN_TASK_ROWS)
-        scale = rows.agg(F.stddev_pop(F.log1p("label"))).first()[0] or 1.0
+        scale = settled(rows.agg(F.stddev_pop(F.log1p("label"))).first()[0] or 1.0)
         encoded = prep.encode(rows).select(
+            "row_id",
+            "label",
             "vector.*",
             ((F.log1p("label") - prep.mean_label) / scale).cast("float").alias("goal"),
             (uniform(SEED, "validation", "row_id") < VALIDATION_SHARE).alias("validates"),
-            shuffled_key(SEED, "shard", "label", "row_id").alias("place"),
         )
-        shards = encoded.repartition(tasks, "place").sortWithinPartitions("place").drop("place")
-        return Shards(materialize(shards), tasks, scale)
+        return Examples(encoded, scale)
 
     keys = list(sets.preprocessing)
-    return dict(zip(keys, concurrently(sets.rows.sparkSession, deal, keys)))
+    return dict(zip(keys, concurrently(sets.rows.sparkSession, encode, keys)))
 
 
 def fit(
-    shards: Shards,
+    examples: Examples,
     prep: Preprocessing,
     epochs: int,
     hidden: Sequence[int],
     learning_rate: float,
     batch_rows: int,
+    shard_rows: int,
+    epochs_per_pass: int,
 ) -> NetworkModel:
-    """Train for at most `epochs`, and keep the weights of the epoch that validated best."""
-    steps_per_epoch = prep.rows / shards.tasks / batch_rows
-    per_pass = min(epochs, MAX_EPOCHS_PER_PASS, math.ceil(STEPS_PER_PASS / steps_per_epoch))
+    """Train for at most `epochs`, and keep the weights of the epoch that validated best.
+
+    Each task trains on about `shard_rows` rows, and weights are averaged every `epochs_per_pass`.
+    """
+    dealt = materialize(deal(examples.rows, prep.rows, shard_rows).drop("row_id", "label"))
+    shards = Shards(dealt.persist(), math.ceil(prep.rows / shard_rows))
     shape = (prep.width, *hidden, 1)
+    per_pass = min(epochs, epochs_per_pass)
     first = _Pass(shape, learning_rate, batch_rows, per_pass, _initial_state(shape))
     best_loss, best_epoch, best_weights = math.inf, 0, first.state[0]
-    for epoch, (weights, loss) in zip(range(1, epochs + 1), _validated_epochs(shards, first)):
-        if loss is None or loss < best_loss - MIN_PROGRESS:
-            best_loss, best_epoch, best_weights = loss, epoch, weights
-        if epoch - best_epoch == PATIENCE:
-            break
-    return NetworkModel(prep, list(hidden), best_weights.tolist(), shards.label_scale, epoch)
+    try:
+        for epoch, (weights, loss) in zip(range(1, epochs + 1), _validated_epochs(shards, first)):
+            if loss is None or loss < best_loss - MIN_PROGRESS:
+                best_loss, best_epoch, best_weights = loss, epoch, weights
+            if epoch - best_epoch == PATIENCE:
+                break
+    finally:
+        shards.rows.unpersist()
+    return NetworkModel(prep, list(hidden), best_weights.tolist(), examples.label_scale, epoch)
 
 
 @dataclass(frozen=True)
@@ -152,8 +164,7 @@ class _Pass:
     def _error(self, weights: np.ndarray, batches: list[pa.RecordBatch]) -> float:
         layers, total = _layers(weights, self.shape), 0.0
         for batch in batches:
-            outputs = _activations(layers, _dense(batch, self.shape[0], np.float32))[-1][:, 0]
-            total += float(np.square(outputs - batch["goal"].to_numpy()).sum())
+            total += float(np.square(_outputs(layers, batch) - batch["goal"].to_numpy()).sum())
         return total
 
     def _train(self, batches: list[pa.RecordBatch]) -> tuple[list[np.ndarray], int]:
@@ -177,10 +188,9 @@ class _Pass:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             shuffled = batch.take(random.permutation(len(batch)))
-            inputs, goals = _dense(shuffled, self.shape[0], np.float32), shuffled["goal"].to_numpy()
-            for start in range(0, len(batch), self.batch_rows):
-                rows = slice(start, start + self.batch_rows)
-                yield inputs[rows], goals[rows]
+            for part in _slices(shuffled, max(DENSE_ROWS // self.batch_rows, 1) * self.batch_rows):
+                inputs, goals = _dense(part, self.shape[0], np.float32), part["goal"].to_numpy()
+                yield from zip(_slices(inputs, self.batch_rows), _slices(goals, self.batch_rows))
 
 
 def _validated_epochs(shards: Shards, work: _Pass) -> Iterator[tuple[np.ndarray, float | None]]:
@@ -234,6 +244,16 @@ def _activations(layers: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarra
     return values
 
 
+def _outputs(layers: list[np.ndarray], batch: pa.RecordBatch) -> np.ndarray:
+    width, kind = len(layers[0]) - 1, layers[0].dtype
+    parts = _slices(batch, DENSE_ROWS) or [batch]
+    return np.concatenate([_activations(layers, _dense(p, width, kind))[-1][:, 0] for p in parts])
+
+
+def _slices(rows: Sequence, size: int) -> list:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
 def _gradient(
     weights: np.ndarray, shape: Sequence[int], inputs: np.ndarray, goals: np.ndarray
 ) -> np.ndarray:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,7 +73,32 @@ def score_together(
     return paired.select(*rows.columns, "model_no", linear_score().alias("score"))
 
 
-def prepare(sets: TrainingSets) -> dict[tuple, np.ndarray]:
+@dataclass(frozen=True)
+class Sums:
+    """The matrix of summed products, without the rows of the categorical that is most `wide`.
+
+    No sale has two of its categories, so their products with each other are just their counts.
+    `cross` has the rows of all other, `narrow`, positions.
+    """
+
+    wide: np.ndarray
+    narrow: np.ndarray
+    cross: np.ndarray
+
+    @classmethod
+    def of(cls, entries: pd.DataFrame, prep: Preprocessing) -> Sums:
+        """Arrange the entries (i, j, total) of one triangle of the matrix."""
+        size, wide = prep.width + 2, max(_blocks(prep), key=len)
+        narrow = np.setdiff1d(np.arange(size), wide)
+        cross = np.zeros((len(narrow), size))
+        i, j, totals = (entries[name].to_numpy() for name in ("i", "j", "total"))
+        for rows, columns in ((i % size, j), (j % size, i)):
+            kept = np.isin(rows, narrow)
+            cross[np.searchsorted(narrow, rows[kept]), columns[kept]] = totals[kept]
+        return cls(wide, narrow, cross)
+
+
+def prepare(sets: TrainingSets) -> dict[tuple, Sums]:
     """Per training set, the sums over its rows of all products of two vector entries.
 
     Rows with the same categories have their non-zero entries in the same positions, so they are
@@ -96,23 +122,43 @@ def prepare(sets: TrainingSets) -> dict[tuple, np.ndarray]:
         .groupBy(*sets.keys, "i", "j")
         .agg(F.expr(f"sum(sums[i_factor * {len(factors)} + j_factor]) AS total"))
     )
-    matrices = {key: np.zeros((prep.width + 2,) * 2) for key, prep in sets.preprocessing.items()}
-    for key, part in entries.toArrow().to_pandas().groupby(list(sets.keys)):
-        matrices[key][part.i, part.j] = matrices[key][part.j, part.i] = part.total
-    return matrices
+    return {
+        key: Sums.of(part, sets.preprocessing[key])
+        for key, part in entries.toArrow().to_pandas().groupby(list(sets.keys))
+    }
+
 
+def fit(sums: Sums, prep: Preprocessing, alpha: float) -> LinearModel:
+    """Minimize the summed squared error plus `alpha` times the squared weights.
 
-def fit(sums: np.ndarray, prep: Preprocessing, alpha: float) -> LinearModel:
-    """Minimize the summed squared error plus `alpha` times the squared weights."""
-    system = sums[:_LABEL, :_LABEL] + np.diag([alpha] * prep.width + [0.0])
+    The weights of the widest categorical are eliminated first, so the system that is solved stays
+    small however many categories that one has.
+    """
+    positions = sums.narrow[:_LABEL]
     # At the optimum the weights of each categorical sum to 0, as the free intercept takes any
     # common part. Saying so changes no result, but keeps the system well conditioned when the
     # rows outnumber the penalty by many orders of magnitude.
-    start = len(NUMERICS)
-    for name in CATEGORICALS:
-        block = slice(start, start + len(prep.categories[name]))
-        if sums[_ONE, block].sum() == prep.rows:
-            system[block, block] += prep.rows
-        start = block.stop
-    *weights, intercept = np.linalg.solve(system, sums[:_LABEL, _LABEL]).tolist()
+    complete = [block for block in _blocks(prep) if sums.cross[_ONE, block].sum() == prep.rows]
+    equations = np.pad(sums.cross[:_LABEL], ((0, len(complete)), (0, 0)))
+    for number, block in enumerate(complete):
+        equations[len(positions) + number, block] = prep.rows
+    equations[np.arange(len(positions) - 1), positions[:-1]] += alpha
+    constraints = np.pad(equations[len(positions) :, positions], ((0, 0), (0, len(complete))))
+    system = np.hstack([equations[:, positions], constraints.T])
+
+    coupling, diagonal = equations[:, sums.wide], sums.cross[_ONE, sums.wide] + alpha
+    wide_goals, scaled = sums.cross[_LABEL, sums.wide], coupling / diagonal
+    goals = equations[:, _LABEL] - scaled @ wide_goals
+    solved = np.linalg.solve(system - scaled @ coupling.T, goals)
+    solution = np.empty(prep.width + 1)
+    solution[positions] = solved[: len(positions)]
+    solution[sums.wide] = (wide_goals - coupling.T @ solved) / diagonal
+    *weights, intercept = solution.tolist()
     return LinearModel(prep, intercept, weights)
+
+
+def _blocks(prep: Preprocessing) -> list[np.ndarray]:
+    """The vector positions of each categorical."""
+    sizes = [len(prep.categories[name]) for name in CATEGORICALS]
+    bounds = itertools.accumulate(sizes, initial=len(NUMERICS))
+    return [np.arange(start, end) for start, end in itertools.pairwise(bounds)]

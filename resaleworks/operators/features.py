@@ -26,9 +26,9 @@ from resaleworks.schemas import CATEGORICALS, NUMERICS
 
 # Jitter adds noise of this share of a column's standard deviation.
 NOISE_SHARE = 0.05
-# Models are dense in their vector positions, so these can't be allowed to grow with the data.
-MAX_CATEGORIES = 4096
-MAX_TRAINING_SETS = 32
+# A model holds a number for each category. More of them than a machine can hold are no categories
+# but ids, and end the fit with a message rather than with a lack of memory.
+MAX_COLLECTED = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -148,7 +148,7 @@ def fit_preprocessing(examples: DataFrame, keys: Sequence[str]) -> dict[tuple, P
     numerics, categories = defaultdict(dict), defaultdict(list)
     constant_rows, found = concurrently(
         examples.sparkSession,
-        lambda summary: collect_bounded(summary, MAX_CATEGORIES * MAX_TRAINING_SETS, "categories"),
+        lambda summary: collect_bounded(summary, MAX_COLLECTED, "categories"),
         [numeric_constants(examples, keys), _category_statistics(examples, keys)],
     )
     for row in constant_rows:
@@ -159,8 +159,6 @@ def fit_preprocessing(examples: DataFrame, keys: Sequence[str]) -> dict[tuple, P
     def assemble(key: tuple) -> Preprocessing:
         constants = [numerics[key][name] for name in NUMERICS]
         seen = {name: categories[key, name] for name in CATEGORICALS}
-        if sum(map(len, seen.values())) > MAX_CATEGORIES:
-            raise ValueError(f"Training set {key} has more than {MAX_CATEGORIES} categories.")
         label_sum = sum(row.n * row.mean_label for row in seen[CATEGORICALS[0]])
         return Preprocessing(
             rows=constants[0].rows,

@@ -5,16 +5,20 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import functions as F
 
 from resaleworks.functions.vectors import dense_vector
-from resaleworks.learners import fitting, forest, network, trees
+from resaleworks.learners import fitting, network, ridge
 from resaleworks.learners.base import TrainingSets
+from resaleworks.learners.boosted import with_vector
 from resaleworks.learners.catalog import LEARNERS, Candidate, search_candidates
 from resaleworks.operators.features import numeric_constants
-from resaleworks.operators.splits import labelled, with_folds
+from resaleworks.operators.splits import labelled, with_folds, with_split
 from resaleworks.plans import selection
 from resaleworks.queries import learning
-from resaleworks.schemas import FEATURES, TARGETS
+from resaleworks.runtime import materialize
+from resaleworks.schemas import FEATURES, TABLES, TARGETS
 from resaleworks.sources.models import ModelSet
 from tests import brute_force
 from tests.support import assert_same_rows, invented_sales, stored_rows, table_of
@@ -90,7 +94,7 @@ def test_tree_ensembles_predict_held_out_sales(spark, data, usable, query):
 
 
 def test_boosted_presets_predict_held_out_sales(spark, data, usable):
-    for target, rows in by_target(learning.fit_boosted_presets(spark, data)):
+    for target, rows in by_target(learning.fit_boosted_presets(spark, data, round_limit=10)):
         for learner in learning.LARGE_PRESETS:
             assert_meets_the_bar(target, rows[rows.learner == learner], usable)
 
@@ -101,48 +105,62 @@ def test_network_predicts_held_out_sales_and_stops_early(spark, data, usable):
         assert rows.epochs.between(network.PATIENCE + 1, 299).all()
 
 
-def best_split_prediction(vectors, labels, weights, depth):
-    """What a tree of this depth predicts for its training rows, by trying every split."""
-    splits = [column <= value for column in vectors.T for value in np.unique(column)[:-1]]
-    if not depth or not splits:
-        return np.full(len(labels), np.average(labels, weights=weights))
-
-    def predicted(left, levels):
-        result = np.empty(len(labels))
-        for side in (left, ~left):
-            result[side] = best_split_prediction(vectors[side], labels[side], weights[side], levels)
-        return result
-
-    return predicted(
-        min(splits, key=lambda left: weights @ (predicted(left, 0) - labels) ** 2), depth - 1
-    )
-
-
-@pytest.mark.parametrize("depth", [1, 3, 30])
-def test_grown_trees_make_the_best_split_at_every_node(depth):
-    random = np.random.default_rng(depth)
-    vectors, labels = random.integers(0, 5, (90, 3)).astype(float), random.normal(size=90)
-    bootstraps = random.poisson(1, (4, 90))
-    grown = trees.grow(vectors, labels, bootstraps, random, depth=depth)
-    for predicted, weights in zip(grown.value[grown.leaves(vectors)], bootstraps):
-        drawn = weights > 0
-        expected = best_split_prediction(vectors[drawn], labels[drawn], weights[drawn], depth)
-        assert np.allclose(predicted[drawn], expected)
-
-
-def test_a_forest_of_many_regions_groves_and_shifts(spark, monkeypatch):
-    for name, value in {
-        "MIN_REGION_ROWS": 40,
-        "GROVE_SIZE": 300,
-        "PREDICTION_TASK_ROWS": 25,
-    }.items():
-        monkeypatch.setattr(forest, name, value)
-    sales = invented_sales(1200)
-    holdout = selection.Holdout.of(table_of(spark, "modeling_rows", sales))
-    fits = holdout.fit(fitting.for_all_targets(Candidate.of("random_forest", 20)))
-    assert all(fit.model.grove_count == 3 and len(fit.model.trunk.feature) > 20 for fit in fits)
-    for target, rows in by_target(fitting.predictions(holdout.examples, fits)):
-        assert_meets_the_bar(target, rows, {target: brute_force.usable(sales, target)})
+def price_examples(spark, sales):
+    return labelled(table_of(spark, "modeling_rows", sales)).where("target = 'price'")
+
+
+def test_every_tree_of_a_forest_has_its_own_bootstrap_and_its_own_top(spark):
+    # With prices of pure noise, no first split is better than the others.
+    noise = np.random.default_rng(1).uniform(20, 4000, 300).tolist()
+    sales = [sale | {"price_cad": price} for sale, price in zip(invented_sales(300), noise)]
+    candidates = {"price": [Candidate.of("random_forest", trees=9, group_trees=2, depth=4)]}
+    examples = price_examples(spark, sales)
+    (fit,) = fitting.fit_candidates(TrainingSets.of(examples), candidates)
+    groups = [RandomForestRegressionModel.load(path) for path in fit.model.groups]
+    trees = [tree for group in groups for tree in group.trees]
+    descriptions = [tree.toDebugString.splitlines()[1:] for tree in trees]
+    assert len(set(map(tuple, descriptions))) == 9
+    assert len({lines[0] for lines in descriptions}) >= 5
+    nodes = spark.read.parquet(*[f"{path}/data" for path in fit.model.groups])
+    weights = nodes.where("nodeData.id = 0").selectExpr("nodeData.impurityStats[0]").collect()
+    assert all(240 < weight < 360 for (weight,) in weights) and len(set(weights)) > 1
+    for row in with_vector(fit.model.transform(examples), fit.model.prep).take(3):
+        assert row.score == pytest.approx(np.mean([tree.predict(row.vector) for tree in trees]))
+
+
+def test_neither_test_labels_nor_partitions_nor_cores_change_a_model(spark, monkeypatch):
+    def predictions(examples, cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        holdout = selection.Holdout(materialize(examples.repartition(cores)))
+        candidates = [
+            Candidate.of("ridge"),
+            Candidate.of("boosted_sampled", 2),
+            Candidate.of("random_forest", 2, depth=5),
+            Candidate.of("neural_net", 4, shard_rows=60),
+        ]
+        predicted = fitting.predictions(holdout.examples, holdout.fit({"price": candidates}))
+        return predicted.select("fit", "row_id", "predicted").collect()
+
+    examples = with_split(price_examples(spark, invented_sales(200)))
+    spoiled = examples.withColumn("label", F.expr("if(split = 'test', 7 * label, label)"))
+    assert_same_rows(predictions(spoiled, cores=4), predictions(examples, cores=2))
+
+
+def test_ten_thousand_locations(spark):
+    sales = [sale | {"location": f"town {n}"} for n, sale in enumerate(invented_sales(10_000))]
+    stored = spark.createDataFrame(sales, TABLES["modeling_rows"])
+    examples = materialize(labelled(stored).where("target = 'price'"))
+    sets = TrainingSets.of(examples)
+    prep = sets.preprocessing["price",]
+    assert len(prep.encode(examples).select(dense_vector()).first()[0]) == prep.width > 10_000
+    assert len(ridge.prepare(sets)["price",].cross) < 30
+    fits = fitting.fit_candidates(sets, {"price": [Candidate.of("ridge"), Candidate.of("boosted", 2)]})
+    assert all(error.r2 > 0.8 for error in fitting.errors(examples, fits))
+    # At the optimum, the residual of a town's only sale is the penalty times the town's weight.
+    positions = prep.encoder()["location"]
+    for row in fits[0].model.transform(examples).take(20):
+        weight = fits[0].model.weights[positions[row.location]]
+        assert math.log1p(row.label) - row.score == pytest.approx(weight, abs=1e-9)
 
 
 def test_a_unanimous_forest_stays_within_the_training_labels(spark):
@@ -157,11 +175,8 @@ def test_a_unanimous_forest_stays_within_the_training_labels(spark):
 
 
 def test_adding_up_task_results_in_stages_trains_the_same_network(spark, monkeypatch):
-    monkeypatch.setattr(TrainingSets, "tasks", lambda *_: 5)
-    prices = labelled(
-        table_of(spark, "modeling_rows", invented_sales(200))
-    ).where("target = 'price'")
-    sets, candidates = TrainingSets.of(prices), {"price": [Candidate.of("neural_net", 2)]}
+    sets = TrainingSets.of(price_examples(spark, invented_sales(200)))
+    candidates = {"price": [Candidate.of("neural_net", 2, shard_rows=40)]}
     (at_once,) = fitting.fit_candidates(sets, candidates)
     monkeypatch.setattr(network, "MAX_RESULTS", 2)
     (staged,) = fitting.fit_candidates(sets, candidates)

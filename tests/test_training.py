@@ -9,10 +9,10 @@ from datetime import date
 import numpy as np
 import pytest
 
-from resaleworks.learners.catalog import LEARNERS
+from resaleworks.learners.catalog import LEARNERS, Candidate
 from resaleworks.operators.resampling import SAMPLINGS
 from resaleworks.plans.selection import QUICK, Holdout
-from resaleworks.plans.train import train
+from resaleworks.plans.train import train, train_one
 from resaleworks.queries import evaluation, evaluation_sql, learning
 from resaleworks.schemas import MODELING_COLUMNS, TARGETS
 from resaleworks.sources.models import ModelSet
@@ -32,7 +32,7 @@ def per_target(result):
 
 
 def test_sweep_compares_every_learner_under_every_sampling(spark, data):
-    for target, rows in per_target(learning.model_sweep(spark, data)):
+    for target, rows in per_target(learning.model_sweep(spark, data, round_limit=10)):
         rows = rows.sort_values("fit_no")
         assert list(rows.fit_no) == list(range(1, 29))
         assert list(zip(rows.sampling, rows.learner)) == [
@@ -46,7 +46,7 @@ def test_sweep_compares_every_learner_under_every_sampling(spark, data):
 
 
 def test_tuning_keeps_the_better_version(spark, data):
-    for _, rows in per_target(learning.tune_boosted_trees(spark, data)):
+    for _, rows in per_target(learning.tune_boosted_trees(spark, data, round_limit=10)):
         assert list(rows.draw_no) == [1, 2, 3, 4, 5]
         assert not rows.duplicated(["learning_rate", "rounds", "max_leaves"]).any()
         assert list(rows.index[rows.is_best]) == [rows.cv_rmse.idxmin()]
@@ -66,7 +66,7 @@ def test_calibrated_bands_cover_four_fifths_of_held_out_sales(spark, data):
 
 
 def test_quick_training_finds_good_calibrated_models(spark, data):
-    for target, rows in per_target(learning.train_price_models(spark, data)):
+    for target, rows in per_target(learning.train_price_models(spark, data, round_limit=10)):
         (row,) = rows.itertuples()
         assert row.n_test == math.ceil((row.n_train + row.n_test) / 5)
         assert row.mae <= row.rmse <= row.sweep_best_rmse and row.p10 <= row.p90
@@ -98,6 +98,17 @@ def test_training_writes_outputs_that_agree_and_replace_older_ones(spark, tmp_pa
     assert spark.read.parquet(f"{reports}/predicted_vs_actual").count() == 40
 
 
+@pytest.mark.parametrize(("limit", "fitted"), [(None, 3), (2, 2)])
+def test_the_metadata_states_the_trees_that_were_fitted(spark, limit, fitted):
+    sales = table_of(spark, "modeling_rows", invented_sales(100))
+    candidate = Candidate.of("boosted", limit, rounds=3)
+    models = train_one(sales, candidate, date(2026, 10, 1), with_bands=False)
+    assert models.metadata["round_limit"] == limit
+    for target, model in models.models.items():
+        stated = models.details(target)["best_params"]["rounds"]
+        assert model.trees.getNumTrees == int(stated) == fitted
+
+
 def test_reports_state_the_logged_results(spark, data):
     reports = dict(evaluation.comparison_report(spark, data).collect())
     for run, _, learner, sampling, _, _, rmse, mae, _ in run_sql(
