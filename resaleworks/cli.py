@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from resaleworks.learners.catalog import LEARNERS
 from resaleworks.operators import cleaning
@@ -18,9 +18,12 @@ from resaleworks.operators.resampling import SAMPLINGS
 from resaleworks.plans import score, selection
 from resaleworks.plans.clean import clean_files, clean_harvest, clean_history
 from resaleworks.plans.end_to_end import STAGES, PagesToPrices
-from resaleworks.plans.export import export, load_export
+from resaleworks.plans.export import export, load_export, serving_document
 from resaleworks.plans.harvest import harvest
+from resaleworks.plans.history import RawHistory
 from resaleworks.plans.merge import MergedListings
+from resaleworks.plans.publish import ReleaseStore
+from resaleworks.plans.refresh import refresh
 from resaleworks.plans.train import train
 from resaleworks.runtime import build_session
 from resaleworks.sources import documents
@@ -44,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("resaleworks").setLevel(logging.INFO)
     try:
         arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
-    except (FileNotFoundError, ParityError) as error:
+    except (FileExistsError, FileNotFoundError, ParityError) as error:
         sys.exit(str(error))
 
 
@@ -69,6 +72,16 @@ def _clean(spark: SparkSession, given: Arguments) -> None:
         clean_files(files, given.out, rules)
 
 
+def _ingest(spark: SparkSession, given: Arguments) -> None:
+    """Append new harvested crawls and CSV snapshots to a raw history."""
+    RawHistory(spark, given.out).append(given.loaded_at, *_snapshots(spark, given))
+
+
+def _refresh(spark: SparkSession, given: Arguments) -> None:
+    """Ingest new snapshots, merge them into the modeling table, and publish that as CSV."""
+    refresh(spark, given.history, given.out, _rules(spark, given), *_snapshots(spark, given))
+
+
 def _audit(spark: SparkSession, given: Arguments) -> None:
     """Quarantine the rows of a raw history that cleaning drops, with their reasons."""
     raw = cleaning.of_mode(read_table(spark, "raw_listings", given.history), given.mode)
@@ -109,15 +122,26 @@ def _export(spark: SparkSession, given: Arguments) -> None:
     )
 
 
+def _publish(spark: SparkSession, given: Arguments) -> None:
+    """Add saved models of any family to a store of releases."""
+    models, sales = ModelSet.load(spark, given.models), read_modeling_table(spark, given.sales)
+    document = serving_document(models, sales, _vocabulary(spark, given))
+    ReleaseStore(spark, given.out).publish(given.release_id, models, document)
+
+
 def _score(spark: SparkSession, given: Arguments) -> None:
-    """Answer requests by saved models, by a checked export, or by a table of releases."""
+    """Answer requests by saved models, by a checked export, or by a table or store of releases."""
+    if sum(map(bool, (given.models, given.export, given.releases or given.store))) != 1:
+        sys.exit("Give --models, or --export, or one or both of --releases and --store.")
     requests = read_table(spark, "price_requests", given.requests)
     vocabulary = _vocabulary(spark, given)
-    if not given.releases:
-        models = ModelSet.load(spark, given.models) if given.models else load_export(
-            spark, given.export
-        )
-        score.score_by_models(requests, models, given.out, vocabulary)
+    if given.models:
+        score.score_by_models(requests, ModelSet.load(spark, given.models), given.out, vocabulary)
+    elif given.export:
+        models, own_vocabulary = load_export(spark, given.export)
+        score.score_by_models(requests, models, given.out, own_vocabulary)
+    elif given.fallback:
+        score.score_with_fallback(requests, _releases(spark, given), given.out, vocabulary)
     elif given.gated or given.pin is not None:
         score.score_by_current_release(
             requests, _releases(spark, given), given.out, vocabulary, given.pin
@@ -139,8 +163,10 @@ def _run_all(spark: SparkSession, given: Arguments) -> None:
 
 def _stream(spark: SparkSession, given: Arguments) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    if (given.job == "clean" and not given.as_of) or (given.job == "score" and not given.releases):
-        sys.exit("The clean stream needs --as-of, and the score stream needs --releases.")
+    if given.job == "clean" and not given.as_of:
+        sys.exit("The clean stream needs --as-of.")
+    if given.job == "score" and not (given.releases or given.store):
+        sys.exit("The score stream needs --releases or --store.")
     vocabulary = _vocabulary(spark, given)
     jobs = {
         "harvest": lambda: PageHarvester(spark, given.out, vocabulary),
@@ -163,7 +189,15 @@ def _rules(spark: SparkSession, given: Arguments) -> cleaning.CleaningRules:
 
 
 def _releases(spark: SparkSession, given: Arguments) -> Releases:
-    return Releases(read_table(spark, "model_releases", given.releases))
+    listed = read_table(spark, "model_releases", given.releases) if given.releases else None
+    return ReleaseStore(spark, given.store).releases(listed) if given.store else Releases(listed)
+
+
+def _snapshots(spark: SparkSession, given: Arguments) -> tuple[DataFrame | None, DataFrame | None]:
+    return (
+        read_snapshots(spark, given.harvest) if given.harvest else None,
+        read_snapshot_files(spark, given.csv_folder, mode="*") if given.csv_folder else None,
+    )
 
 
 def _effort(given: Arguments) -> selection.Effort:
@@ -191,6 +225,14 @@ def _parser() -> argparse.ArgumentParser:
             "--as-of", type=datetime.fromisoformat, required=required, help=explanation
         )
 
+    def snapshots(job: argparse.ArgumentParser) -> None:
+        job.add_argument("--harvest", metavar="FOLDER", help="the output of the harvest job")
+        job.add_argument("--csv-folder", metavar="FOLDER", help="phones_<mode>_<date>.csv files")
+
+    def releases(job: argparse.ArgumentParser) -> None:
+        job.add_argument("--releases", metavar="PATH", help="a table of releases")
+        job.add_argument("--store", metavar="FOLDER", help="the output of the publish job")
+
     def effort(job: argparse.ArgumentParser) -> None:
         job.add_argument("--quick", action="store_true", help="two learners, two samplings")
         job.add_argument("--learners", nargs="+", choices=list(LEARNERS))
@@ -211,6 +253,14 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--mode", choices=MODES, default="sold")
     as_of(job)
 
+    job = command("ingest", _ingest)
+    job.add_argument("--loaded-at", type=datetime.fromisoformat, required=True, metavar="UTC_TIME")
+    snapshots(job)
+
+    job = command("refresh", _refresh, "--history")
+    snapshots(job)
+    as_of(job)
+
     job = command("audit", _audit, "--history")
     job.add_argument("--mode", choices=MODES, default="sold")
     as_of(job)
@@ -230,11 +280,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("export", _export, "--models", "--sales")
 
+    job = command("publish", _publish, "--models", "--sales")
+    job.add_argument("--release-id", type=int, required=True)
+
     job = command("score", _score, "--requests")
-    source = job.add_mutually_exclusive_group(required=True)
-    source.add_argument("--models", metavar="FOLDER")
-    source.add_argument("--export", metavar="FOLDER")
-    source.add_argument("--releases", metavar="PATH")
+    job.add_argument("--models", metavar="FOLDER")
+    job.add_argument("--export", metavar="FOLDER")
+    releases(job)
+    job.add_argument("--fallback", action="store_true", help="own release if it passes, else newest")
     job.add_argument("--gated", action="store_true", help="use the newest release that passes")
     job.add_argument("--pin", type=int, metavar="RELEASE_ID", help="use this release, if it passes")
 
@@ -245,6 +298,6 @@ def _parser() -> argparse.ArgumentParser:
     job = command("stream", _stream, "--inbox")
     job.add_argument("job", choices=STREAMS)
     job.add_argument("--every", help="keep running, as in '1 minute'; default: end when done")
-    job.add_argument("--releases", metavar="PATH")
+    releases(job)
     as_of(job, required=False)
     return parser

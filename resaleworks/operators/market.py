@@ -109,6 +109,45 @@ def asking_vs_sold(sales: DataFrame, offers: DataFrame) -> DataFrame:
     )
 
 
+def sell_through(raw: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Each clean live listing with its market price, and whether, when and for what it sold."""
+    active = cleaning.of_mode(raw, "active")
+    dates = active.groupBy("listing_id").agg(
+        F.min("snapshot_date").alias("first_listed"), F.max("snapshot_date").alias("last_listed")
+    )
+    offers = cleaning.clean(active, rules).selectExpr(
+        "listing_id", *SAME_PHONE, "price_cad AS asking_price"
+    )
+    assessed = cleaning.assess(cleaning.first_copies(cleaning.of_mode(raw, "sold")), rules)
+    sold = materialize(
+        assessed.select("listing_id", "failed_step", *SAME_PHONE, "price_cad", "sold_date")
+    )
+    outcomes = sold.selectExpr(
+        "listing_id",
+        "if(failed_step IS NULL, 'sold', 'sold_unusable') AS outcome",
+        "if(failed_step IS NULL, price_cad, NULL) AS sold_price",
+        "if(failed_step IS NULL, sold_date, NULL) AS sold_date",
+    )
+    return (
+        offers.join(dates, "listing_id")
+        .join(outcomes, "listing_id", "left")
+        .join(_market_prices(cleaning.passed(sold)), SAME_PHONE, "left")
+        .selectExpr(
+            "listing_id",
+            "model",
+            "asking_price",
+            "market_price",
+            "first_listed",
+            "last_listed",
+            "coalesce(outcome, 'unsold') AS outcome",
+            "sold_price",
+            "sold_date",
+            "sold_price / asking_price AS price_ratio",
+            "datediff(sold_date, first_listed) AS days_to_sale",
+        )
+    )
+
+
 def seller_price_effect(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """Per seller: raw rows, clean sales, and the median ratio of their prices to the market's."""
     sales = materialize(
@@ -157,8 +196,13 @@ def shipping_by_origin(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     )
 
 
+def _market_prices(sales: DataFrame) -> DataFrame:
+    """The median price of each kind of phone among materialized sales, ready to be joined."""
+    market = exact_quantiles(sales, SAME_PHONE, {"market_price": ("price_cad", 0.5)})
+    return broadcast_if_small(materialize(market))
+
+
 def _with_market_ratio(sales: DataFrame) -> DataFrame:
     """Add the `ratio` of each materialized sale's price to the median of the same phone."""
-    market = materialize(exact_quantiles(sales, SAME_PHONE, {"market_price": ("price_cad", 0.5)}))
-    priced = sales.join(broadcast_if_small(market), SAME_PHONE)
+    priced = sales.join(_market_prices(sales), SAME_PHONE)
     return priced.withColumn("ratio", F.col("price_cad") / F.col("market_price"))

@@ -61,9 +61,13 @@ def visit_pages(pages: DataFrame, leg_queries: int = LEG_QUERIES) -> DataFrame:
 
 
 def new_listings(visited: DataFrame) -> DataFrame:
-    """One row per crawl and listing, from the card on which the crawl first read it."""
+    """One row per crawl and listing, from the card on which the crawl first read it.
+
+    `place` counts the new listings of a page from 0.
+    """
     first_cards = F.transform("new_at", lambda at: F.col("listings")[at])
-    return visited.select(*PAGE_KEY, *PAGE_CONTEXT, F.inline(first_cards))
+    cards = visited.select(*PAGE_KEY, *PAGE_CONTEXT, F.posexplode(first_cards))
+    return cards.selectExpr(*PAGE_KEY, *PAGE_CONTEXT, "pos AS place", "col.*")
 
 
 def progress(visited: DataFrame) -> DataFrame:

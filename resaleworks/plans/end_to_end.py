@@ -18,7 +18,7 @@ from resaleworks.schemas import TARGETS
 from resaleworks.sources import documents
 from resaleworks.sources.models import ModelSet
 from resaleworks.sources.snapshots import read_snapshots
-from resaleworks.sources.tables import read_modeling_table, replace_table
+from resaleworks.sources.tables import read_modeling_table, read_output, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,7 @@ class PagesToPrices:
                 log.info("Stage %s is finished already.", stage)
             else:
                 self.run_stage(stage)
-        return self._spark.read.parquet(f"{self.folder}/{ANSWERS}")
+        return read_output(self._spark, self.folder, ANSWERS)
 
     def run_stage(self, stage: str) -> None:
         """Run one stage, finished or not; the one before it must be finished."""

@@ -51,9 +51,9 @@ def harvest(
     queries: Sequence[str] | None = None,
     page_limit: int = paging.PAGE_LIMIT,
 ) -> Harvest:
-    """Write `snapshots` and `refused_crawls` to `folder`. A rerun replaces the same snapshots."""
+    """Write `snapshots` and `refused_crawls` to `folder`. Other crawls' snapshots stay."""
     visited = materialize(visited_pages(responses, vocabulary, mode, queries, page_limit))
-    listings = paging.new_listings(visited).select(*paging.SNAPSHOT_COLUMNS)
+    listings = paging.new_listings(visited)
     write_snapshots(listings, folder)
     log.info("Wrote the snapshots to %s/snapshots.", folder)
     refused = replace_table(paging.refused_crawls(visited), folder, "refused_crawls")
@@ -62,4 +62,4 @@ def harvest(
             "Crawl %d ended at page %d of %r with %d rows saved; %s/refused_crawls lists all such.",
             crawl.crawl_id, crawl.page, crawl.search_query, crawl.rows_saved, folder,
         )
-    return Harvest(listings, refused)
+    return Harvest(listings.select(*paging.SNAPSHOT_COLUMNS), refused)

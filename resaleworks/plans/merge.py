@@ -24,11 +24,16 @@ class MergedListings:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._verdicts = BatchTable(spark, f"{folder}/first_copies", f"{VERDICTS}, replaces bigint")
+        schema = f"{VERDICTS}, replaces bigint"
+        self._verdicts = BatchTable(spark, f"{folder}/first_copies", schema, ["listing_id"])
+
+    def batches(self) -> list[int]:
+        """The numbers of the batches that have been merged."""
+        return self._verdicts.batches()
 
     def merge(self, raw: DataFrame, batch: int, rules: CleaningRules) -> None:
         """Merge the sold rows of a batch. Numbers must ascend; a finished one is skipped."""
-        finished = self._verdicts.batches()
+        finished = self.batches()
         if batch in finished:
             log.info("Batch %d has been merged already.", batch)
             return

@@ -1,18 +1,28 @@
 """Queries that build, maintain and audit the modeling table."""
 
+from collections.abc import Iterator
+from dataclasses import replace
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resaleworks.operators import cleaning, profiles
+from resaleworks.operators import cleaning, paging, profiles
 from resaleworks.plans.clean import clean_files, clean_history
+from resaleworks.plans.harvest import visited_pages
+from resaleworks.plans.history import RawHistory
 from resaleworks.plans.merge import MergedListings, table_changes
-from resaleworks.queries.inputs import cleaning_rules, sold_history, table
-from resaleworks.runtime import scratch_folder
+from resaleworks.plans.refresh import refresh
+from resaleworks.queries.inputs import AS_OF, cleaning_rules, sold_history, table, vocabulary
+from resaleworks.runtime import materialize, scratch_folder
 from resaleworks.sources.snapshots import snapshot_records, snapshots_of_mode
 from resaleworks.sources.tables import replace_table
 
 # When the standing table was built, and when the first of two merges into it ran.
 MERGE_TIMES = ("2026-08-01T00:00:00Z", "2026-09-01T00:00:00Z")
+# When snapshots are loaded into the raw history, in UTC.
+LOAD_TIMES = (datetime(2026, 4, 1, 12), datetime(2026, 7, 1, 12), AS_OF)
 
 
 def load_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +77,24 @@ def merge_new_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return table_changes(listings.table(before=1), listings.table())
 
 
+def build_raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Append all crawls and CSV snapshots to one raw history in three loads, and return it."""
+    history = RawHistory(spark, scratch_folder(spark, "history"))
+    for load in _loads(spark, folder):
+        history.append(*load)
+    return history.table()
+
+
+def refresh_from_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the modeling table with each of three loads, and return each published version."""
+    output, rules, versions = scratch_folder(spark, "refresh"), cleaning_rules(spark, folder), []
+    for number, (moment, harvested, files) in enumerate(_loads(spark, folder), start=1):
+        then = replace(rules, as_of=moment)
+        sales = refresh(spark, f"{output}/history", f"{output}/table", then, harvested, files)
+        versions.append(sales.select(F.lit(number).alias("run_no"), "*"))
+    return reduce(DataFrame.union, versions)
+
+
 def profile_modeling_table(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, most frequent values, means and extremes of the 14 modeling columns."""
     return profiles.profile_sales(table(spark, folder, "modeling_rows"))
@@ -75,3 +103,15 @@ def profile_modeling_table(spark: SparkSession, folder: str) -> DataFrame:
 def approx_raw_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Filled counts, estimated distinct counts and dominant values of the raw text fields."""
     return profiles.sketch_raw_listings(table(spark, folder, "raw_listings"))
+
+
+def _loads(spark: SparkSession, folder: str) -> Iterator[tuple[datetime, DataFrame, DataFrame]]:
+    """Each load time with the crawls and files dated before its day; the last one sees all."""
+    visited = visited_pages(table(spark, folder, "search_pages"), vocabulary(spark, folder))
+    harvested = materialize(paging.new_listings(visited))
+    files = table(spark, folder, "snapshot_files")
+    file_date = F.substring("file_name", -len("yyyy-mm-dd.csv"), len("yyyy-mm-dd"))
+    for moment in LOAD_TIMES[:-1]:
+        day = moment.date().isoformat()
+        yield moment, harvested.where(F.col("snapshot_date") < day), files.where(file_date < day)
+    yield LOAD_TIMES[-1], harvested, files

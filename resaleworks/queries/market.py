@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from resaleworks.operators import market
 from resaleworks.operators.cleaning import clean
-from resaleworks.queries.inputs import active_history, cleaning_rules, sold_history
+from resaleworks.queries.inputs import active_history, cleaning_rules, sold_history, table
 
 
 def history_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +25,11 @@ def asking_vs_sold_prices(spark: SparkSession, folder: str) -> DataFrame:
     return market.asking_vs_sold(sales, clean(active_history(spark, folder), rules))
 
 
+def listing_sell_through(spark: SparkSession, folder: str) -> DataFrame:
+    """Each live listing followed to its sale, if any: many asking prices never sell."""
+    return market.sell_through(table(spark, folder, "raw_listings"), cleaning_rules(spark, folder))
+
+
 def seller_price_effect(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each seller's output is usable, and how their prices compare with the market."""
     return market.seller_price_effect(sold_history(spark, folder), cleaning_rules(spark, folder))

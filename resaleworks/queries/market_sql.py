@@ -44,6 +44,26 @@ SELECT model, storage_gb::INT AS storage_gb, condition, carrier_status,
 FROM sold FULL JOIN asking USING (model, storage_gb, condition, carrier_status)
 """
 
+SELL_THROUGH = f"""
+WITH sales AS ({clean()}), market AS (
+    SELECT model, storage_gb, condition, carrier_status, median(price_cad) AS market_price
+    FROM sales GROUP BY ALL
+), seen AS (
+    SELECT listing_id, min(snapshot_date) FILTER (crawl_mode = 'active') AS first_listed,
+        max(snapshot_date) FILTER (crawl_mode = 'active') AS last_listed,
+        bool_or(crawl_mode = 'sold') AS was_sold
+    FROM raw_listings GROUP BY ALL
+), offers AS (
+    SELECT listing_id, model, price_cad AS asking_price, market_price
+    FROM ({ACTIVE_LISTINGS}) LEFT JOIN market USING (model, storage_gb, condition, carrier_status)
+)
+SELECT offers.*, first_listed, last_listed,
+    if(price_cad IS NOT NULL, 'sold', if(was_sold, 'sold_unusable', 'unsold')) AS outcome,
+    price_cad AS sold_price, sold_date, price_cad / asking_price AS price_ratio,
+    (sold_date - first_listed)::INT AS days_to_sale
+FROM offers JOIN seen USING (listing_id) LEFT JOIN sales USING (listing_id)
+"""
+
 _MARKET_RATIOS = f"""
 SELECT seller_name, seller_feedback_count, price_cad / median(price_cad)
     OVER (PARTITION BY model, storage_gb, condition, carrier_status) AS ratio

@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resaleworks.learners.catalog import Candidate
-from resaleworks.learners.fitting import for_all_targets
-from resaleworks.operators import evaluation, parity, scoring
+from resaleworks.operators import parity, scoring
 from resaleworks.operators.cleaning import clean
 from resaleworks.operators.releases import Releases, vector_positions
 from resaleworks.operators.requests import accepted_requests
 from resaleworks.plans import score, train
 from resaleworks.plans.end_to_end import PagesToPrices
 from resaleworks.plans.export import export, load_export
-from resaleworks.plans.selection import Holdout, fit_with_bands
 from resaleworks.queries.inputs import (
     AS_OF,
     active_history,
@@ -102,10 +100,9 @@ def score_with_gated_release(spark: SparkSession, folder: str) -> DataFrame:
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save boosted models with bands, and answer all valid requests from the files."""
     output = scratch_folder(spark, "score")
-    holdout = Holdout.of(table(spark, folder, "modeling_rows"))
-    fits, out_of_fold = fit_with_bands(holdout, for_all_targets(Candidate.of("boosted")))
-    offsets = evaluation.band_offsets(out_of_fold, ["target"])
-    train.describe(fits, offsets, AS_OF.date()).save(spark, f"{output}/models")
+    sales = table(spark, folder, "modeling_rows")
+    models = train.train_calibrated(sales, Candidate.of("boosted"), AS_OF.date())
+    models.save(spark, f"{output}/models")
     return score.score_by_models(
         table(spark, folder, "price_requests"),
         ModelSet.load(spark, f"{output}/models"),
@@ -130,10 +127,9 @@ def export_serving_contract(spark: SparkSession, folder: str) -> DataFrame:
 def score_with_checked_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export non-linear models, replay their parity cases, and only then answer valid requests."""
     sales, output = table(spark, folder, "modeling_rows"), scratch_folder(spark, "export")
-    terms = vocabulary(spark, folder)
     train.train_one(sales, Candidate.of("neural_net"), AS_OF.date()).save(spark, f"{output}/models")
-    export(f"{output}/models", sales, f"{output}/serving", terms)
-    models = load_export(spark, f"{output}/serving")
+    export(f"{output}/models", sales, f"{output}/serving", vocabulary(spark, folder))
+    models, terms = load_export(spark, f"{output}/serving")
     return score.score_by_models(table(spark, folder, "price_requests"), models, output, terms)
 
 

@@ -3,24 +3,45 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resaleworks.sources import documents
 
+# So many parts of one level are merged into one of the next.
+FAN_IN = 4
+
+
+class _Part(NamedTuple):
+    """A range of batches that lie in one folder: a single one, or a run of merged ones."""
+
+    first: int
+    last: int
+    level: int
+
 
 @dataclass(frozen=True)
 class BatchTable:
     """One subfolder per batch, which counts only once Spark has marked it complete.
 
     So a stop in the middle of a write leaves the earlier batches readable, and a batch that is
-    written again is stored once. A write costs as much as its batch, not as the table.
+    written again is stored once.
+
+    A table with `keys` also merges its batches into ever longer runs that are sorted by them. Both
+    the folders that a read opens and the times that a row is rewritten then grow only with the
+    logarithm of the batches. With `upserts`, a run keeps just the last row of each key. What has
+    been merged is no longer read by `read`, but stays where it is.
     """
 
     spark: SparkSession
     folder: str
     schema: str
+    keys: Sequence[str] = ()
+    upserts: bool = False
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -29,7 +50,7 @@ class BatchTable:
 
     def has(self, batch: int) -> bool:
         """Whether this batch is complete."""
-        return documents.exists(self.spark, f"{self._path(batch)}/_SUCCESS")
+        return documents.exists(self.spark, f"{self._batch_path(batch)}/_SUCCESS")
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch, in place of what an interrupted attempt may have left of it.
@@ -41,26 +62,68 @@ class BatchTable:
         if self.has(batch):
             writer.format("noop").save()
         else:
-            writer.parquet(self._path(batch))
+            writer.parquet(self._batch_path(batch))
+        if self.keys:
+            self._compact()
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one complete batch."""
-        return self.spark.read.schema(self.schema).parquet(self._path(batch))
+        return self.spark.read.schema(self.schema).parquet(self._batch_path(batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those before a number, with their `batch`."""
-        schema = f"{self.schema}, batch bigint"
-        paths = [self._path(batch) for batch in self.batches() if before is None or batch < before]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+        if before is None:
+            return self._read(self._parts())
+        earlier = [part for part in self._parts() if part.first < before]
+        return self._read(earlier).where(F.col("batch") < before)
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
+    def latest(self) -> DataFrame:
         """The table as a sequence of upserts: per key, the row of the last batch that has it."""
-        rows = self.read()
-        values = [name for name in rows.columns if name not in (*keys, "batch")]
+        return self._last_of_each_key(self.read()).drop("batch")
+
+    def _last_of_each_key(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in self.keys]
         newest = F.max_by(F.struct(*values), "batch").alias("newest")
-        return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+        return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+
+    def _parts(self) -> list[_Part]:
+        """The fewest complete folders that hold every batch once, in order."""
+        markers = documents.matching(self.spark, f"{self.folder}/_runs/*/_SUCCESS")
+        found = [_Part(*map(int, path.split("/")[-2].split("-"))) for path in markers]
+        found += [_Part(batch, batch, 0) for batch in self.batches()]
+        parts = []
+        for part in sorted(found, key=lambda part: (part.first, -part.last)):
+            if not parts or part.first > parts[-1].last:
+                parts.append(part)
+        return parts
+
+    def _compact(self) -> None:
+        while parts := self._parts():
+            level = parts[-1].level
+            newest = list(takewhile(lambda part: part.level == level, reversed(parts)))
+            if len(newest) < FAN_IN:
+                return
+            rows = self._read(newest)
+            rows = self._last_of_each_key(rows) if self.upserts else rows
+            run = self._run_path(_Part(newest[-1].first, newest[0].last, level + 1))
+            if documents.exists(self.spark, run):
+                # An interrupted attempt left it; the next batch merges a longer range instead.
+                return
+            rows.orderBy(*self.keys).write.parquet(run)
 
-    def _path(self, batch: int) -> str:
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        schema, tables = f"{self.schema}, batch bigint", []
+        if runs := [self._run_path(part) for part in parts if part.level]:
+            tables.append(self.spark.read.schema(schema).parquet(*runs))
+        if batches := [self._batch_path(part.first) for part in parts if not part.level]:
+            reader = self.spark.read.schema(schema).option("basePath", self.folder)
+            tables.append(reader.parquet(*batches))
+        if not tables:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return reduce(DataFrame.union, tables)
+
+    def _batch_path(self, batch: int) -> str:
         return f"{self.folder}/batch={batch}"
+
+    def _run_path(self, run: _Part) -> str:
+        return f"{self.folder}/_runs/{run.first}-{run.last}-{run.level}"

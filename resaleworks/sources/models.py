@@ -15,8 +15,8 @@ from resaleworks.learners.ridge import LinearModel
 from resaleworks.operators.features import Preprocessing
 from resaleworks.runtime import concurrently
 from resaleworks.schemas import TARGETS
-from resaleworks.sources import documents
-from resaleworks.sources.releases import METADATA_FILE
+from resaleworks.sources import documents, versions
+from resaleworks.sources.releases import METADATA_FILE, SERVING_FILE
 
 _FAMILIES = {kind.family: kind for kind in (LinearModel, BoostedModel, ForestModel, NetworkModel)}
 
@@ -37,26 +37,29 @@ class ModelSet:
         model = self.models.get(target)
         return model.transform(rows) if model else rows.selectExpr("*", "double(NULL) AS score")
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the set. A target without a model is written as such, so no older one lingers."""
+    def save(self, spark: SparkSession, folder: str, serving: Mapping | None = None) -> None:
+        """Write the set, and its serving document if given, as a new version of `folder`.
+
+        Readers switch to it once all of it is written, so they never mix two sets.
+        """
+        version = versions.new_version(spark, folder)
 
         def save_model(target: str) -> None:
-            model, document = self.models.get(target), None
-            if model:
-                regressor = model.save(spark, f"{folder}/{target}")
-                document = {
-                    "family": model.family,
-                    "prep": asdict(model.prep),
-                    "regressor": regressor,
-                }
-            documents.write_json(spark, f"{folder}/{target}/model.json", document)
-
-        concurrently(spark, save_model, TARGETS)
-        documents.write_json(spark, f"{folder}/{METADATA_FILE}", self.metadata)
+            model = self.models[target]
+            regressor = model.save(spark, f"{version}/{target}")
+            document = {"family": model.family, "prep": asdict(model.prep), "regressor": regressor}
+            documents.write_json(spark, f"{version}/{target}/model.json", document)
+
+        concurrently(spark, save_model, self.models)
+        documents.write_json(spark, f"{version}/{METADATA_FILE}", self.metadata)
+        if serving is not None:
+            documents.write_json(spark, f"{version}/{SERVING_FILE}", serving)
+        versions.mark_complete(spark, version)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, allow_empty: bool = False) -> ModelSet:
-        """Read a saved set; a missing target or missing metadata is no error."""
+        """Read the current set of a folder; a missing target or missing metadata is no error."""
+        folder = versions.current_version(spark, folder)
 
         def read(name: str) -> dict | None:
             path = f"{folder}/{name}"

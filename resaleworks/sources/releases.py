@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resaleworks.functions.vectors import REGRESSOR
+from resaleworks.runtime import small_table
 from resaleworks.schemas import CATEGORICALS, NUMERICS
 from resaleworks.sources import documents
+from resaleworks.sources.versions import current_version
 
 METADATA_FILE = "metadata.json"
 SERVING_FILE = "serving.json"
@@ -43,33 +44,36 @@ SERVING = f"""
 """
 
 
-def read_release_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """A table of releases from folders that hold either document or both, numbered from 1."""
-    texts = [
-        spark.read.text(f"{folder}/{name}", wholetext=True).select(
-            F.lit(number).cast("bigint").alias("release_id"), F.lit(name).alias("name"), "value"
-        )
-        for number, folder in enumerate(folders, start=1)
-        for name in (METADATA_FILE, SERVING_FILE)
-        if documents.exists(spark, f"{folder}/{name}")
-    ]
-    if not texts:
+def read_release_files(
+    spark: SparkSession, folders: Sequence[str] | Mapping[int, str]
+) -> DataFrame:
+    """A table of releases from folders that hold either document or both.
+
+    Folders that come without ids are numbered from 1. `model_folder` is where a release's saved
+    models lie, if it has any.
+    """
+    by_id = folders if isinstance(folders, Mapping) else dict(enumerate(folders, start=1))
+    records = []
+    for release_id, folder in by_id.items():
+        version = current_version(spark, folder)
+        texts = {
+            column: documents.read_text(spark, f"{version}/{name}")
+            for column, name in (("metadata_json", METADATA_FILE), ("serving_json", SERVING_FILE))
+            if documents.exists(spark, f"{version}/{name}")
+        }
+        if texts:
+            records.append({"release_id": release_id, "model_folder": version, **texts})
+    if not records:
         raise FileNotFoundError(
-            f"There is no {SERVING_FILE} or {METADATA_FILE} in {list(folders)}."
-        )
-    return (
-        reduce(DataFrame.union, texts)
-        .groupBy("release_id")
-        .agg(
-            F.expr(f"max(value) FILTER (WHERE name = '{METADATA_FILE}') AS metadata_json"),
-            F.expr(f"max(value) FILTER (WHERE name = '{SERVING_FILE}') AS serving_json"),
-        )
-        .selectExpr(
-            "release_id",
-            "date(get_json_object(nvl(serving_json, metadata_json), '$.trained_on')) AS trained_on",
-            "metadata_json",
-            "serving_json",
+            f"There is no {SERVING_FILE} or {METADATA_FILE} in {list(by_id.values())}."
         )
+    schema = "release_id bigint, metadata_json string, serving_json string, model_folder string"
+    return small_table(spark, records, schema).selectExpr(
+        "release_id",
+        "date(get_json_object(nvl(serving_json, metadata_json), '$.trained_on')) AS trained_on",
+        "metadata_json",
+        "serving_json",
+        "model_folder",
     )
 
 

@@ -8,11 +8,11 @@ split into records and fields here, by built-in functions.
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resaleworks.functions.text import captured
-from resaleworks.runtime import computed_once, has_few_splits, over_all_cores
+from resaleworks.runtime import computed_once, has_few_splits, materialize, over_all_cores
 from resaleworks.schemas import LISTING, LISTING_FIELDS, LISTING_TEXT_FIELDS
 
 # Which copy of a listing in a set of files is its first; file names hold the date.
@@ -23,9 +23,11 @@ LARGE_FILE_BYTES = 8 * 2**20
 _QUOTED = r'"(?:[^"]++|"")*+"?'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _BYTE_ORDER_MARK = "\ufeff"
+_SNAPSHOT_FOLDERS = ("crawl_mode", "snapshot_date", "crawl_id")
 
-_CSV_FORMAT = {
+CSV_FORMAT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -46,8 +48,12 @@ def snapshots_of_mode(files: DataFrame, mode: str = "sold") -> DataFrame:
 def read_snapshot_files(
     spark: SparkSession, source: str | Sequence[str], mode: str = "sold"
 ) -> DataFrame:
-    """A table of files: a folder's snapshots of this mode, or listed paths of any name."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    """A folder's snapshots of this mode, or listed paths of any name, as a table of files.
+
+    It has a row per record instead of each file's `content`. Files are read line by line, so they
+    may be of any size; one without any record is left out.
+    """
+    reader = spark.read.format("text").options(recursiveFileLookup=True, lineSep="\n")
     if isinstance(source, str):
         reader = reader.option("pathGlobFilter", f"phones_{mode}_*.csv")
     try:
@@ -56,16 +62,22 @@ def read_snapshot_files(
         raise FileNotFoundError(f"Can't read snapshots from {source}: {error}") from error
     if not source or found.isEmpty():
         raise FileNotFoundError(f"No snapshot such as phones_{mode}_*.csv was found in {source}.")
-    return found.select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("content"),
+    lines = found.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        "_metadata.file_size",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
+    return materialize(_join_lines(lines).hint("rebalance"))
 
 
 def snapshot_records(files: DataFrame) -> DataFrame:
     """One row per CSV record with the 13 listing fields, matched by each file's own header."""
-    if has_few_splits(files):
+    if "record" in files.columns:
+        records = files.where("number > 0")
+    elif has_few_splits(files):
         records = over_all_cores(_split_records(files))
     else:
         # Quotes make a file's record ends a matter for one task, but not its fields.
@@ -86,14 +98,16 @@ def snapshot_records(files: DataFrame) -> DataFrame:
 
 
 def write_snapshots(listings: DataFrame, folder: str) -> None:
-    """Write harvested listings as CSV, one subfolder per mode and date.
+    """Write harvested listings as CSV, one subfolder per mode, date and crawl.
 
-    A snapshot appears only once it is complete, and replaces just the one of its mode and date.
+    A snapshot appears only once it is complete, and replaces just an earlier one of the same crawl.
+    Beside the listing fields, `query_ord` and `place` keep the order of the harvest.
     """
     (
-        listings.hint("rebalance", "crawl_mode", "snapshot_date")
-        .write.partitionBy("crawl_mode", "snapshot_date")
-        .options(**_CSV_FORMAT, quoteAll=True, partitionOverwriteMode="dynamic")
+        listings.select(*_SNAPSHOT_FOLDERS, *LISTING_FIELDS, "query_ord", "place")
+        .hint("rebalance", *_SNAPSHOT_FOLDERS)
+        .write.partitionBy(*_SNAPSHOT_FOLDERS)
+        .options(**CSV_FORMAT, quoteAll=True, partitionOverwriteMode="dynamic")
         .mode("overwrite")
         .csv(f"{folder}/snapshots")
     )
@@ -101,25 +115,64 @@ def write_snapshots(listings: DataFrame, folder: str) -> None:
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Read all that `write_snapshots` has put in `folder`."""
-    schema = f"crawl_id bigint, {LISTING}, crawl_mode string, snapshot_date date"
-    return spark.read.schema(schema).options(**_CSV_FORMAT, multiLine=True).csv(
-        f"{folder}/snapshots"
-    )
+    folders = "crawl_mode string, snapshot_date date, crawl_id bigint"
+    reader = spark.read.schema(f"{LISTING}, query_ord int, place int, {folders}")
+    return reader.options(**CSV_FORMAT, multiLine=True).csv(f"{folder}/snapshots")
 
 
 def _split_records(files: DataFrame) -> DataFrame:
     """Each `record` after the header, with the `places` of the listing fields in its file."""
     text = F.regexp_replace("content", rf"\A{_BYTE_ORDER_MARK}", "")
     split = computed_once(files, {"records": F.regexp_extract_all(text, F.lit(_RECORD), 0)})
-    places = ", ".join(f"int(array_position(header, '{name}'))" for name in LISTING_FIELDS)
     return (
-        split.withColumn("header", _fields(F.get("records", 0)))
-        .withColumn("places", F.expr(f"array({places})"))
+        split.withColumn("places", _places(F.get("records", 0)))
         .select("file_id", "file_name", "places", F.posexplode("records").alias("number", "record"))
         .where("number > 0")
     )
 
 
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Like `_split_records` with the header as number 0, from the lines of files.
+
+    Whether a quote is open after a line is either settled by that line alone, or the line keeps
+    or flips what held before. Running counts tell it for all lines in one sorted pass per file,
+    which holds no more than a record at a time.
+    """
+    in_file = Window.partitionBy("file_id").orderBy("file_block_start", "place")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens, stays_open = (F.concat(F.lit(s), "line").rlike(_ENDS_IN_QUOTES) for s in ("", '"'))
+    # What the lines and their breaks leave of the size is a byte order mark, less a missing break.
+    spare = F.col("file_size") - F.sum(F.octet_length("line") + 1).over(so_far)
+    lacks_break = F.isnull(F.lead("place").over(in_file)) & spare.isin(-1, 2)
+    flips, settles = F.expr("opens AND NOT stays_open"), F.expr("opens = stays_open")
+    settled = F.last(F.when(settles, F.col("opens") != F.col("flipped")), True).over(so_far)
+    goes_on = F.lag("is_open", 1, False).over(in_file)
+    pieces = F.sort_array(F.collect_list(F.struct("file_block_start", "place", "line")))["line"]
+    by_number = Window.partitionBy("file_id").orderBy("number")
+    header = F.when(F.col("number") == 0, _places(F.col("record")))
+    return (
+        lines.withColumns({"opens": opens, "stays_open": stays_open})
+        .withColumn("flipped", F.count_if(flips).over(so_far) % 2 == 1)
+        .withColumn("line", F.concat("line", F.when(lacks_break, "").otherwise("\n")))
+        .withColumn("is_open", F.coalesce(settled, F.lit(False)) != F.col("flipped"))
+        .withColumn("goes_on", goes_on)
+        .where(F.col("goes_on") | ~F.col("line").isin("", "\n", "\r\n"))
+        .withColumn("number", F.count_if(~F.col("goes_on")).over(so_far) - 1)
+        .groupBy("file_id", "file_name", "number")
+        .agg(F.regexp_extract(F.array_join(pieces, ""), _RECORD, 0).alias("record"))
+        .withColumn("places", F.first(header).over(by_number))
+    )
+
+
+def _places(header: Column) -> Column:
+    """The place of each listing field among the names of a header, from 1; 0 if it is absent."""
+
+    def among(names: Column) -> Column:
+        return F.array(*[F.array_position(names, field).cast("int") for field in LISTING_FIELDS])
+
+    return F.transform(F.array(_fields(header)), among)[0]
+
+
 def _fields(record: Column) -> Column:
     as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
     return F.transform(as_written, _unquoted)

@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resaleworks.schemas import MODELING, MODELING_COLUMNS, TABLES
+from resaleworks.sources.snapshots import CSV_FORMAT
+from resaleworks.sources.versions import current_version, new_version
+
+MODELING_CSV = "modeling_table.csv"
 
 
 def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
@@ -12,26 +16,39 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write `rows` as the table `name` of an output folder, and return them as stored."""
-    path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    """Write `rows` as a new version of an output folder's table, and return them as stored."""
+    path = new_version(rows.sparkSession, f"{folder}/{name}")
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The last complete version of a table that `replace_table` wrote."""
+    return spark.read.parquet(current_version(spark, f"{folder}/{name}"))
+
+
+def replace_modeling_csv(sales: DataFrame, folder: str) -> DataFrame:
+    """Write the modeling columns as a new version of `modeling_table.csv`, and read them back."""
+    path = new_version(sales.sparkSession, f"{folder}/{MODELING_CSV}")
+    sales.select(*MODELING_COLUMNS).write.options(**CSV_FORMAT).csv(path)
+    return sales.sparkSession.read.schema(MODELING).options(**CSV_FORMAT, multiLine=True).csv(path)
+
+
 def read_modeling_table(spark: SparkSession, path: str) -> DataFrame:
     """Read sales for training, from Parquet or, if `path` ends in .csv, from CSV with a header.
 
     Splits and resamples are drawn from `row_id`. A table without one gets it from `listing_id`,
     or else from each row's place in its file.
     """
+    stored = current_version(spark, path)
     if path.endswith(".csv"):
-        texts = spark.read.csv(path, header=True, multiLine=True, escape='"')
+        texts = spark.read.csv(stored, header=True, multiLine=True, escape='"')
         types = spark.createDataFrame([], MODELING).dtypes
         sales = texts.withColumns({name: _from_text(name, kind) for name, kind in types})
         # A multi-line CSV file is one split, so this counts its records in order.
         place = F.monotonically_increasing_id()
     else:
-        sales = spark.read.schema(f"row_id bigint, listing_id string, {MODELING}").parquet(path)
+        sales = spark.read.schema(f"row_id bigint, listing_id string, {MODELING}").parquet(stored)
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
     ids = {
         "row_id": F.col("row_id").cast("bigint"),

@@ -36,12 +36,14 @@ class PageHarvester:
             spark,
             f"{folder}/listings",
             f"crawl_id bigint, crawl_mode string, snapshot_date date, {LISTING}",
+            keys=["crawl_id", "listing_id"],
         )
         self._trail = BatchTable(
             spark,
             f"{folder}/trail",
             """crawl_id bigint, query_ord int, page int, answered boolean,
                listings array<struct<listing_id string>>""",
+            keys=PAGE_KEY,
         )
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -58,9 +60,12 @@ class PageHarvester:
         in_range = responses.where(F.col("page").between(1, self._page_limit))
         arrived = materialize(parsed_attempts(in_range, self._fields))
         crawls = materialize(arrived.select("crawl_id").distinct())
+        # Merged runs are sorted by crawl, so this range lets the scan skip finished crawls.
+        lowest, highest = crawls.agg(F.min("crawl_id"), F.max("crawl_id")).first()
         # As attempt 0, a page that has been read wins over any repeat of it.
         earlier = (
             self._trail.read(before=batch)
+            .where(F.col("crawl_id").between(lowest, highest))
             .join(broadcast_if_small(crawls), "crawl_id", "left_semi")
             .select(*PAGE_KEY, "answered", "listings", F.lit(0).alias("attempt"))
         )

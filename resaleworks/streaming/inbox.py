@@ -14,11 +14,11 @@ BACKFILL_BATCHES = 3
 
 
 def read_inbox(spark: SparkSession, table: str, inbox: str) -> DataFrame:
-    """The files that arrive in `inbox`, with the declared schema of `table`.
+    """The files that arrive in or below `inbox`, with the declared schema of `table`.
 
     A batch takes all files that are there, so a delivery is never cut in two once it is complete.
     """
-    return spark.readStream.schema(TABLES[table]).parquet(inbox)
+    return spark.readStream.schema(TABLES[table]).parquet(inbox, recursiveFileLookup=True)
 
 
 def start_batches(

@@ -38,11 +38,13 @@ class RequestScorer:
             """request_id bigint, status string, predicted_price_cad double,
                price_range_cad array<double>, predicted_shipping_cad double,
                shipping_range_cad array<double>, trained_on date""",
+            keys=["request_id"],
         )
         self._quarantine = BatchTable(
             spark,
             f"{folder}/rejected_requests",
             f"{TABLES['price_requests']}, errors array<string>",
+            keys=["request_id"],
         )
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -72,7 +74,11 @@ class OutcomeCounter:
         self._folder = folder
         self._vocabulary = vocabulary
         self._counts = BatchTable(
-            spark, f"{folder}/outcomes", "day date, outcome string, requests bigint"
+            spark,
+            f"{folder}/outcomes",
+            "day date, outcome string, requests bigint",
+            keys=["day", "outcome"],
+            upserts=True,
         )
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -82,7 +88,7 @@ class OutcomeCounter:
 
     def counts(self) -> DataFrame:
         """The current count of every day and outcome."""
-        return self._counts.latest(["day", "outcome"])
+        return self._counts.latest()
 
 
 def _new_requests(spark: SparkSession, inbox: str) -> DataFrame:

@@ -26,11 +26,12 @@ class SnapshotCleaner:
         self._spark = spark
         self._folder = folder
         self._rules = rules
-        self._verdicts = BatchTable(spark, f"{folder}/first_copies", VERDICTS)
+        self._verdicts = BatchTable(spark, f"{folder}/first_copies", VERDICTS, ["listing_id"])
         self._funnel = BatchTable(
             spark,
             f"{folder}/funnel",
             "snapshot_date date, step int, label string, rows_left bigint, rows_dropped bigint",
+            keys=["snapshot_date"],
         )
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -74,6 +75,8 @@ class FirstCopyTracker:
             f"{folder}/listings",
             """listing_id string, raw_id bigint, first_date date, title string, price string,
                copies bigint, last_date date""",
+            keys=["listing_id"],
+            upserts=True,
         )
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -84,4 +87,4 @@ class FirstCopyTracker:
 
     def table(self) -> DataFrame:
         """One row per listing seen so far."""
-        return self._listings.latest(["listing_id"])
+        return self._listings.latest()

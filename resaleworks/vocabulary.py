@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
@@ -32,15 +33,17 @@ class Vocabulary:
         """Read a table of (field_name, term, term_ord)."""
         rows = collect_bounded(vocab_terms, MAX_TERMS, "vocabulary terms")
         rows.sort(key=lambda row: (row.term_ord, row.term))
+        names = [field.name for field in fields(cls)]
+        return cls.from_lists({n: [row.term for row in rows if row.field_name == n] for n in names})
 
-        def terms(field: str) -> tuple[str, ...]:
-            return tuple(row.term for row in rows if row.field_name == field)
-
+    @classmethod
+    def from_lists(cls, terms: Mapping[str, Sequence]) -> Vocabulary:
+        """Read a list of terms per field, as in the `vocab` of a serving document."""
         return cls(
-            condition=terms("condition"),
-            model=terms("model"),
-            carrier_status=terms("carrier_status"),
-            storage_gb=tuple(int(size) for size in terms("storage_gb")),
+            condition=tuple(terms["condition"]),
+            model=tuple(terms["model"]),
+            carrier_status=tuple(terms["carrier_status"]),
+            storage_gb=tuple(map(int, terms["storage_gb"])),
         )
 
 

@@ -1,6 +1,7 @@
 """Snapshot files, the cleaning job and merges. The rows are made up, some broken on purpose."""
 
 import csv
+import random
 from collections import Counter
 from datetime import date
 
@@ -13,6 +14,7 @@ from resaleworks.queries import cleaning as queries
 from resaleworks.queries.cleaning_sql import clean
 from resaleworks.schemas import LISTING_FIELDS, LISTING_TEXT_FIELDS, MODELING_COLUMNS
 from resaleworks.sources.snapshots import read_snapshot_files, snapshot_records, snapshots_of_mode
+from resaleworks.sources.tables import read_output
 from tests import brute_force
 from tests.support import (
     RULES,
@@ -79,6 +81,20 @@ def test_odd_files_load_as_the_csv_module_reads_them(spark, monkeypatch, splits)
     assert_same_rows(snapshot_records(files.repartition(splits)), expected_records(records))
 
 
+def test_files_on_disk_are_read_line_by_line_like_whole_ones(spark, tmp_path):
+    # Made-up noise in which quotes open and close across lines and across splits of a file.
+    draw, parts = random.Random(1), ['"', '"', '""', ",", "\n", "\r\n", "a", "é"]
+    noise = ["listing_id,title\n" + "".join(draw.choices(parts, k=4 * n)) for n in range(30)]
+    contents = dict(enumerate([*ODD_FILES[1:], *noise, "\ufeff" + noise[9] + '\n,"open']))
+    for number, content in contents.items():
+        (tmp_path / f"phones_sold_ +{number}.csv").write_bytes(content.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    found = snapshot_records(read_snapshot_files(session, str(tmp_path))).drop("file_id")
+    whole = snapshot_records(file_table(spark, contents.values())[0]).collect()
+    assert_same_rows(found, [(f"phones_sold_ +{row[0]}.csv", *row[2:]) for row in whole])
+
+
 def test_cleaned_files_are_the_cleaned_records(spark, data):
     records = expected_records(stored_rows(data, "snapshot_files"))
     columns = ("file_id", "snapshot_date", "record_no", *LISTING_FIELDS)
@@ -106,7 +122,7 @@ def test_cleaning_a_folder_of_files(spark, tmp_path):
     cleaned = clean_files(read_snapshot_files(spark, str(tmp_path)), f"{tmp_path}/new/out", RULES)
     assert {row.listing_id for row in cleaned.table.collect()} == {"listing-1", "listing-2", None}
     assert [step.rows_left for step in cleaned.funnel[:2]] == [5, 3]
-    assert spark.read.parquet(f"{tmp_path}/new/out/files_read").count() == 2
+    assert read_output(spark, f"{tmp_path}/new/out", "files_read").count() == 2
     assert len((tmp_path / "new/out/profile.csv").read_text().splitlines()) == 15
     listed = read_snapshot_files(spark, [f"{tmp_path}/phones_active_2026-03-01.csv"])
     assert [row.listing_id for row in snapshot_records(listed).collect()] == ["listing-3"]

@@ -6,6 +6,7 @@ import pytest
 
 from resaleworks.cli import main
 from resaleworks.queries import inputs
+from resaleworks.sources.tables import read_output
 from resaleworks.vocabulary import DEFAULT_VOCABULARY
 
 
@@ -19,10 +20,15 @@ def test_the_jobs_chain_from_pages_to_answers(spark, small_data, tmp_path):
         f"export {sales} --models {tmp_path}/models --out {tmp_path}/serving",
         f"score --requests {small_data}/price_requests.parquet --export {tmp_path}/serving"
         f" --out {tmp_path}/scored --vocabulary {small_data}/vocab_terms.parquet",
+        f"publish {sales} --models {tmp_path}/models --out {tmp_path}/store --release-id 7",
+        f"score --requests {small_data}/price_requests.parquet --store {tmp_path}/store"
+        f" --out {tmp_path}/released --fallback",
     ]
     for command in commands:
         main(command.split())
-    answers = spark.read.parquet(f"{tmp_path}/scored/answers").collect()
+    answers = read_output(spark, f"{tmp_path}/scored", "answers").collect()
+    released = read_output(spark, f"{tmp_path}/released", "answers").where("status = 'scored'")
+    assert sorted(released.select(*answers[0].asDict()).collect()) == sorted(answers)
     assert answers
     assert all(
         row.price_range_cad[0] <= row.predicted_price_cad <= row.price_range_cad[1]
@@ -34,10 +40,10 @@ def test_the_jobs_chain_from_pages_to_answers(spark, small_data, tmp_path):
     ("command", "output"),
     [
         ("clean --history {raw} --mode active --as-of 2026-10-01", "funnel.csv"),
-        ("audit --history {raw} --as-of 2026-10-01", "rejected_listings/_SUCCESS"),
+        ("audit --history {raw} --as-of 2026-10-01", "rejected_listings/v000001/_SUCCESS"),
         ("merge --history {raw} --batch 4 --as-of 2026-10-01", "first_copies/batch=4/_SUCCESS"),
         ("sweep --sales {sales} --learners ridge --samplings none", "model_comparison.csv"),
-        ("score --requests {requests} --releases {releases}", "answers/_SUCCESS"),
+        ("score --requests {requests} --releases {releases}", "answers/v000001/_SUCCESS"),
         ("score --requests {requests} --releases {releases} --gated", "gate.json"),
         (
             "run --pages {pages} --requests {requests} --as-of 2026-10-01 --stage harvest",

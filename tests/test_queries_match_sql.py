@@ -37,6 +37,7 @@ CASES = [
     (market.history_growth, market_sql.HISTORY_GROWTH),
     (market.family_price_trend, market_sql.FAMILY_PRICE_TREND),
     (market.asking_vs_sold_prices, market_sql.ASKING_VS_SOLD),
+    (market.listing_sell_through, market_sql.SELL_THROUGH),
     (market.seller_price_effect, market_sql.SELLER_PRICE_EFFECT),
     (market.seller_history_effect, market_sql.SELLER_HISTORY_EFFECT),
     (market.shipping_by_origin, market_sql.SHIPPING_BY_ORIGIN),

@@ -2,6 +2,7 @@
 
 import json
 import math
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import numpy as np
@@ -9,22 +10,26 @@ import pytest
 
 from resaleworks.learners.catalog import Candidate
 from resaleworks.operators import parity, scoring
+from resaleworks.operators.cleaning import clean
 from resaleworks.operators.releases import Releases
-from resaleworks.operators.requests import validate
+from resaleworks.operators.requests import accepted_requests, validate
 from resaleworks.plans import score
 from resaleworks.plans.end_to_end import STAGES, PagesToPrices
-from resaleworks.plans.export import export, load_export
+from resaleworks.plans.export import export, load_export, serving_document
+from resaleworks.plans.publish import ReleaseStore
 from resaleworks.plans.train import train_one
 from resaleworks.queries import harvesting, inputs, learning, sampling_sql, serving, serving_sql
 from resaleworks.schemas import CATEGORICALS, NUMERICS, TARGETS
 from resaleworks.sources.models import ModelSet
-from resaleworks.sources.releases import read_release_files
+from resaleworks.sources.releases import read_release_files, trained_targets
+from resaleworks.sources.tables import read_output
 from resaleworks.vocabulary import DEFAULT_VOCABULARY
 from tests import brute_force
 from tests.support import (
     RULES,
     assert_same_rows,
     invented_sales,
+    raw_listing,
     records_of,
     run_sql,
     stored_rows,
@@ -106,6 +111,16 @@ ERRORS = {
     body('"seller_feedback_count": 1e-30'): ["seller_feedback_count"],
     body('"product_ratings_count": -1'): ["product_ratings_count"],
     body('"product_ratings_count": 2.5'): ["product_ratings_count"],
+    body('"location": {"a": 1, "a": 2}'): ["location"],
+    body('"location": {"a": 1, "a": 2}, "location": "Japan"'): [],
+    body(f'"unknown": {"7" * 1200}, "{"n" * 60_000}": 1'): [],
+    body(f'"unknown": {"[" * 20_000}{"]" * 20_000}'): [],
+    body(f'"unknown": {"[" * 1100}{"]" * 1099}'): ["body"],
+    body(f'"product_stars": 4.{"0" * 1200}, "product_ratings_count": 3.{"0" * 1200}'): [],
+    body(f'"product_stars": {"9" * 1200}, "product_ratings_count": 3.{"0" * 1200}1'): [
+        "product_ratings_count",
+        "product_stars",
+    ],
     "{}": ["carrier_status", "condition", "model", "storage_gb"],
     **dict.fromkeys([None, "", "null", "7", '"text"', f"[{body()}]", body()[:-1]], ["body"]),
     **dict.fromkeys([body() + tail for tail in ("x", "}", "]", "{}", ",{}", ',"a":1')], ["body"]),
@@ -258,18 +273,95 @@ def test_an_exported_release_answers_like_its_models(spark, tmp_path):
     assert all(row[1] > 0 and row[2:] == (None, None, None) for row in direct.collect())
 
 
-def test_an_export_of_trees_is_refused_once_its_models_are_swapped(spark, tmp_path):
-    def save_models(seed):
-        sales = table_of(spark, "modeling_rows", invented_sales(120, seed))
-        models = train_one(sales, Candidate.of("boosted", 1), date(2026, 10, 1), with_bands=False)
-        models.save(spark, str(tmp_path))
-        return sales
+@pytest.fixture(scope="module")
+def trees(spark):
+    """Two different sets of boosted models, and the serving document of the first."""
+    tables = [table_of(spark, "modeling_rows", invented_sales(120, seed)) for seed in (1, 2)]
+    own, other = (
+        train_one(sales, Candidate.of("boosted", 1), date(2026, 1, 5), with_bands=False)
+        for sales in tables
+    )
+    terms = replace(DEFAULT_VOCABULARY, model=("13", "14 Pro"))
+    return own, other, serving_document(own, tables[0], terms)
+
+
+def test_an_export_is_loaded_only_with_cases_that_its_models_reproduce(spark, tmp_path, trees):
+    def load(models, document):
+        models.save(spark, str(tmp_path), document)
+        return load_export(spark, str(tmp_path))
 
-    export(str(tmp_path), save_models(seed=1), str(tmp_path), DEFAULT_VOCABULARY)
-    assert list(load_export(spark, str(tmp_path)).models) == list(TARGETS)
-    save_models(seed=2)
+    own, other, document = trees
+    models, terms = load(own, document)
+    assert (list(models.models), terms.model) == (list(TARGETS), ("13", "14 Pro"))
     with pytest.raises(parity.ParityError, match="target price, case"):
-        load_export(spark, str(tmp_path))
+        load(other, document)
+    with pytest.raises(FileNotFoundError, match="serving.json"):
+        load(own, None)
+    caseless = document | {"targets": document["targets"] | {"shipping": {"parity": []}}}
+    with pytest.raises(parity.ParityError, match="shipping.* lack a model or parity cases"):
+        load(own, caseless)
+
+
+def test_published_trees_serve_beside_linear_releases_unless_they_drift(spark, tmp_path, trees):
+    own, other, document = trees
+    store = ReleaseStore(spark, f"{tmp_path}/store")
+    store.publish(2, own, document)
+    store.publish(3, other, document | {"trained_on": "2026-12-01"})
+    with pytest.raises(FileExistsError):
+        store.publish(2, other, document)
+    # What publishing leaves behind when it is stopped.
+    (tmp_path / "store/release=4/v000001").mkdir(parents=True)
+    (tmp_path / "store/release=4/v000001/serving.json").write_text('{"trained_on": "2027-01-01"}')
+    releases = store.releases(table_of(spark, "model_releases", [release(1, day=1)]))
+
+    retired = body('"model": "8"')
+    requests = request_table(spark, [body()] * 4 + [retired] * 2, [1, 2, 3, None, 1, 4])
+    answered = score.score_with_fallback(requests, releases, str(tmp_path), DEFAULT_VOCABULARY)
+    answers = sorted(answered.collect())
+    assert [row.served_by for row in answers] == [1, 2, 2, 2, 1, 2]
+    assert [row.errors for row in answers] == [[]] * 5 + [["model"]]
+    direct = score.score_by_models(requests, own, f"{tmp_path}/direct", DEFAULT_VOCABULARY)
+    dollars = min(direct.collect()).predicted_price_cad
+    assert [row.predicted_price_cad for row in answers] == [100, *[dollars] * 3, 60.26, None]
+    drifted = read_output(spark, str(tmp_path), "drifted_cases")
+    assert {row.release_id for row in drifted.collect()} == {3}
+
+    sales = [s | {"sold_date": date(2026, 1, day)} for s, day in zip(invented_sales(3), (3, 6, 9))]
+    errors = scoring.backtest(table_of(spark, "modeling_rows", sales), releases)
+    assert_same_rows(errors.where("target = 'price'").select("release_id", "n"), [(1, 1), (2, 2)])
+    offers = clean(table_of(spark, "raw_listings", [raw_listing(1)]), RULES)
+    assert scoring.appraise(offers, releases, 2).first().predicted_price > 0
+
+
+def test_reports_on_a_release_that_were_worked_out_by_hand(spark):
+    # It answers 100 dollars for model 13 with 128 GB, with a range from 100 to 201.
+    record = release(1, day=10, offsets={"p10": 0.0, "p90": math.log(2)})
+    metadata = {"n_rows": 9, "targets": {"price": {"model": "ridge"}, "shipping": {"n_test": 2}}}
+    releases = releases_of(spark, record | {"metadata_json": json.dumps(metadata)})
+    summary = trained_targets(releases.table).select("target", "learner", "n_test", "exported")
+    assert_same_rows(summary, [("price", "ridge", None, True), ("shipping", None, 2, False)])
+
+    bodies = [body(), body('"model": "8", "sealed": true'), body()]
+    accepted = accepted_requests(request_table(spark, bodies, [1, 1, 5]), DEFAULT_VOCABULARY)
+    assert_same_rows(
+        scoring.request_vectors(accepted, releases),
+        [(0, "price", 1, [0.0, 2.0, 0.0, 1.0]), (1, "price", 1, [1.0, 2.0, 0.0, 0.0])],
+    )
+    unseen = scoring.unseen_categories(accepted, releases).where("feature = 'model'")
+    assert_same_rows(unseen, [(1, "price", "model", "8", 1, date(2026, 5, 1))])
+
+    phone = invented_sales(1)[0] | {"model": "13", "storage_gb": 128.0, "sealed": 0}
+    sales = [
+        phone | {"price_cad": price, "sold_date": date(2026, 1, day)}
+        for price, day in ((99.0, 10), (100.0, 11), (201.0, 11), (202.0, 12))
+    ]
+    sales = table_of(spark, "modeling_rows", sales)
+    verdicts = scoring.appraise(sales.selectExpr("*", "'x' AS listing_id"), releases, 1)
+    assert [row.verdict for row in verdicts.collect()] == ["below", "within", "within", "above"]
+    rmse = math.sqrt((101**2 + 102**2) / 3)
+    assert_same_rows(
+        scoring.backtest(sales, releases), [(1, "price", 3, rmse, 203 / 3, -203 / 3, 2 / 3)]
+    )
 
 
 def test_pages_to_prices_is_ridge_on_the_cleaned_pages(spark, data):
