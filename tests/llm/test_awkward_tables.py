@@ -25,7 +25,7 @@ LONG_TEXT = OPENING + prose(1, 60_000) + " " + "x😀" * 20_000 + "y" * 40_000 +
 
 
 def contamination(docs):
-    items = docs.sparkSession.createDataFrame([(1, "the final question")], "item_id int, text string")
+    items = docs.sparkSession.createDataFrame([(1, "the final question")], ["item_id", "text"])
     return find_contamination(docs, items)
 
 

@@ -18,7 +18,8 @@ def test_the_index_locates_every_occurrence(size, alphabet):
     draw = random.Random(size)
     text = [draw.randint(1, alphabet) for _ in range(size)]
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(size + 1), key=lambda i: ended[i:])
+    in_order = sorted(range(size + 1), key=lambda start: ended[start:])
+    assert suffix_array(np.array(ended)).tolist() == in_order
     index = FmIndex(np.array(text))
     phrases = [text[at : at + draw.randint(1, 9)] for at in draw.choices(range(size), k=40)]
     for phrase in [*phrases, [2 * alphabet + 1], [1] * 300]:

@@ -51,7 +51,8 @@ def test_texts_without_letters_ties_and_an_empty_model(spark):
     prototypes = learn_languages(training)
     assert prototypes.languages == ["a", "b"]
     docs = documents(spark, [None, "", "12 ½ !", "Same, TEXT."])
-    found = [(row["lang_pred"], row["score"]) for row in by_id(identify_languages(docs, prototypes))]
+    rows = by_id(identify_languages(docs, prototypes))
+    found = [(row["lang_pred"], row["score"]) for row in rows]
     assert found == [("und", 0)] * 3 + [("a", pytest.approx(1))]
     untrained = identify_languages(docs, learn_languages(training.limit(0)))
     assert {row["lang_pred"] for row in by_id(untrained)} == {"und"}

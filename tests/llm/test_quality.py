@@ -58,7 +58,9 @@ def test_rules_are_ordered_by_new_rejections_per_cost():
 
 def test_the_trial_measures_cost_and_selectivity(spark):
     docs = documents(spark, [prose(seed, 10 + seed) for seed in range(100)])
-    slow = Rule("slow", lambda m: (F.sha2(F.repeat(m["text"], 5000), 512) > "") & (m["n_words"] < 60))
+    slow = Rule(
+        "slow", lambda m: (F.sha2(F.repeat(m["text"], 5000), 512) > "") & (m["n_words"] < 60)
+    )
     cheap = Rule("cheap", lambda m: m["n_words"] < 50)
     trial = try_rules(docs, [slow, cheap])
     assert {tuple(sorted(names)): n for names, n in trial.rejections.items()} == {

@@ -17,7 +17,8 @@ from tests.support import records_of, stored_rows
 @pytest.mark.parametrize(("chunk_chars", "overlap"), [(4, 4), (23, 9)])
 def test_chunks_give_the_ids_of_the_whole_text_wherever_they_are_cut(spark, chunk_chars, overlap):
     # Made-up noise in which contractions, runs of white space and long pre-tokens meet every cut.
-    parts = ["'", "s", "ll", "re", "ama", " ", "  ", "\n", "\t", "!", "7", "é", "😀", "a" * 40, "\x1c"]
+    parts = ["'", "s", "ll", "re", "ama", " ", "  ", "\n", "\t", "!", "7"]
+    parts += ["é", "😀", "a" * 40, "\x1c"]
     draw = random.Random(1)
     noise = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(300)]
     texts = [*ODD_TEXTS, *noise, " " * 99 + "x", prose(1, 300), prose(1, 300)]
@@ -87,7 +88,8 @@ def test_sections_that_are_missing_or_backwards_get_no_token(spark):
 
 
 def test_fields_are_encoded_together(spark):
-    rows = spark.createDataFrame([(" the", "re is", None)], "title string, body string, tags string")
+    schema = "title string, body string, tags string"
+    rows = spark.createDataFrame([(" the", "re is", None)], schema)
     fields = {name: F.col(name) for name in rows.columns}
     [row] = records_of(count_field_tokens(rows, fields, separator=""))
     assert (row["text"], row["n_tokens"], row["n_crossing"]) == (" there is", 2, 1)
