@@ -287,7 +287,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--models", metavar="FOLDER")
     job.add_argument("--export", metavar="FOLDER")
     releases(job)
-    job.add_argument("--fallback", action="store_true", help="own release if it passes, else newest")
+    job.add_argument("--fallback", action="store_true", help="own release, or else as --gated")
     job.add_argument("--gated", action="store_true", help="use the newest release that passes")
     job.add_argument("--pin", type=int, metavar="RELEASE_ID", help="use this release, if it passes")
 

@@ -54,7 +54,8 @@ def clean_files(files: DataFrame, folder: str, rules: CleaningRules) -> Cleaned:
     """Like `clean_history`, from a table of CSV files; adds `files_read` and `profile.csv`."""
     keys = ["file_id", "record_no", "listing_id"]
     cleaned = _clean(snapshot_records(files), FILE_ORDER, keys, folder, rules)
-    files_read = replace_table(files.select("file_id", "file_name"), folder, "files_read")
+    names = files.select("file_id", "file_name").distinct()
+    files_read = replace_table(names, folder, "files_read")
     documents.write_report(profile_sales(cleaned.table), f"{folder}/profile.csv")
     log.info(
         "Read %d raw rows from %d files and kept %d; see files_read and profile.csv in %s.",

@@ -66,7 +66,8 @@ class RawHistory:
             offered.append(named.where("snapshot_date IS NOT NULL").select(SNAPSHOT_KEY))
         if not offered:
             return
-        new = replace_table(self._number_new(reduce(DataFrame.union, offered)), reports, "snapshots")
+        numbered = self._number_new(reduce(DataFrame.union, offered))
+        new = replace_table(numbered, reports, "snapshots")
         if new.isEmpty():
             log.info("There is no new snapshot.")
             return

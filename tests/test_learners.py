@@ -154,7 +154,8 @@ def test_ten_thousand_locations(spark):
     prep = sets.preprocessing["price",]
     assert len(prep.encode(examples).select(dense_vector()).first()[0]) == prep.width > 10_000
     assert len(ridge.prepare(sets)["price",].cross) < 30
-    fits = fitting.fit_candidates(sets, {"price": [Candidate.of("ridge"), Candidate.of("boosted", 2)]})
+    candidates = {"price": [Candidate.of("ridge"), Candidate.of("boosted", 2)]}
+    fits = fitting.fit_candidates(sets, candidates)
     assert all(error.r2 > 0.8 for error in fitting.errors(examples, fits))
     # At the optimum, the residual of a town's only sale is the penalty times the town's weight.
     positions = prep.encoder()["location"]

@@ -163,7 +163,7 @@ def test_answers_by_own_release(spark, tmp_path):
         (4, "no_model", *[None] * 5),
         (5, "rejected", *[None] * 5),
     ]
-    quarantine = spark.read.parquet(f"{tmp_path}/{score.QUARANTINE}")
+    quarantine = read_output(spark, str(tmp_path), score.QUARANTINE)
     assert quarantine.select("request_id", "body", "errors").collect() == [(5, "{", ["body"])]
 
 

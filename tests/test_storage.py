@@ -15,7 +15,7 @@ from resaleworks.sources.tables import read_output, replace_table
 def test_a_write_that_fails_halfway_leaves_the_previous_table(spark, tmp_path):
     folder = str(tmp_path)
     replace_table(spark.range(3), folder, "numbers")
-    failing = spark.range(9, numPartitions=3).where("id < 8 OR boolean(raise_error('made-up stop'))")
+    failing = spark.range(0, 9, 1, 3).where("id < 8 OR boolean(raise_error('made-up stop'))")
     with pytest.raises(Exception, match="made-up stop"):
         replace_table(failing, folder, "numbers")
     assert read_output(spark, folder, "numbers").count() == 3
