@@ -16,7 +16,7 @@ from resaleworks.plans.train import train, train_one
 from resaleworks.queries import evaluation, evaluation_sql, learning
 from resaleworks.schemas import MODELING_COLUMNS, TARGETS
 from resaleworks.sources.models import ModelSet
-from resaleworks.sources.tables import read_modeling_table
+from resaleworks.sources.tables import read_modeling_table, read_output
 from resaleworks.vocabulary import DEFAULT_VOCABULARY
 from tests.support import invented_sales, run_sql, table_of
 
@@ -95,7 +95,7 @@ def test_training_writes_outputs_that_agree_and_replace_older_ones(spark, tmp_pa
     report = (reports / "model_comparison.md").read_text()
     assert "| family | n | mae | median_actual |" in report
     assert json.loads(report.split("```")[1].removeprefix("json")) == saved.metadata["targets"]
-    assert spark.read.parquet(f"{reports}/predicted_vs_actual").count() == 40
+    assert read_output(spark, str(reports), "predicted_vs_actual").count() == 40
 
 
 @pytest.mark.parametrize(("limit", "fitted"), [(None, 3), (2, 2)])
