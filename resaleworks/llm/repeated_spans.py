@@ -1,10 +1,14 @@
 """Removes passages that a corpus has already had, by sliding spans of consecutive sentences.
 
+A long passage may hold no such span, because it lies in one endless sentence or starts and ends in
+the middle of long ones. There alone, a fragment of the passage stands in for the span.
+
 Only hashes of spans are joined. They are pre-aggregated before the shuffle, and the join back is
 one whose hot keys adaptive execution splits, so a passage may be in any share of the documents.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from resaleworks.llm.arrays import merge_spans, offsets
+from resaleworks.llm.arrays import expand_ranges, merge_spans, offsets, scramble, word_bounds
 from resaleworks.llm.columns import record, unused_name, with_fields
 from resaleworks.llm.execution import in_batches, settle
 
@@ -23,7 +27,7 @@ from resaleworks.llm.execution import in_batches, settle
 SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["'”’»)\]]*+(?=\s))\s*""")
 LAST_ID = 2**63 - 1
 
-# A span is known by 96 bits of its hash, `high` and `low`.
+# A span is known by 96 bits of its hash, `high` and `low`; `first` and `end` count words.
 SPANS = """struct<high: array<bigint>, low: array<int>, first: array<int>, end: array<int>,
     is_echo: array<boolean>>"""
 REMOVED_SPANS = "array<struct<start: int, end: int>>"
@@ -35,19 +39,25 @@ class SpanSize(NamedTuple):
 
     Short sentences repeat by chance, hence the second condition. Long ones don't, so a run of
     `words_alone` words is a span however few sentences it has. White space separates words.
+
+    Every passage of `passage_words` words without a span inside gets a fragment of
+    `fragment_words` words, so that no repeat of that length goes unnoticed.
     """
 
     sentences: int = 3
     words: int = 20
     words_alone: int = 25
+    passage_words: int = 51
+    fragment_words: int = 40
 
 
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """Remove from `text` every sentence that lies in a span which occurred before.
 
     Before means in a document with a smaller integer `doc_id`, or earlier in the same text. Spans
-    are equal if their sentences have the same words. Adds `n_removed_sentences`,
-    `n_removed_chars` and `removed_spans` (half-open, in code points of the text as it was).
+    are equal if their sentences have the same words. A fragment that occurred before takes only
+    its own words with it. Adds `n_removed_sentences` (whole ones), `n_removed_chars` and
+    `removed_spans` (half-open, in code points of the text as it was).
 
     A null text stays null, and a text of repeats alone becomes empty; no row is dropped. Null ids
     come last. Of rows that share an id, or both lack one, neither is before the other. Texts are
@@ -99,24 +109,29 @@ def sentence_bounds(text: str) -> list[int]:
 
 
 def _hash_spans(size: SpanSize, texts: pa.Array) -> pa.StructArray:
-    """Each text's spans: their hashes, their sentences, and whether the text had them before."""
+    """Each text's spans and fragments: hashes, words, and whether it had them before."""
     sentences, word_counts, sentence_counts = [], [], []
     for text in texts.fill_null("").to_pylist():
         split = [text[start:end].split() for start, end in pairwise(sentence_bounds(text))]
         sentences += [" ".join(words).encode() for words in split]
         word_counts += map(len, split)
         sentence_counts.append(len(split))
-    doc_starts = offsets(sentence_counts)
-    firsts, ends = _shortest_spans(offsets(word_counts), size)
+    words_before, joined = offsets(word_counts), b"\n".join(sentences)
+    doc_starts = words_before[offsets(sentence_counts)]
+    word_starts, word_ends = word_bounds(joined.replace(b"\n", b" "))
+
+    spans = words_before[np.array(_shortest_spans(words_before, size))]
+    fragments = _fragments(_draws(joined, word_starts), doc_starts, spans, size)
+    firsts, ends = np.hstack([spans, fragments])
     docs = np.searchsorted(doc_starts, firsts, "right") - 1
-    is_inside = ends <= doc_starts[docs + 1]
-    docs, firsts, ends = docs[is_inside], firsts[is_inside], ends[is_inside]
-
-    joined, places = b"\n".join(sentences), offsets([len(sentence) + 1 for sentence in sentences])
-    hashes = [
-        xxhash.xxh3_128_digest(joined[start:end])
-        for start, end in zip(places[firsts].tolist(), (places[ends] - 1).tolist())
-    ]
+    inside = np.flatnonzero(ends <= doc_starts[docs + 1])
+    chosen = inside[np.argsort(firsts[inside], kind="stable")]
+    docs, firsts, ends = docs[chosen], firsts[chosen], ends[chosen]
+
+    # Fragments have a seed of their own, or one that is also a span would be its own repeat.
+    seeds = (chosen >= spans.shape[1]).astype(int).tolist()
+    places = zip(word_starts[firsts].tolist(), word_ends[ends - 1].tolist(), seeds)
+    hashes = [xxhash.xxh3_128_digest(joined[start:end], seed) for start, end, seed in places]
     high, low = np.frombuffer(b"".join(hashes), "<i8").reshape(-1, 2).T
     order = np.lexsort((low, high))
     is_echo = np.zeros(len(order), bool)
@@ -146,13 +161,42 @@ def _shortest_spans(words_before: np.ndarray, size: SpanSize) -> tuple[np.ndarra
     def back(words: int) -> np.ndarray:
         return np.searchsorted(words_before, words_before - words, "right") - 1
 
-    sentences, words, words_alone = size
+    sentences, words, words_alone = size.sentences, size.words, size.words_alone
     count = len(words_before)
     edges = np.arange(count)
     ends = np.minimum(np.maximum(edges + sentences, ahead(words)), ahead(words_alone))
     firsts = np.maximum(np.minimum(edges - sentences, back(words)), back(words_alone))
     onwards, up_to = (edges * count + ends)[ends < count], (firsts * count + edges)[firsts >= 0]
-    return np.divmod(np.union1d(onwards, up_to), count)
+    return np.divmod(_distinct(np.concatenate([onwards, up_to])), count)
+
+
+def _fragments(
+    draws: np.ndarray, doc_starts: np.ndarray, spans: np.ndarray, size: SpanSize
+) -> np.ndarray:
+    """The first and end words of a fragment of each passage that has no span strictly inside.
+
+    It starts at the word with the lowest draw, as in winnowing (Schleimer, Wilkerson and Aiken,
+    2003). So a passage has the same fragment wherever it stands, and its neighbours mostly too.
+    """
+    _, passages = expand_ranges(doc_starts[:-1], doc_starts[1:] - size.passage_words + 1)
+    next_ends = np.append(spans[1], len(draws))[np.searchsorted(spans[0], passages, "right")]
+    firsts = bare = passages[next_ends >= passages + size.passage_words]
+    for shift in range(1, size.passage_words - size.fragment_words + 1):
+        firsts = np.where(draws[bare + shift] < draws[firsts], bare + shift, firsts)
+    firsts = _distinct(firsts)
+    return np.array([firsts, firsts + size.fragment_words])
+
+
+def _draws(joined: bytes, word_starts: np.ndarray) -> np.ndarray:
+    """For each word, a hash of the eight bytes from its start."""
+    at_every_byte = np.ndarray(len(joined), "<u8", joined + bytes(8), strides=(1,))
+    return scramble(at_every_byte[word_starts])
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """Like `np.unique`, but faster for natural numbers that come in a few sorted runs."""
+    ordered = np.sort(numbers, kind="stable")
+    return ordered[np.diff(ordered, prepend=-1) > 0]
 
 
 def _remove(batch: pa.StructArray) -> list[tuple]:
@@ -163,9 +207,20 @@ def _remove(batch: pa.StructArray) -> list[tuple]:
             continue
         text, bounds = row["text"], sentence_bounds(row["text"])
         runs = merge_spans([(cut["first"], cut["end"]) for cut in row["cuts"]])
-        spans = [(bounds[first], bounds[end]) for first, end in runs]
+        spans = list(map(tuple, _word_places(text, bounds)[np.array(runs)].tolist()))
         gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
         rest = "".join(text[before[1] : after[0]] for before, after in gaps)
-        n_sentences = sum(end - first for first, end in runs)
+        n_sentences = sum(
+            max(bisect_right(bounds, end) - bisect_left(bounds, start) - 1, 0)
+            for start, end in spans
+        )
         results.append((rest, n_sentences, len(text) - len(rest), spans))
     return results
+
+
+def _word_places(text: str, bounds: list[int]) -> np.ndarray:
+    """Where each word of the sentences with these bounds starts, and where the text ends."""
+    is_space = np.strings.isspace(np.frombuffer(f" {text} ".encode("utf-32-le"), "<U1"))
+    is_start = is_space[:-1] & ~is_space[1:]
+    is_start[bounds] = True
+    return np.flatnonzero(is_start)

@@ -1,8 +1,12 @@
 """Removing repeated spans equals looking at every run of sentences."""
 
 import random
-from itertools import combinations, pairwise
+import re
+from itertools import accumulate, combinations, pairwise
 
+import numpy as np
+
+from resaleworks.llm.arrays import scramble
 from resaleworks.llm.queries import documents_without_repeats
 from resaleworks.llm.repeated_spans import remove_repeated_spans, sentence_bounds
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plain_words, prose
@@ -13,18 +17,41 @@ def sentences_of(text):
     return [text[start:end] for start, end in pairwise(sentence_bounds(text))]
 
 
+def fragment_starts(words, runs):
+    """Of each 51 words without a run inside, the one of the first 12 that has the lowest draw."""
+
+    def draw(at):
+        return scramble(np.frombuffer("".join(words[at : at + 4]).encode()[:8], "<u8"))[0]
+
+    bare = [
+        start
+        for start in range(len(words) - 50)
+        if not any(start < first and end < start + 51 for first, end in runs)
+    ]
+    return sorted({min(range(start, start + 12), key=draw) for start in bare})
+
+
 def remove_by_hand(texts):
     """Per text: what is left, and how many sentences went, from runs of every length."""
     seen = set()
     for text in texts:
-        sentences, gone = sentences_of(text or ""), set()
-        for first, end in combinations(range(len(sentences) + 1), 2):
-            run = tuple(tuple(sentence.split()) for sentence in sentences[first:end])
-            if sum(map(len, run)) >= (20 if len(run) >= 3 else 25):
-                gone |= set(range(first, end)) if run in seen else set()
-                seen.add(run)
-        rest = "".join(sentence for at, sentence in enumerate(sentences) if at not in gone)
-        yield text and text[: sentence_bounds(text)[0]] + rest, len(gone)
+        sentences = [re.findall(r"\S+\s*", sentence) for sentence in sentences_of(text or "")]
+        spaced, edges = sum(sentences, []), [0, *accumulate(map(len, sentences))]
+        words = [word.strip() + " \n"[at + 1 in edges] for at, word in enumerate(spaced)]
+        runs = [
+            (edges[first], edges[end])
+            for first, end in combinations(range(len(edges)), 2)
+            if edges[end] - edges[first] >= (20 if end - first >= 3 else 25)
+        ]
+        fragments, gone = [(at, at + 40) for at in fragment_starts(words, runs)], set()
+        for kind, places in (("run", runs), ("fragment", fragments)):
+            for first, end in places:
+                content = (kind, *words[first:end])
+                gone |= set(range(first, end)) if content in seen else set()
+                seen.add(content)
+        rest = "".join(word for at, word in enumerate(spaced) if at not in gone)
+        n_sentences = sum(gone.issuperset(range(*sentence)) for sentence in pairwise(edges))
+        yield text and text[: sentence_bounds(text)[0]] + rest, n_sentences
 
 
 def test_sentences_end_at_stops_and_line_breaks():
@@ -40,6 +67,8 @@ def test_removal_equals_brute_force(spark):
         for number in range(150)
     ]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *mixes, "  " + mixes[8], "Ho. " * 30, prose(99, 200)]
+    endless = plain_words(prose(98, 300))
+    texts += [" ".join(endless), "好。好\xa0" + "\u2003".join(endless[70:190]), "ho " * 90]
     rows = by_id(remove_repeated_spans(documents(spark, texts)))
     assert [(row["text"], row["n_removed_sentences"]) for row in rows] == [*remove_by_hand(texts)]
     for text, row in zip(texts, rows):
@@ -47,6 +76,24 @@ def test_removal_equals_brute_force(spark):
         assert removed == row["n_removed_chars"] == len(text or "") - len(row["text"] or "")
 
 
+def test_no_passage_of_51_words_stays_twice_wherever_its_sentences_end(spark):
+    draw, texts, passages = random.Random(2), [], []
+    for number in range(200):
+        stop_chance = draw.choice([0, 0.02, 0.05, 0.2])
+        length = draw.choice([51, 52, 60, 150])
+        passage = [f"p{number}w{at}" + "." * (draw.random() < stop_chance) for at in range(length)]
+        passages.append(passage)
+        for copy in "ab":
+            own = [f"{copy}{number}w{at}" for at in range(60)]
+            cut = draw.randrange(len(own) + 1)
+            texts.append(" ".join(own[:cut] + passage + own[cut:]))
+    left = [row["text"] for row in by_id(remove_repeated_spans(documents(spark, texts)))]
+    assert left[::2] == texts[::2]
+    for passage, text in zip(passages, left[1::2]):
+        assert not any(" ".join(passage[at : at + 51]) in text for at in range(len(passage) - 50))
+        assert sum(word.startswith("b") for word in text.split()) == 60
+
+
 def test_the_smallest_id_keeps_a_hot_passage_and_ties_keep_it_both(spark):
     passage = prose(1, 60)
     docs = documents(spark, [passage] * 300, [None, 3, 3, *range(4, 301)])
