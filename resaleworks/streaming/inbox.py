@@ -11,14 +11,21 @@ from resaleworks.runtime import SHUFFLE_PARTITIONS, fixed_partitions
 from resaleworks.schemas import TABLES
 
 BACKFILL_BATCHES = 3
+# How much of a backlog one batch takes in the jobs that accept their rows in any order.
+BATCH_BYTES = 64 << 30
 
 
-def read_inbox(spark: SparkSession, table: str, inbox: str) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, table: str, inbox: str, batch_bytes: int | None = None
+) -> DataFrame:
     """The files that arrive in or below `inbox`, with the declared schema of `table`.
 
-    A batch takes all files that are there, so a delivery is never cut in two once it is complete.
+    A batch takes files up to `batch_bytes`, and one at least. Without that limit it takes all that
+    are there, so a delivery is never cut in two once it is complete.
     """
-    return spark.readStream.schema(TABLES[table]).parquet(inbox, recursiveFileLookup=True)
+    reader = spark.readStream.schema(TABLES[table])
+    limited = reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
+    return limited.parquet(inbox, recursiveFileLookup=True)
 
 
 def start_batches(

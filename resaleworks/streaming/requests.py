@@ -17,7 +17,7 @@ from resaleworks.operators.scoring import answer_by_own_release
 from resaleworks.runtime import materialize
 from resaleworks.schemas import TABLES
 from resaleworks.sources.batches import BatchTable
-from resaleworks.streaming.inbox import read_inbox, start_batches
+from resaleworks.streaming.inbox import BATCH_BYTES, read_inbox, start_batches
 from resaleworks.vocabulary import Vocabulary
 
 
@@ -47,9 +47,12 @@ class RequestScorer:
             keys=["request_id"],
         )
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
+    ) -> StreamingQuery:
         """Answer the requests that arrive in `inbox`."""
-        return start_batches(_new_requests(self._spark, inbox), self.handle, self._folder, every)
+        requests = _new_requests(self._spark, inbox, batch_bytes)
+        return start_batches(requests, self.handle, self._folder, every)
 
     def answers(self) -> DataFrame:
         """All answers so far."""
@@ -81,9 +84,12 @@ class OutcomeCounter:
             upserts=True,
         )
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
+    ) -> StreamingQuery:
         """Upsert the counts that the requests arriving in `inbox` change."""
-        counts = daily_outcomes(validate(_new_requests(self._spark, inbox), self._vocabulary))
+        requests = _new_requests(self._spark, inbox, batch_bytes)
+        counts = daily_outcomes(validate(requests, self._vocabulary))
         return start_batches(counts, self._counts.write, self._folder, every, "update")
 
     def counts(self) -> DataFrame:
@@ -91,13 +97,13 @@ class OutcomeCounter:
         return self._counts.latest()
 
 
-def _new_requests(spark: SparkSession, inbox: str) -> DataFrame:
+def _new_requests(spark: SparkSession, inbox: str, batch_bytes: int) -> DataFrame:
     """The stream of requests, each only when it first arrives.
 
     A stream's `dropDuplicates` does nothing ahead of its shuffle, so a client that repeats one
     request endlessly would fill one task. Thinning the copies where they are read prevents that.
     """
-    requests = read_inbox(spark, "price_requests", inbox)
+    requests = read_inbox(spark, "price_requests", inbox, batch_bytes)
     return requests.mapInArrow(_thin_copies, requests.schema).dropDuplicates(["request_id"])
 
 

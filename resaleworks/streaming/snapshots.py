@@ -12,7 +12,7 @@ from resaleworks.operators.cleaning import REPEAT_STEP, CleaningRules
 from resaleworks.runtime import broadcast_if_small, materialize
 from resaleworks.schemas import MODELING_COLUMNS, VERDICT_COLUMNS, VERDICTS
 from resaleworks.sources.batches import BatchTable
-from resaleworks.streaming.inbox import read_inbox, start_batches
+from resaleworks.streaming.inbox import BATCH_BYTES, read_inbox, start_batches
 
 
 class SnapshotCleaner:
@@ -79,9 +79,11 @@ class FirstCopyTracker:
             upserts=True,
         )
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, inbox: str, every: str | None = None, batch_bytes: int = BATCH_BYTES
+    ) -> StreamingQuery:
         """Upsert the listings that the raw rows arriving in `inbox` add or change."""
-        sold = cleaning.of_mode(read_inbox(self._spark, "raw_listings", inbox))
+        sold = cleaning.of_mode(read_inbox(self._spark, "raw_listings", inbox, batch_bytes))
         history = cleaning.listing_history(sold)
         return start_batches(history, self._listings.write, self._folder, every, "update")
 

@@ -63,6 +63,16 @@ def test_first_copy_tracker(spark, small_data, tmp_path, deliver):
     assert_same_rows(tracker.table(), run_sql(small_data, cleaning_sql.FIRST_COPIES)[1])
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, small_data, tmp_path):
+    raw, inbox = inputs.table(spark, small_data, "raw_listings"), f"{tmp_path}/inbox"
+    raw.repartition(3).write.parquet(inbox)
+    tracker = FirstCopyTracker(spark, str(tmp_path))
+    running = tracker.start(inbox, batch_bytes=1)
+    running.awaitTermination()
+    assert sum(progress.numInputRows > 0 for progress in running.recentProgress) == 3
+    assert_same_rows(tracker.table(), run_sql(small_data, cleaning_sql.FIRST_COPIES)[1])
+
+
 def test_a_job_that_keeps_running_takes_up_later_deliveries(spark, small_data, tmp_path):
     raw, inbox = inputs.table(spark, small_data, "raw_listings"), f"{tmp_path}/inbox"
     tracker = FirstCopyTracker(spark, str(tmp_path))
