@@ -60,14 +60,21 @@ def of_mode(raw: DataFrame, mode: str = "sold") -> DataFrame:
 
 
 def first_copies(
-    raw: DataFrame, order: Sequence[str] = HISTORY_ORDER, keep: Sequence[str] = ()
+    raw: DataFrame,
+    order: Sequence[str] = HISTORY_ORDER,
+    keep: Sequence[str] = (),
+    **aggregates: Column,
 ) -> DataFrame:
-    """Each listing's first row by `order`, with what cleaning reads, `keep`, and its `copies`."""
-    content = F.struct(*order, *_PARSED_FIELDS, *keep)
+    """Each listing's first row by `order`, with what cleaning reads, `keep`, and its `copies`.
+
+    Further named `aggregates` over all copies of a listing share the same shuffle.
+    """
+    first = F.min_by(F.struct(*order, *_PARSED_FIELDS, *keep), F.struct(*order))
+    wanted = {"first": first, "copies": F.count("*"), **aggregates}
     return (
         raw.groupBy("listing_id")
-        .agg(F.min_by(content, F.struct(*order)).alias("first"), F.count("*").alias("copies"))
-        .select("listing_id", "first.*", "copies")
+        .agg(*[value.alias(name) for name, value in wanted.items()])
+        .select("listing_id", "first.*", "copies", *aggregates)
     )
 
 

@@ -34,18 +34,22 @@ def search_yield(harvested: DataFrame, rules: CleaningRules) -> DataFrame:
 
 
 def history_growth(raw: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Per snapshot date: what was seen, what was new, and the running totals."""
+    """Per snapshot date: what was seen, what was new, and the running totals.
+
+    Listings are shuffled once, each with the set of its days, which the calendar keeps small.
+    """
     seen = raw.groupBy("snapshot_date").agg(
-        F.count_distinct("snapshot_id").alias("snapshots"),
-        F.count("*").alias("raw_rows"),
-        F.count_distinct("listing_id").alias("listings"),
+        F.count_distinct("snapshot_id").alias("snapshots"), F.count("*").alias("raw_rows")
     )
+    is_new = F.col("day") == F.col("first_day")
     new = (
-        cleaning.assess(cleaning.first_copies(raw), rules)
-        .groupBy("snapshot_date")
+        cleaning.assess(cleaning.first_copies(raw, days=F.collect_set("snapshot_date")), rules)
+        .selectExpr("snapshot_date AS first_day", "failed_step", "explode(days) AS day")
+        .groupBy(F.col("day").alias("snapshot_date"))
         .agg(
-            F.count("*").alias("new_listings"),
-            F.count_if(F.col("failed_step").isNull()).alias("new_clean"),
+            F.count("*").alias("listings"),
+            F.count_if(is_new).alias("new_listings"),
+            F.count_if(is_new & F.col("failed_step").isNull()).alias("new_clean"),
         )
     )
     # By now there is one row per calendar day, which one task can sum up.
@@ -157,7 +161,7 @@ def seller_price_effect(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     )
     is_named = F.col("seller_name") != ""
     effects = exact_quantiles(
-        _with_market_ratio(sales).where(is_named),
+        _market_ratios(sales, "seller_name", "seller_feedback_count").where(is_named),
         ["seller_name"],
         {"median_ratio": ("ratio", 0.5)},
         F.count("*").alias("clean_sales"),
@@ -173,7 +177,7 @@ def seller_history_effect(sales: DataFrame) -> DataFrame:
     digits = F.least(F.length(F.col("seller_feedback_count").cast("string")), F.lit(6))
     tier = F.when(F.col("seller_feedback_count") > 0, F.pow(10.0, digits - 1)).otherwise(0)
     return exact_quantiles(
-        _with_market_ratio(known).withColumn("feedback_from", tier.cast("bigint")),
+        _market_ratios(known, tier.cast("bigint").alias("feedback_from")),
         ["feedback_from"],
         {"median_ratio": ("ratio", 0.5)},
         F.count("*").alias("sales"),
@@ -202,7 +206,10 @@ def _market_prices(sales: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(market))
 
 
-def _with_market_ratio(sales: DataFrame) -> DataFrame:
-    """Add the `ratio` of each materialized sale's price to the median of the same phone."""
-    priced = sales.join(_market_prices(sales), SAME_PHONE)
-    return priced.withColumn("ratio", F.col("price_cad") / F.col("market_price"))
+def _market_ratios(sales: DataFrame, *keep: Column | str) -> DataFrame:
+    """Per materialized sale, `keep` and the `ratio` of its price to the median of the same phone.
+
+    The result is stored, so that the passes of a quantile don't repeat the join.
+    """
+    ratio = (F.col("price_cad") / F.col("market_price")).alias("ratio")
+    return materialize(sales.join(_market_prices(sales), SAME_PHONE).select(*keep, ratio))

@@ -1,6 +1,7 @@
 """The properties that let the jobs run on a cluster: their plans, size checks and task retries."""
 
 import re
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from resaleworks.operators import cleaning, scoring
 from resaleworks.operators.requests import validate
 from resaleworks.operators.resampling import Resampler
 from resaleworks.plans import clean
-from resaleworks.queries import harvesting, inputs, parsing, sampling
+from resaleworks.queries import harvesting, inputs, market, parsing, sampling
 from resaleworks.sources.tables import replace_table
 from resaleworks.vocabulary import DEFAULT_VOCABULARY
 from tests.support import RULES, assert_same_rows
@@ -49,6 +50,12 @@ def test_cleaning_is_one_pruned_scan_and_one_pre_aggregated_shuffle(spark, small
     assert plan.count("digitizer") == plan.count("Plus|Max|Mini") == 1
 
 
+def test_history_growth_shuffles_the_listings_once(spark, small_data, plan_of):
+    plan = plan_of(market.history_growth(spark, small_data))
+    assert sum("listing_id" in keys for _, keys in shuffles(plan)) == 1
+    assert "Expand" not in plan
+
+
 def test_a_parser_reads_only_its_own_columns(spark, small_data, plan_of):
     plan = plan_of(parsing.parse_title_specs(spark, small_data))
     assert "ReadSchema: struct<raw_id:bigint,title:string>" in plan and not shuffles(plan)
@@ -93,6 +100,20 @@ def test_only_few_rows_are_broadcast_or_collected(spark, plan_of):
         runtime.collect_bounded(rows, 9, "numbers")
 
 
+def test_waiting_work_is_not_started_after_a_failure(spark):
+    started = []
+
+    def work(number):
+        started.append(number)
+        if number == 1:
+            raise RuntimeError("made-up stop")
+        time.sleep(1)
+
+    with pytest.raises(RuntimeError, match="made-up stop"):
+        runtime.concurrently(spark, work, range(100))
+    assert len(started) < 100
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(
