@@ -17,7 +17,10 @@ from resaleworks.runtime import concurrently, materialize
 from resaleworks.schemas import FEATURES
 
 HISTOGRAM_BINS = 64
-# Every tree level is a job, and a task on fewer rows spends most of its time shipping histograms.
+# Every tree level is a job. A set is shared among `WANTED_TASKS` tasks or more, unless they would
+# get so few rows that they spend most of their time shipping histograms.
+WANTED_TASKS = 8
+LEAST_TASK_ROWS = 12_500
 TASK_ROWS = 150_000
 
 
@@ -43,12 +46,13 @@ class BoostedModel:
         return cls(prep, GBTRegressionModel.load(f"{folder}/trees"))
 
 
-def prepare(sets: TrainingSets) -> dict[tuple, DataFrame]:
+def prepare(sets: TrainingSets, least_task_rows: int = LEAST_TASK_ROWS) -> dict[tuple, DataFrame]:
     """Each set's vectors and log labels, stored once for all the fits on it."""
 
     def vectors(key: tuple) -> DataFrame:
         prep = sets.preprocessing[key]
-        rows = deal(with_vector(sets.only(key), prep), prep.rows, TASK_ROWS)
+        task_rows = min(max(prep.rows // WANTED_TASKS + 1, least_task_rows), TASK_ROWS)
+        rows = deal(with_vector(sets.only(key), prep), prep.rows, task_rows)
         return materialize(rows.select("vector", F.log1p("label").alias("label")))
 
     keys = list(sets.preprocessing)

@@ -69,8 +69,8 @@ class ForestModel:
 
 
 def prepare(sets: TrainingSets) -> dict[tuple, DataFrame]:
-    """The same vectors as boosted trees learn from."""
-    return boosted.prepare(sets)
+    """The vectors that boosted trees learn from, in full tasks: deep trees have many histograms."""
+    return boosted.prepare(sets, least_task_rows=boosted.TASK_ROWS)
 
 
 def fit(
