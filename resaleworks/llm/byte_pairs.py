@@ -12,19 +12,15 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resaleworks.llm.columns import digest, let, record, unused_name, with_fields
 from resaleworks.llm.execution import in_batches, settle
+from resaleworks.llm.pre_tokens import PreTokenizer
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-# The split pattern that the rank files were trained with.
-PRE_TOKEN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
 # How many characters past its end can decide where a pre-token ends.
 LOOKAHEAD = 2
 ID_TYPE = np.dtype("<u4")
@@ -45,6 +41,7 @@ class Tokenizer:
             self.ranks = {
                 base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)
             }
+        self._splitter = PreTokenizer()
 
     @cached_property
     def _merged(self) -> dict[str, bytes]:
@@ -57,7 +54,7 @@ class Tokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        return _unpacked(b"".join(map(self._merged.__getitem__, PRE_TOKEN.findall(text))))
+        return _unpacked(b"".join(map(self._merged.__getitem__, self._splitter.split(text))))
 
     def decode(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
         """The tokens' raw bytes end to end, and the offsets at which they start and end."""
@@ -158,7 +155,7 @@ def _pre_tokenised_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> D
     chunks = texts.select("digest", F.posexplode(let(bodies, with_overlaps)).alias("chunk", "text"))
     boundaries = in_batches(
         F.col("text"),
-        partial(_boundaries, chunk_chars, overlap),
+        partial(_boundaries, PreTokenizer(), chunk_chars, overlap),
         "struct<head: array<int>, tail: array<int>>",
     )
     return chunks.repartition("digest", "chunk").select(
@@ -169,7 +166,9 @@ def _pre_tokenised_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> D
     )
 
 
-def _boundaries(chunk_chars: int, overlap: int, chunks: pa.Array) -> list[tuple]:
+def _boundaries(
+    splitter: PreTokenizer, chunk_chars: int, overlap: int, chunks: pa.Array
+) -> list[tuple]:
     """Where pre-tokens end in the overlap with the previous chunk, and in that with the next.
 
     Ends that the cut may have moved are left out. So are the ends of white space, which splits
@@ -179,7 +178,7 @@ def _boundaries(chunk_chars: int, overlap: int, chunks: pa.Array) -> list[tuple]
     for chunk in chunks.to_pylist():
         sure = [
             end
-            for end in accumulate(map(len, PRE_TOKEN.findall(chunk)))
+            for end in accumulate(map(len, splitter.split(chunk)))
             if (end <= overlap or chunk_chars < end <= len(chunk) - LOOKAHEAD)
             and not chunk[end - 1].isspace()
         ]

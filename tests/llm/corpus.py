@@ -9,9 +9,12 @@ import re
 import pyarrow as pa
 import tiktoken
 
-from resaleworks.llm.byte_pairs import DEFAULT_RANKS, PRE_TOKEN
+from resaleworks.llm.byte_pairs import DEFAULT_RANKS
 from tests.support import records_of
 
+# The published split pattern of the rank files.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # Deliberately awkward: missing and blank texts, rare white space, and characters of 2 to 4 bytes.
 ODD_TEXTS = [
     None,
@@ -65,5 +68,5 @@ def library_encoding():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(
-        "whole", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={}
+        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )

@@ -3,11 +3,13 @@
 import hashlib
 import random
 import struct
+import sys
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
 
-from resaleworks.llm.byte_pairs import decode_ids, encode_documents, unpack_ids
+from resaleworks.llm.byte_pairs import Tokenizer, decode_ids, encode_documents, unpack_ids
 from resaleworks.llm.queries import section_token_counts, token_round_trip
 from resaleworks.llm.token_counts import SECTIONS, count_field_tokens, count_tokens, outline
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, library_encoding, prose
@@ -18,7 +20,7 @@ from tests.support import records_of, stored_rows
 def test_chunks_give_the_ids_of_the_whole_text_wherever_they_are_cut(spark, chunk_chars, overlap):
     # Made-up noise in which contractions, runs of white space and long pre-tokens meet every cut.
     parts = ["'", "s", "ll", "re", "ama", " ", "  ", "\n", "\t", "!", "7"]
-    parts += ["é", "😀", "a" * 40, "\x1c"]
+    parts += ["é", "😀", "a" * 40, "\x1c", "\u0558"]
     draw = random.Random(1)
     noise = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(300)]
     texts = [*ODD_TEXTS, *noise, " " * 99 + "x", prose(1, 300), prose(1, 300)]
@@ -30,6 +32,15 @@ def test_chunks_give_the_ids_of_the_whole_text_wherever_they_are_cut(spark, chun
         assert (row["n_tokens"], row["raw"]) == (len(row["ids"]), (text or "").encode())
 
 
+@pytest.mark.parametrize("context", ["{0}'s ", "1{0}  {0}"])
+def test_every_character_is_split_as_the_library_splits_it(context):
+    tokenizer = Tokenizer()
+    for points in batched([*range(0xD800), *range(0xE000, sys.maxunicode + 1)], 2048):
+        text = "".join(context.format(chr(point)) for point in points)
+        is_equal = tokenizer.encode(text).tolist() == library_encoding().encode_ordinary(text)
+        assert is_equal, f"from U+{points[0]:04X}"
+
+
 def test_decoding_keeps_bytes_that_are_no_whole_character(spark):
     packed = struct.pack("<I", library_encoding().encode_single_token(b"\xf0"))
     rows = spark.createDataFrame([(packed,), (None,)], "ids binary")
