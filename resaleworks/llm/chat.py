@@ -12,13 +12,14 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from resaleworks.llm.arrays import merge_spans
 from resaleworks.llm.byte_pairs import Tokenizer
 from resaleworks.llm.columns import record
-from resaleworks.llm.execution import arrow_type, bounded, prefer_small_batches
+from resaleworks.llm.execution import arrow_type, bounded, prefer_small_batches, settle
+from resaleworks.runtime import fixed_partitions
 
 TREES = """tree_id bigint, input_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
     turns array<struct<
@@ -51,9 +52,11 @@ def format_conversations(
     `n_conversations` is the turn's weight in the loss. `conversations` names the turn in which
     each conversation ends, and the first of them is the `tree_id`.
 
-    Conversations are sorted by their turns, which puts them in depth-first order and splits a hot
-    opening over many tasks. A tree is closed at `max_tokens` or `max_conversations`, and the next
-    repeats what they share. A longer conversation stays whole, in a tree without others' turns.
+    Conversations are sorted by their turns, which puts them in depth-first order. Most are sorted
+    in the task that gathered their turns: those that share nothing, or only openings so common
+    that they fill trees in every task. Only the others are shuffled again, into ranges. A tree is
+    closed at `max_tokens` or `max_conversations`, and the next repeats what they share. A longer
+    conversation stays whole, in a tree without others' turns. The input is read twice.
 
     A null role or text is empty. Rows without a turn come last, ties go by role and text, and a
     repeated row is a repeated turn. Rows without an id are one conversation. Other columns are
@@ -61,13 +64,22 @@ def format_conversations(
     """
     said = record(**{name: F.coalesce(name, F.lit("")) for name in ("role", "text")})
     placed = record(is_last=F.isnull("turn"), turn=F.col("turn"), said=said)
-    conversations = turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(placed))["said"].alias("turns")
+    # Inside a struct, a null id joins like any other.
+    key = record(conv_id=F.col("conv_id").cast("bigint"))
+    rows = turns.select(key.alias("key"), placed.alias("placed"))
+    common = max_conversations * fixed_partitions(turns.sparkSession)
+    scattered = _sharing_rare_openings(rows, common)
+    conversations = (
+        rows.groupBy("key")
+        .agg(F.sort_array(F.collect_list("placed"))["said"].alias("turns"))
+        .join(scattered.withColumn("moves", F.lit(True)), "key", "left")
+        .select("key.conv_id", "turns", "moves")
+        .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
     )
-    path = F.transform("turns", lambda turn: F.xxhash64(turn))
-    ordered = conversations.withColumn("path", path).orderBy("path", "conv_id").drop("path")
+    staying = conversations.where(F.isnull("moves")).sortWithinPartitions("path", "conv_id")
+    moving = conversations.where("moves").orderBy("path", "conv_id")
     grow = partial(_grow_trees, Tokenizer(ranks_file), trained_role, max_tokens, max_conversations)
-    return _map_records(ordered, grow, TREES)
+    return _map_records(staying.union(moving).select("conv_id", "turns"), grow, TREES)
 
 
 def read_conversations(trees: DataFrame, ranks_file: str | None = None) -> DataFrame:
@@ -90,6 +102,23 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"\1", text)
 
 
+def _sharing_rare_openings(rows: DataFrame, common: int) -> DataFrame:
+    """The `key` of each conversation with first turns that 2 to `common` conversations have.
+
+    Only hashes are shuffled. A collision can move a conversation, but never changes it.
+    """
+    in_order = Window.partitionBy("key").orderBy("is_last", "turn", "said")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    openings = settle(
+        rows.select("key", "placed.is_last", "placed.turn", F.xxhash64("placed.said").alias("said"))
+        .withColumn("step", F.xxhash64(F.row_number().over(in_order), "said"))
+        .select("key", F.bit_xor("step").over(so_far).alias("opening"))
+    )
+    # Stored before it is joined back, so that adaptive execution can split a hot opening.
+    rare = settle(openings.groupBy("opening").count().where(F.col("count").between(2, common)))
+    return settle(openings.join(rare, "opening", "left_semi").select("key").distinct())
+
+
 class _Tree:
     """A tree that grows by conversations in sorted order: each branches off the one before."""
 
