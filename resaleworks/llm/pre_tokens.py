@@ -7,7 +7,7 @@ pattern are therefore asked of tiktoken's own engine, and spelled out as ranges.
 
 import re
 import sys
-from functools import cache, cached_property
+from functools import cached_property
 
 import numpy as np
 import tiktoken
@@ -27,8 +27,13 @@ BEYOND_BASIC = f"[{chr(LAST_BASIC + 1)}-{chr(sys.maxunicode)}]"
 class PreTokenizer:
     """The split pattern with the classes of the submitting machine, so that all tasks cut alike."""
 
+    # Not `functools.cache`: its wrapper is pickled by name, and executors may lack this package.
+    _found: dict[str, list[tuple[int, int]]] = {}
+
     def __init__(self) -> None:
-        self._classes = {name: _ranges(members) for name, members in CLASSES.items()}
+        if not self._found:
+            self._found.update({name: _ranges(members) for name, members in CLASSES.items()})
+        self._classes = self._found
 
     def split(self, text: str) -> list[str]:
         """The pre-tokens of a text, which joined are the text again."""
@@ -55,7 +60,6 @@ class PreTokenizer:
         return re.compile(template.format(**spelled))
 
 
-@cache
 def _ranges(members: str) -> list[tuple[int, int]]:
     """The first and last code point of each run in a class. Encoding drops all other characters."""
     single_bytes = {bytes([byte]): byte for byte in range(256)}

@@ -3,10 +3,12 @@
 import hashlib
 import random
 import struct
+import subprocess
 import sys
 from itertools import batched
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from resaleworks.llm.byte_pairs import Tokenizer, decode_ids, encode_documents, unpack_ids
@@ -41,6 +43,17 @@ def test_every_character_is_split_as_the_library_splits_it(context):
         assert is_equal, f"from U+{points[0]:04X}"
 
 
+def test_the_tokenizer_runs_on_an_executor_without_this_package():
+    program = """
+import pickle, sys
+sys.modules["resaleworks"] = None
+print(pickle.load(sys.stdin.buffer).encode("it's 42").tolist())
+"""
+    shipped = cloudpickle.dumps(Tokenizer())
+    printed = subprocess.check_output([sys.executable, "-c", program], input=shipped, timeout=60)
+    assert printed.decode().strip() == str(library_encoding().encode_ordinary("it's 42"))
+
+
 def test_decoding_keeps_bytes_that_are_no_whole_character(spark):
     packed = struct.pack("<I", library_encoding().encode_single_token(b"\xf0"))
     rows = spark.createDataFrame([(packed,), (None,)], "ids binary")
