@@ -158,6 +158,29 @@ def _ip_address() -> Format:
     return Format("ip", shape, read, write, lambda v: F.array_max(_numbers(v, "[0-9]+")) <= 255)
 
 
+def _ipv6_address() -> Format:
+    """A global or link-local address of three groups or more. The first tells which, and stays."""
+    shape = r"(?:[23]\p{XDigit}{3}|[Ff][Ee]80)(?:::?\p{XDigit}{1,4}){2,7}"
+
+    def is_valid(value: Column) -> Column:
+        is_shortened = F.regexp_count(value, F.lit(r"\p{XDigit}+")) < 8
+        return F.regexp_count(value, F.lit("::")) == is_shortened.cast("int")
+
+    return _spelled("ip", shape, "(.{4})(.*)()", HEX_APART)._replace(is_valid=is_valid)
+
+
+def _hardware_address() -> Format:
+    """Six bytes that are no part of a longer row, as those of a key's fingerprint are."""
+    return _spelled(
+        "mac",
+        r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}",
+        "()(.*)()",
+        HEX_APART,
+        before=STARTS_ALONE + r"(?<!\b\p{XDigit}{2}:)",
+        after=ENDS_ALONE + r"(?!:\p{XDigit})",
+    )
+
+
 def _social_security_number() -> Format:
     """No part is zero, and the area is below 900 and not 666."""
 
@@ -207,14 +230,18 @@ FORMATS = (
     _card(),
     _iban(),
     _ip_address(),
+    _ipv6_address(),
+    _hardware_address(),
     _social_security_number(),
     _date(r"\d{4}-\d{2}-\d{2}", "$1-$2-$3", "$1-$2-$3"),
+    _date(r"\d{4}/\d{2}/\d{2}", "$1-$2-$3", "$1/$2/$3"),
     _date(r"\d{2}\.\d{2}\.\d{4}", "$3-$2-$1", "$3.$2.$1"),
     _date(r"\d{2}/\d{2}/\d{4}", "$3-$1-$2", "$2/$3/$1"),
     # North American numbers have the same pseudonym with and without their country code.
     _spelled(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}",
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+        r"|\+1 ?\d{3} ?\d{3}[ -]?\d{4}",
         r"(.*?)((?:\d\D*){10})()",
         LETTERS_OR_DIGITS,
     ),
