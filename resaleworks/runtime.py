@@ -13,11 +13,13 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, GroupedData, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 CONCURRENT_JOBS = 8
 ROWS_WORTH_SPREADING = 25_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -118,12 +120,20 @@ def costly_groups(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.repartition(fixed_partitions(rows.sparkSession), *keys).groupBy(*keys)
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast narrow rows if they are few; else ask for a shuffle join, whose skew AQE splits.
+def broadcast_if_small(
+    rows: DataFrame, limit: int = BROADCAST_ROWS, byte_limit: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Broadcast rows that are few and small; else ask for a shuffle join, whose skew AQE splits.
 
-    The rows are counted first, so pass a scan or a materialized table.
+    Each value counts eight bytes and, unless it is a number, those of its text. The rows are
+    measured first, so pass a scan or a materialized table.
     """
-    return F.broadcast(rows) if rows.count() <= limit else rows.hint("merge")
+    width = F.lit(8 * len(rows.columns)).cast("bigint")
+    for at, field in enumerate(rows.schema):
+        if not isinstance(field.dataType, NumericType):
+            width += F.coalesce(F.octet_length(rows[at].cast("string")), F.lit(0))
+    count, size = rows.agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return F.broadcast(rows) if count <= limit and size <= byte_limit else rows.hint("merge")
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -144,3 +144,19 @@ def test_retried_tasks_neither_double_the_funnel_nor_the_table(
 def test_retried_tasks_draw_the_same_noise(spark, small_data):
     jittered = Resampler(inputs.examples(spark, small_data)).jittered()
     assert_same_rows(runtime.materialize(failing_once(jittered)), jittered, tolerance=0)
+
+
+@pytest.mark.parametrize(
+    ("value", "count", "is_broadcast"),
+    [
+        ("'short'", 10, True),
+        ("string(NULL)", 10, True),
+        ("repeat('é', 100)", 10, False),
+        ("array(repeat('x', 200))", 10, False),
+        ("'short'", 21, False),
+    ],
+)
+def test_a_broadcast_is_bounded_in_rows_and_in_bytes(spark, plan_of, value, count, is_broadcast):
+    side = spark.range(count).selectExpr("id", f"{value} AS value")
+    joined = spark.range(100).join(runtime.broadcast_if_small(side, 20, byte_limit=2000), "id")
+    assert ("Broadcast" in plan_of(joined)) == is_broadcast
