@@ -36,7 +36,7 @@ class BoostedModel:
         return self.trees.transform(with_vector(rows, self.prep)).drop("vector")
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        self.trees.write().overwrite().save(f"{folder}/trees")
+        self.trees.save(f"{folder}/trees")
         return {}
 
     @classmethod
