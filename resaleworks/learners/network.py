@@ -31,6 +31,10 @@ VALIDATION_SHARE = 0.1
 PATIENCE = 25
 MIN_PROGRESS = 1e-5
 WEIGHT_DECAY = 1e-4
+# Averaged weights get only as far in an epoch as one task's steps take them, so more tasks need
+# more epochs. Beyond `WANTED_TASKS` the shards grow instead, as far as a task's memory allows.
+WANTED_TASKS = 8
+MOST_SHARD_ROWS = 400_000
 # The most task results that one place adds up; more are first added up by further tasks.
 MAX_RESULTS = 64
 # Sparse vectors are written out for so many rows at a time.
@@ -117,10 +121,12 @@ def fit(
 ) -> NetworkModel:
     """Train for at most `epochs`, and keep the weights of the epoch that validated best.
 
-    Each task trains on about `shard_rows` rows, and weights are averaged every `epochs_per_pass`.
+    Each task trains on about `shard_rows` rows, or on more if the set is large, and weights are
+    averaged every `epochs_per_pass`.
     """
-    dealt = materialize(deal(examples.rows, prep.rows, shard_rows).drop("row_id", "label"))
-    shards = Shards(dealt.persist(), math.ceil(prep.rows / shard_rows))
+    task_rows = max(min(math.ceil(prep.rows / WANTED_TASKS), MOST_SHARD_ROWS), shard_rows)
+    dealt = materialize(deal(examples.rows, prep.rows, task_rows).drop("row_id", "label"))
+    shards = Shards(dealt.persist(), math.ceil(prep.rows / task_rows))
     shape = (prep.width, *hidden, 1)
     per_pass = min(epochs, epochs_per_pass)
     first = _Pass(shape, learning_rate, batch_rows, per_pass, _initial_state(shape))
@@ -152,9 +158,10 @@ class _Pass:
 
     def run(self, shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Yield numbers that add up over tasks: counts, errors, and the state times its rows."""
-        batches = list(shard)
-        validation = [batch.filter(batch["validates"]) for batch in batches]
-        training = [batch.filter(pc.invert(batch["validates"])) for batch in batches]
+        validation, training = [], []
+        for batch in shard:
+            validation.append(batch.filter(batch["validates"]))
+            training.append(batch.filter(pc.invert(batch["validates"])))
         errors = [self._error(weights, validation) for weights in self.state[:-2]]
         (state, steps), rows = self._train(training), sum(map(len, training))
         counts = [rows, steps * rows, sum(map(len, validation))]
