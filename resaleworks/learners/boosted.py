@@ -21,7 +21,11 @@ HISTOGRAM_BINS = 64
 # get so few rows that they spend most of their time shipping histograms.
 WANTED_TASKS = 8
 LEAST_TASK_ROWS = 12_500
+# The same for deep trees, which have many more histograms.
 TASK_ROWS = 150_000
+# At each level every task sends histograms to as many further tasks, so a large set is cut only
+# as finely as the memory of a task demands.
+MOST_TASK_ROWS = 400_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,7 @@ def prepare(sets: TrainingSets, least_task_rows: int = LEAST_TASK_ROWS) -> dict[
 
     def vectors(key: tuple) -> DataFrame:
         prep = sets.preprocessing[key]
-        task_rows = min(max(prep.rows // WANTED_TASKS + 1, least_task_rows), TASK_ROWS)
+        task_rows = min(max(prep.rows // WANTED_TASKS + 1, least_task_rows), MOST_TASK_ROWS)
         rows = deal(with_vector(sets.only(key), prep), prep.rows, task_rows)
         return materialize(rows.select("vector", F.log1p("label").alias("label")))
 

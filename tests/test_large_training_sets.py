@@ -36,3 +36,9 @@ def test_network_shards_grow_before_they_multiply(sets, monkeypatch, rows, tasks
     monkeypatch.setattr(network, "_summed", recording)
     fitting.fit_candidates(counted_as(sets, rows), {"price": [Candidate.of("neural_net", 1)]})
     assert layouts == {(tasks, tasks, SALES)}
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(48_000, 4), (480_000, 8), (4_800_000, 12)])
+def test_boosting_cuts_a_large_set_into_few_tasks(sets, rows, tasks):
+    vectors = Candidate.of("boosted").family.prepare(counted_as(sets, rows))["price",]
+    assert (vectors.rdd.getNumPartitions(), vectors.count()) == (tasks, SALES)
