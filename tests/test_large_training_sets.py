@@ -1,13 +1,15 @@
 """How the learners share a large training set among tasks."""
 
+import time
 from dataclasses import replace
 
 import pytest
 
-from resaleworks.learners import fitting, network
+from resaleworks.learners import boosted, fitting, network
 from resaleworks.learners.base import TrainingSets
 from resaleworks.learners.catalog import Candidate
 from resaleworks.operators.splits import labelled
+from resaleworks.runtime import concurrently
 from tests.support import invented_sales, table_of
 
 SALES = 200
@@ -42,3 +44,22 @@ def test_network_shards_grow_before_they_multiply(sets, monkeypatch, rows, tasks
 def test_boosting_cuts_a_large_set_into_few_tasks(sets, rows, tasks):
     vectors = Candidate.of("boosted").family.prepare(counted_as(sets, rows))["price",]
     assert (vectors.rdd.getNumPartitions(), vectors.count()) == (tasks, SALES)
+
+
+@pytest.mark.parametrize(("rows", "at_once"), [(320_000, 4), (2_400_000, 2), (30_000_000, 1)])
+def test_boosting_caches_no_more_sets_than_the_cluster_has_room_for(
+    spark, sets, monkeypatch, rows, at_once
+):
+    running, crowds = [], []
+
+    def recording(estimator, vectors):
+        running.append(estimator)
+        time.sleep(1)
+        crowds.append(len(running))
+        running.remove(estimator)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(boosted.GBTRegressor, "fit", recording)
+    vectors, prep = boosted.prepare(sets)["price",], counted_as(sets, rows).preprocessing["price",]
+    concurrently(spark, lambda rounds: boosted.fit(vectors, prep, rounds, 0.1, 5), [1, 2, 3, 4])
+    assert (len(crowds), max(crowds)) == (4, at_once)
