@@ -63,3 +63,27 @@ def test_boosting_caches_no_more_sets_than_the_cluster_has_room_for(
     vectors, prep = boosted.prepare(sets)["price",], counted_as(sets, rows).preprocessing["price",]
     concurrently(spark, lambda rounds: boosted.fit(vectors, prep, rounds, 0.1, 5), [1, 2, 3, 4])
     assert (len(crowds), max(crowds)) == (4, at_once)
+
+
+@pytest.mark.parametrize(
+    ("rows", "depth", "tasks", "checkpoint_rounds"),
+    [(480_000, 5, 8, 10), (480_000, 8, 2, 5), (4_800_000, 8, 12, 5)],
+)
+def test_deep_trees_are_boosted_on_all_rows_in_larger_tasks(
+    sets, monkeypatch, rows, depth, tasks, checkpoint_rounds
+):
+    fit, seen = boosted.GBTRegressor.fit, []
+
+    def content(vectors):
+        return sorted((row.label, *row.vector) for row in vectors.collect())
+
+    def recording(estimator, vectors):
+        layout = vectors.rdd.getNumPartitions(), estimator.getCheckpointInterval()
+        seen.append((*layout, content(vectors)))
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(boosted.GBTRegressor, "fit", recording)
+    large = counted_as(sets, rows)
+    vectors = boosted.prepare(large)["price",]
+    boosted.fit(vectors, large.preprocessing["price",], 1, 0.1, depth)
+    assert seen == [(tasks, checkpoint_rounds, content(vectors))]
