@@ -87,3 +87,19 @@ def test_deep_trees_are_boosted_on_all_rows_in_larger_tasks(
     vectors = boosted.prepare(large)["price",]
     boosted.fit(vectors, large.preprocessing["price",], 1, 0.1, depth)
     assert seen == [(tasks, checkpoint_rounds, content(vectors))]
+
+
+def test_a_search_starts_its_longest_fits_first(sets, monkeypatch):
+    started = []
+
+    def recording(vectors, prep, rounds, depth, **others):
+        started.append((rounds, depth))
+        return rounds, depth
+
+    monkeypatch.setattr("resaleworks.runtime.CONCURRENT_JOBS", 1)
+    monkeypatch.setattr(boosted, "fit", recording)
+    shapes = [(400, 4), (200, 5), (800, 7), (400, 7)]
+    candidates = [Candidate.of("boosted", rounds=rounds, depth=depth) for rounds, depth in shapes]
+    fits = fitting.fit_candidates(sets, {"price": candidates})
+    assert started == [(800, 7), (400, 7), (400, 4), (200, 5)]
+    assert [(fit.candidate, fit.model) for fit in fits] == list(zip(candidates, shapes))
