@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from resaleworks.learners import boosted, fitting, network
+from resaleworks.learners import boosted, fitting, forest, network
 from resaleworks.learners.base import TrainingSets
 from resaleworks.learners.catalog import Candidate
 from resaleworks.operators.splits import labelled
@@ -103,3 +103,23 @@ def test_a_search_starts_its_longest_fits_first(sets, monkeypatch):
     fits = fitting.fit_candidates(sets, {"price": candidates})
     assert started == [(800, 7), (400, 7), (400, 4), (200, 5)]
     assert [(fit.candidate, fit.model) for fit in fits] == list(zip(candidates, shapes))
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(48_000, 1), (480_000, 2), (4_800_000, 12)])
+def test_a_forest_learns_from_all_rows_in_few_tasks(sets, rows, tasks):
+    vectors = forest.prepare(counted_as(sets, rows))["price",]
+    assert (vectors.rdd.getNumPartitions(), vectors.count()) == (tasks, SALES)
+
+
+@pytest.mark.parametrize(
+    ("rows", "depth", "sizes"),
+    [(48_000, None, [3]), (480_000, None, [2, 1]), (4_800_000, None, [1] * 3), (4_800_000, 3, [3])],
+)
+def test_larger_trees_are_grown_in_smaller_groups(sets, rows, depth, sizes):
+    vectors, prep = forest.prepare(sets)["price",], counted_as(sets, rows).preprocessing["price",]
+    model = forest.fit(vectors, prep, trees=3, group_trees=25, depth=depth)
+    groups = [forest.RandomForestRegressionModel.load(path) for path in model.groups]
+    assert [group.getNumTrees for group in groups] == sizes
+    # Only its bootstrap makes a tree differ from the others, also when it is grown alone.
+    shapes = {tree.toDebugString.partition("\n")[2] for group in groups for tree in group.trees}
+    assert len(shapes) == 3
