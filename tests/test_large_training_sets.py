@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
@@ -123,3 +124,19 @@ def test_larger_trees_are_grown_in_smaller_groups(sets, rows, depth, sizes):
     # Only its bootstrap makes a tree differ from the others, also when it is grown alone.
     shapes = {tree.toDebugString.partition("\n")[2] for group in groups for tree in group.trees}
     assert len(shapes) == 3
+
+
+@pytest.mark.parametrize(("rows", "at_once"), [(48_000, 12), (1_250_000, 8), (4_800_000, 2)])
+def test_forests_share_the_room_for_growing_trees(spark, sets, monkeypatch, rows, at_once):
+    running, crowds = [], []
+
+    def recording(estimator, vectors):
+        running.append(estimator)
+        time.sleep(at_once / 3)
+        crowds.append(len(running))
+        return SimpleNamespace(save=lambda path: running.remove(estimator))
+
+    monkeypatch.setattr(forest.RandomForestRegressor, "fit", recording)
+    vectors, prep = forest.prepare(sets)["price",], counted_as(sets, rows).preprocessing["price",]
+    concurrently(spark, lambda trees: forest.fit(vectors, prep, trees, group_trees=1), [4, 4, 4])
+    assert (len(crowds), max(crowds)) == (12, at_once)
