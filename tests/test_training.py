@@ -9,9 +9,12 @@ from datetime import date
 import numpy as np
 import pytest
 
+from resaleworks.learners import boosted
 from resaleworks.learners.catalog import LEARNERS, Candidate
+from resaleworks.operators.evaluation import band_offsets
 from resaleworks.operators.resampling import SAMPLINGS
-from resaleworks.plans.selection import QUICK, Holdout
+from resaleworks.plans import selection
+from resaleworks.plans.selection import QUICK, Effort, Holdout
 from resaleworks.plans.train import train, train_one
 from resaleworks.queries import evaluation, evaluation_sql, learning
 from resaleworks.schemas import MODELING_COLUMNS, TARGETS
@@ -98,6 +101,37 @@ def test_training_writes_outputs_that_agree_and_replace_older_ones(spark, tmp_pa
     assert read_output(spark, str(reports), "predicted_vs_actual").count() == 40
 
 
+@pytest.mark.parametrize(
+    ("sampling", "separate", "fits"),
+    [("none", False, 5), ("none", True, 8), ("random_over", False, 8)],
+)
+def test_bands_reuse_the_models_of_tuning_only_on_the_same_folds(
+    spark, tmp_path, monkeypatch, sampling, separate, fits
+):
+    fit, made = boosted.fit, []
+
+    def recording(*inputs, **settings):
+        made.append(settings)
+        return fit(*inputs, **settings)
+
+    # The only draw equals the defaults, so it ties with them and is kept.
+    drawn = [Candidate.of("boosted", 1)]
+    monkeypatch.setattr(selection, "search_candidates", lambda *_: drawn)
+    monkeypatch.setattr(boosted, "fit", recording)
+    sales = table_of(
+        spark, "modeling_rows", [s | {"shipping_cad": None} for s in invented_sales(200)]
+    )
+    effort = Effort(["boosted"], [sampling], draws=1, round_limit=1)
+    folders = f"{tmp_path}/models", f"{tmp_path}/reports"
+    trained = train(
+        sales, *folders, DEFAULT_VOCABULARY, date(2026, 10, 1), effort, separate_validation=separate
+    )
+    assert len(made) == fits
+    afresh = selection.honest_predictions(Holdout.of(sales), {"price": drawn})
+    offsets = selection.published_offsets(band_offsets(afresh, ["target"]))
+    assert trained.details("price")["band_log_offsets"] == offsets["price"]
+
+
 @pytest.mark.parametrize(("limit", "fitted"), [(None, 3), (2, 2)])
 def test_the_metadata_states_the_trees_that_were_fitted(spark, limit, fitted):
     sales = table_of(spark, "modeling_rows", invented_sales(100))
