@@ -333,6 +333,29 @@ def test_published_trees_serve_beside_linear_releases_unless_they_drift(spark, t
     assert scoring.appraise(offers, releases, 2).first().predicted_price > 0
 
 
+@pytest.mark.parametrize("sound", [[], [4]])
+def test_refused_releases_cost_no_scan_of_the_requests(spark, tmp_path, monkeypatch, trees, sound):
+    write, scans = score.replace_table, {}
+
+    def recording(rows, folder, name):
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        scans[name] = plan.count("LogicalRDD [request_id")
+        return write(rows, folder, name)
+
+    monkeypatch.setattr(score, "replace_table", recording)
+    own, other, document = trees
+    store = ReleaseStore(spark, f"{tmp_path}/store")
+    for release_id in (2, 3, *sound):
+        store.publish(release_id, own if release_id in sound else other, document)
+    releases = store.releases(table_of(spark, "model_releases", [release(1, day=1)]))
+    requests = request_table(spark, [body()] * 4, [1, 2, 3, None])
+    answered = score.score_with_fallback(requests, releases, str(tmp_path), DEFAULT_VOCABULARY)
+    answers = sorted(answered.collect())
+    assert [row.served_by for row in answers] == [1, *(sound or [1]) * 3]
+    assert all(row.predicted_price_cad > 0 for row in answers)
+    assert scans[score.ANSWERS] == 1 + len(sound)
+
+
 def test_reports_on_a_release_that_were_worked_out_by_hand(spark):
     # It answers 100 dollars for model 13 with 128 GB, with a range from 100 to 201.
     record = release(1, day=10, offsets={"p10": 0.0, "p90": math.log(2)})
