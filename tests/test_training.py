@@ -9,10 +9,12 @@ from datetime import date
 import numpy as np
 import pytest
 
-from resaleworks.learners import boosted
+from resaleworks.functions.draws import SEED
+from resaleworks.learners import boosted, fitting
 from resaleworks.learners.catalog import LEARNERS, Candidate
 from resaleworks.operators.evaluation import band_offsets
 from resaleworks.operators.resampling import SAMPLINGS
+from resaleworks.operators.splits import with_folds
 from resaleworks.plans import selection
 from resaleworks.plans.selection import QUICK, Effort, Holdout
 from resaleworks.plans.train import train, train_one
@@ -21,7 +23,7 @@ from resaleworks.schemas import MODELING_COLUMNS, TARGETS
 from resaleworks.sources.models import ModelSet
 from resaleworks.sources.tables import read_modeling_table, read_output
 from resaleworks.vocabulary import DEFAULT_VOCABULARY
-from tests.support import invented_sales, run_sql, table_of
+from tests.support import assert_same_rows, invented_sales, run_sql, table_of
 
 # The R squared that every candidate, and that the best one, has to exceed.
 ANY_R2 = {"price": 0.5, "shipping": 0.0}
@@ -68,6 +70,16 @@ def test_calibrated_bands_cover_four_fifths_of_held_out_sales(spark, data):
         assert coverage == pytest.approx(0.8, abs=0.03 + 2 / math.sqrt(len(test)))
 
 
+def test_calibration_stores_every_prediction_but_no_features(spark):
+    holdout = Holdout.of(table_of(spark, "modeling_rows", invented_sales(100)))
+    candidates = fitting.for_all_targets(Candidate.of("boosted", 1))
+    stored = selection.honest_predictions(holdout, candidates)
+    assert stored.columns == ["target", "row_id", "split", "fold", "actual", "predicted"]
+    assert stored.count() == holdout.train.count()
+    whole = fitting.out_of_fold(with_folds(holdout.train, SEED), candidates)
+    assert_same_rows(stored, whole.select(stored.columns).collect())
+
+
 def test_quick_training_finds_good_calibrated_models(spark, data):
     for target, rows in per_target(learning.train_price_models(spark, data, round_limit=10)):
         (row,) = rows.itertuples()
